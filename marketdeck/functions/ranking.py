@@ -104,3 +104,24 @@ def row_positions(df: DataFrame, order: list[Column], partitions: int | None = N
     """Add ``_pos`` (0-based position in a strict total order) and ``_n`` (row count)."""
     pos = weighted_positions(df, order, partitions=partitions)
     return pos.select(*df.columns, F.col("_dbefore").alias("_pos"), F.col("_dtotal").alias("_n"))
+
+
+def group_order_statistic(df: DataFrame, group: str, value: str, position, name: str,
+                          partitions: int | None = None) -> DataFrame:
+    """Per ``group``: the ``value`` at a zero-based position of its ascending sorted values.
+
+    ``position`` maps the group's row count (a Column) to the wanted position, e.g.
+    ``lambda n: F.floor(n / 2)`` for the upper median. Works on the distinct
+    (group, value) pairs with multiplicities, range-partitioned across tasks, so no
+    group is ever buffered whole in one task. Returns (group, n, name).
+    """
+    pairs = df.where(F.col(value).isNotNull()).groupBy(group, value) \
+        .agg(F.count(F.lit(1)).alias("_m"))
+    pos = weighted_positions(pairs, [F.col(group).asc(), F.col(value).asc()], weight="_m",
+                             partitions=partitions)
+    groups = pos.groupBy(group).agg(F.min("_before").alias("_start"), F.sum("_m").alias("_gn"))
+    located = pos.join(groups, group).select(
+        group, value, "_m", "_gn", (F.col("_before") - F.col("_start")).alias("_lo"))
+    want = position(F.col("_gn"))
+    hit = located.where((F.col("_lo") <= want) & (want < F.col("_lo") + F.col("_m")))
+    return hit.select(group, F.col("_gn").alias("n"), F.col(value).alias(name))
