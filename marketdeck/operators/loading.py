@@ -231,3 +231,87 @@ def over_loaded_tables(sql: str) -> str:
     if body.upper().startswith("SELECT"):
         return f"WITH {LOADED_TABLES_SQL} {body}"
     return f"WITH {LOADED_TABLES_SQL}, {body}"
+
+
+DEDUPLICATE_PURCHASES_SQL = """
+SELECT transaction_id, session_id, seller_id, listing_id, user_id, txn_date, country, device, quantity,
+       unit_price_eur, gmv_eur, is_returned, category, ingested_at, CAST(versions AS BIGINT) AS versions
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) AS r,
+             count(*) OVER (PARTITION BY transaction_id) AS versions
+      FROM purchases WHERE transaction_id IS NOT NULL)
+WHERE r = 1
+"""
+
+# Reasons per remaining row of each table, in the documented precedence.
+_REASONS_SQL = """
+seller_reason AS (
+  SELECT CASE WHEN seller_id IS NULL THEN 'null_key' WHEN copies > 1 THEN 'duplicate_key'
+    WHEN seller_name IS NULL THEN 'null:seller_name' WHEN country IS NULL THEN 'null:country'
+    WHEN category IS NULL THEN 'null:category' WHEN joined_date IS NULL THEN 'null:joined_date'
+    WHEN is_premium IS NULL THEN 'null:is_premium' WHEN avg_rating IS NULL THEN 'null:avg_rating'
+    WHEN total_products IS NULL THEN 'null:total_products'
+    WHEN length(seller_id) > 10 THEN 'length:seller_id' WHEN length(seller_name) > 50 THEN 'length:seller_name'
+    WHEN length(country) > 2 THEN 'length:country' WHEN length(category) > 30 THEN 'length:category'
+  END AS reason FROM seller_copies
+),
+listing_reason AS (
+  SELECT CASE WHEN listing_id IS NULL THEN 'null_key' WHEN copies > 1 THEN 'duplicate_key'
+    WHEN seller_id IS NULL THEN 'null:seller_id' WHEN category IS NULL THEN 'null:category'
+    WHEN product_name IS NULL THEN 'null:product_name' WHEN price_eur IS NULL THEN 'null:price_eur'
+    WHEN stock_qty IS NULL THEN 'null:stock_qty' WHEN is_active IS NULL THEN 'null:is_active'
+    WHEN listed_date IS NULL THEN 'null:listed_date'
+    WHEN length(listing_id) > 10 THEN 'length:listing_id' WHEN length(seller_id) > 10 THEN 'length:seller_id'
+    WHEN length(category) > 30 THEN 'length:category' WHEN length(product_name) > 50 THEN 'length:product_name'
+    WHEN seller_id NOT IN (SELECT seller_id FROM l_sellers) THEN 'orphan_seller'
+  END AS reason FROM listing_copies
+),
+session_reason AS (
+  SELECT CASE WHEN session_id IS NULL THEN 'null_key'
+    WHEN user_id IS NULL THEN 'null:user_id' WHEN session_date IS NULL THEN 'null:session_date'
+    WHEN device IS NULL THEN 'null:device' WHEN country IS NULL THEN 'null:country'
+    WHEN page_views IS NULL THEN 'null:page_views' WHEN session_dur_sec IS NULL THEN 'null:session_dur_sec'
+    WHEN bounced IS NULL THEN 'null:bounced' WHEN ingested_at IS NULL THEN 'null:ingested_at'
+    WHEN length(session_id) > 10 THEN 'length:session_id' WHEN length(user_id) > 10 THEN 'length:user_id'
+    WHEN length(listing_id) > 10 THEN 'length:listing_id' WHEN length(seller_id) > 10 THEN 'length:seller_id'
+    WHEN length(device) > 10 THEN 'length:device' WHEN length(country) > 2 THEN 'length:country'
+  END AS reason FROM (SELECT DISTINCT * FROM app_sessions)
+),
+purchase_reason AS (
+  SELECT CASE WHEN transaction_id IS NULL THEN 'null_key'
+    WHEN seller_id IS NULL THEN 'null:seller_id' WHEN listing_id IS NULL THEN 'null:listing_id'
+    WHEN user_id IS NULL THEN 'null:user_id' WHEN txn_date IS NULL THEN 'null:txn_date'
+    WHEN country IS NULL THEN 'null:country' WHEN device IS NULL THEN 'null:device'
+    WHEN quantity IS NULL THEN 'null:quantity' WHEN unit_price_eur IS NULL THEN 'null:unit_price_eur'
+    WHEN gmv_eur IS NULL THEN 'null:gmv_eur' WHEN is_returned IS NULL THEN 'null:is_returned'
+    WHEN category IS NULL THEN 'null:category' WHEN ingested_at IS NULL THEN 'null:ingested_at'
+    WHEN length(transaction_id) > 10 THEN 'length:transaction_id' WHEN length(session_id) > 10 THEN 'length:session_id'
+    WHEN length(seller_id) > 10 THEN 'length:seller_id' WHEN length(listing_id) > 10 THEN 'length:listing_id'
+    WHEN length(user_id) > 10 THEN 'length:user_id' WHEN length(country) > 2 THEN 'length:country'
+    WHEN length(device) > 10 THEN 'length:device' WHEN length(category) > 30 THEN 'length:category'
+  END AS reason
+  FROM (SELECT * EXCLUDE (rn) FROM purchase_latest WHERE rn = 1
+        UNION ALL SELECT * FROM purchases WHERE transaction_id IS NULL)
+)"""
+
+REJECT_REASON_SUMMARY_SQL = _REASONS_SQL + """
+SELECT 'sellers' AS table_name, reason, CAST(count(*) AS BIGINT) AS rejected_rows FROM seller_reason WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'product_listings', reason, count(*) FROM listing_reason WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'app_sessions', reason, count(*) FROM session_reason WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'purchases', reason, count(*) FROM purchase_reason WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+LOAD_RAW_TABLES_SQL = _REASONS_SQL + """,
+c AS (
+  SELECT 'sellers' AS table_name, (SELECT count(*) FROM sellers) AS rr, (SELECT count(*) FROM seller_reason) AS rem,
+         (SELECT count(*) FROM l_sellers) AS ld
+  UNION ALL SELECT 'product_listings', (SELECT count(*) FROM product_listings), (SELECT count(*) FROM listing_reason),
+         (SELECT count(*) FROM l_listings)
+  UNION ALL SELECT 'app_sessions', (SELECT count(*) FROM app_sessions), (SELECT count(*) FROM session_reason),
+         (SELECT count(*) FROM l_sessions)
+  UNION ALL SELECT 'purchases', (SELECT count(*) FROM purchases), (SELECT count(*) FROM purchase_reason),
+         (SELECT count(*) FROM l_purchases)
+)
+SELECT table_name, CAST(rr AS BIGINT) AS rows_read, CAST(ld AS BIGINT) AS rows_loaded,
+       CAST(rem - ld AS BIGINT) AS rows_rejected, CAST(rr - rem AS BIGINT) AS rows_superseded
+FROM c
+"""

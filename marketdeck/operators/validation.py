@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketdeck.schemas import LISTINGS, PURCHASES, SELLERS, TableSpec
+from marketdeck.schemas import LISTINGS, SELLERS, TableSpec
 
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
@@ -114,7 +114,34 @@ def enforce_purchase_references(purchases: DataFrame, listings: DataFrame,
     )
 
 
-__all__ = [
-    "enforce_columns", "enforce_primary_key", "enforce_foreign_key",
-    "enforce_purchase_references", "load_reason", "PURCHASES",
-]
+ENFORCE_COLUMNS_SQL = """
+SELECT *, CASE
+  WHEN listing_id IS NULL THEN 'null:listing_id' WHEN length(listing_id) > 10 THEN 'length:listing_id'
+  WHEN seller_id IS NULL THEN 'null:seller_id' WHEN length(seller_id) > 10 THEN 'length:seller_id'
+  WHEN category IS NULL THEN 'null:category' WHEN length(category) > 30 THEN 'length:category'
+  WHEN product_name IS NULL THEN 'null:product_name' WHEN length(product_name) > 50 THEN 'length:product_name'
+  WHEN price_eur IS NULL THEN 'null:price_eur' WHEN stock_qty IS NULL THEN 'null:stock_qty'
+  WHEN is_active IS NULL THEN 'null:is_active' WHEN listed_date IS NULL THEN 'null:listed_date'
+END AS reject_reason
+FROM product_listings
+"""
+
+ENFORCE_PRIMARY_KEY_SQL = """
+SELECT *, CASE WHEN seller_id IS NULL THEN 'null_key'
+               WHEN count(*) OVER (PARTITION BY seller_id) > 1 THEN 'duplicate_key' END AS reject_reason
+FROM sellers
+"""
+
+ENFORCE_FOREIGN_KEY_SQL = """
+SELECT l.*, CASE WHEN NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = l.seller_id)
+                 THEN 'orphan_seller' END AS reject_reason
+FROM product_listings l
+"""
+
+ENFORCE_PURCHASE_REFERENCES_SQL = """
+SELECT p.transaction_id, p.ingested_at,
+       p.listing_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_listings l WHERE l.listing_id = p.listing_id) AS unknown_listing,
+       p.seller_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = p.seller_id) AS unknown_seller,
+       p.session_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM app_sessions x WHERE x.session_id = p.session_id) AS unknown_session
+FROM purchases p
+"""

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketdeck.operators import (buyers, catalog, engagement, returns, scorecard, sellers,
-                                  trends)
+from marketdeck.operators import (buyers, catalog, engagement, insights, listing_feed, loading,
+                                  quality, returns, scorecard, sellers, trends, validation)
 from marketdeck.operators.loading import Loaded, loaded_from_raw
-from marketdeck.session import configure
-from marketdeck.sources.raw import read_all_raw
+from marketdeck.session import configure, run_folder
+from marketdeck.sources.raw import read_all_raw, read_raw
 
 
 def loaded(spark: SparkSession, root: str) -> Loaded:
@@ -185,3 +185,172 @@ REPORTS = {
     "buyer_device_preference": lambda t: buyers.buyer_device_preference(t.purchases),
     "cross_category_buyers": lambda t: buyers.cross_category_buyers(t.purchases),
 }
+
+
+# Raw-data checks and row validation: these read raw rows, before any cleaning.
+
+def _raw(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
+    configure(spark)
+    return read_all_raw(spark, root, names)
+
+
+def dq_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_row_counts(_raw(spark, root))
+
+
+def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_duplicate_keys(_raw(spark, root, ["purchases"])["purchases"])
+
+
+def dq_orphan_listings(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root, ["product_listings", "sellers"])
+    return quality.dq_orphan_listings(r["product_listings"], r["sellers"])
+
+
+def dq_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_null_counts(_raw(spark, root, ["purchases"])["purchases"])
+
+
+def dq_gmv_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_gmv_mismatch(_raw(spark, root, ["purchases"])["purchases"])
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_report(_raw(spark, root))
+
+
+def dq_session_seller_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root, ["app_sessions", "product_listings"])
+    return quality.dq_session_seller_mismatch(r["app_sessions"], r["product_listings"])
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root, ["app_sessions", "purchases"])
+    return quality.late_arrival_profile(r["app_sessions"], r["purchases"])
+
+
+def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    return loading.reject_reason_summary(loading.tag_all(_raw(spark, root)))
+
+
+def enforce_columns(spark: SparkSession, root: str) -> DataFrame:
+    return validation.enforce_columns(_raw(spark, root, ["product_listings"])["product_listings"])
+
+
+def enforce_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return validation.enforce_primary_key(_raw(spark, root, ["sellers"])["sellers"])
+
+
+def enforce_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root, ["product_listings", "sellers"])
+    return validation.enforce_foreign_key(r["product_listings"], r["sellers"])
+
+
+def enforce_purchase_references(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root)
+    return validation.enforce_purchase_references(r["purchases"], r["product_listings"],
+                                                  r["sellers"], r["app_sessions"])
+
+
+def deduplicate_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return loading.deduplicate_purchases(_raw(spark, root, ["purchases"])["purchases"])
+
+
+# The listing change feed.
+
+def _updates(spark: SparkSession, root: str) -> DataFrame:
+    return read_raw(spark, root, "listing_updates")
+
+
+def listing_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return listing_feed.listing_upsert(loaded(spark, root).listings, _updates(spark, root))
+
+
+def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return listing_feed.listing_price_history(loaded(spark, root).listings, _updates(spark, root))
+
+
+def purchase_listing_price_asof(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return listing_feed.purchase_listing_price_asof(t.purchases, t.listings, _updates(spark, root))
+
+
+def listing_stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    current = listing_feed.listing_upsert(t.listings, _updates(spark, root))
+    return listing_feed.listing_stock_cover(current, t.purchases)
+
+
+# Further analytics over loaded tables.
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return insights.buyer_cohort_retention(loaded(spark, root).purchases)
+
+
+def buyer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return insights.buyer_rfm_scores(loaded(spark, root).purchases)
+
+
+def monthly_new_returning_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return insights.monthly_new_returning_buyers(loaded(spark, root).purchases)
+
+
+def listing_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return insights.listing_funnel(t.listings, t.sessions, t.purchases)
+
+
+def listing_time_to_first_sale(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return insights.listing_time_to_first_sale(t.listings, t.purchases)
+
+
+def seller_gmv_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_gmv_concentration(loaded(spark, root).purchases)
+
+
+def seller_monthly_churn(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_monthly_churn(loaded(spark, root).purchases)
+
+
+def daily_gmv_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return insights.daily_gmv_anomalies(loaded(spark, root).purchases)
+
+
+def gmv_rollup_country_category(spark: SparkSession, root: str) -> DataFrame:
+    return insights.gmv_rollup_country_category(loaded(spark, root).purchases)
+
+
+def seller_catalog_gap(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return insights.seller_catalog_gap(t.sellers, t.listings)
+
+
+def seller_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Computes the daily seller table, writes it partitioned by day to a fresh
+    folder under the shared root, and returns the table read back."""
+    t = loaded(spark, root)
+    path = run_folder(spark, "seller_daily_kpis")
+    insights.write_seller_daily_kpis(insights.seller_daily_kpis(t.sessions, t.purchases), path)
+    return spark.read.parquet(path).select(
+        "seller_id", "day", "sessions", "bounced_sessions", "orders", "units_sold", "gmv_eur",
+        "returned_orders")
+
+
+# Jobs that write: each run gets a fresh folder under the shared root.
+
+def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    from marketdeck.plans.load import load_raw_tables as run
+    return run(spark, root, run_folder(spark, "load_raw_tables"))
+
+
+def store_tables(spark: SparkSession, root: str) -> DataFrame:
+    from marketdeck.plans.load import store_tables as run
+    folder = run_folder(spark, "store_tables")
+    database = "marketdeck_" + folder.rsplit("/", 1)[-1][:12]
+    return run(spark, loaded(spark, root), database, folder)
+
+
+def nightly_report_run(spark: SparkSession, root: str) -> DataFrame:
+    from marketdeck.plans.load import nightly_report_run as run
+    return run(spark, root, run_folder(spark, "nightly_report_run"))

@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -36,6 +37,8 @@ def duck(root: str):
 def canon(rows):
     """Order-insensitive multiset of rows with values in a stable text form."""
     def v(x):
+        if isinstance(x, datetime.datetime) and x.tzinfo is not None:
+            x = x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         if isinstance(x, float):
             return repr(round(x, 9))
         return repr(x)
