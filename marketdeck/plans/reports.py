@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketdeck.operators import (buyers, catalog, engagement, insights, listing_feed, loading,
-                                  quality, returns, scorecard, sellers, trends, validation)
+                                  quality, returns, scorecard, sellers, sketches, trends,
+                                  validation)
 from marketdeck.operators.loading import Loaded, loaded_from_raw
 from marketdeck.session import configure, run_folder
 from marketdeck.sources.raw import read_all_raw, read_raw
@@ -337,6 +338,26 @@ def seller_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
         "returned_orders")
 
 
+# Approximate measures: bounded-size summaries instead of exact distinct sets.
+
+def approx_monthly_unique_buyers(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return sketches.approx_monthly_unique_buyers(t.purchases, t.sessions)
+
+
+def approx_seller_unique_buyers(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return sketches.approx_seller_unique_buyers(t.purchases, t.sessions)
+
+
+def approx_category_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_category_price_quantiles(loaded(spark, root).listings)
+
+
+def approx_top_browsed_listings(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_browsed_listings(loaded(spark, root).sessions)
+
+
 # Jobs that write: each run gets a fresh folder under the shared root.
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ def local_session(app: str = "marketdeck", cores: int = 8, shuffle_partitions: i
     """A local session for tests and single-machine runs (UI off)."""
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.driver.memory", "8g"))
     for k, v in {**JOB_CONF, **(extra or {})}.items():
