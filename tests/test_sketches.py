@@ -60,11 +60,12 @@ def test_category_price_quantiles_rank_bound(spark, folder):
     prices = exact(root, "SELECT category, price_eur FROM l_listings")
     assert sorted(got.index) == sorted(prices.category.unique())
     for category, grp in prices.groupby("category"):
-        ordered = sorted(grp.price_eur)
+        # Compare prices in cents: DuckDB returns floats, Spark returns decimals.
+        ordered = sorted(round(float(p) * 100) for p in grp.price_eur)
         n = len(ordered)
         assert got.at[category, "listings"] == n
         for q, c in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
-            v = got.at[category, c]
+            v = round(float(got.at[category, c]) * 100)
             positions = [i + 1 for i, p in enumerate(ordered) if p == v]
             assert positions, f"{c} of {category} is not a listed price"
             assert min(abs(pos - q * n) for pos in positions) <= 0.01 * n + 1
