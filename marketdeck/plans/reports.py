@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketdeck.operators import (buyers, catalog, engagement, insights, listing_feed, loading,
-                                  quality, returns, scorecard, sellers, sketches, trends,
-                                  validation)
+                                  models, quality, returns, scorecard, sellers, sketches,
+                                  trends, validation)
 from marketdeck.operators.loading import Loaded, loaded_from_raw
-from marketdeck.session import configure, run_folder
+from marketdeck.session import configure, run_folder, shared_root
 from marketdeck.sources.raw import read_all_raw, read_raw
 
 
@@ -358,6 +358,33 @@ def approx_top_browsed_listings(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_top_browsed_listings(loaded(spark, root).sessions)
 
 
+# Learned scores, segments and forecasts.
+
+def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return models.return_risk_model(t.purchases, t.sellers, t.listings)
+
+
+def session_conversion_model(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return models.session_conversion_model(t.sessions, t.purchases)
+
+
+def buyer_segments(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    return models.buyer_segments(loaded(spark, root).purchases)
+
+
+def category_gmv_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.category_gmv_forecast(loaded(spark, root).purchases)
+
+
+def listing_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    t = loaded(spark, root)
+    return models.listing_recommendations(t.purchases, t.sessions, t.listings)
+
+
 # Jobs that write: each run gets a fresh folder under the shared root.
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
