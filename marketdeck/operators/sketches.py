@@ -4,7 +4,9 @@ Every estimate here comes from a mergeable summary that Spark builds per task an
 combines after the shuffle, so what crosses the network is bounded by the
 summary size, not by the number of distinct values in the data:
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``);
+* distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+  DataSketches), which stay sparse and small for groups with few values, so
+  partial sketches from many tasks are cheap to ship and merge;
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``);
 * heavy hitters use Misra-Gries summaries built per partition in Arrow batches.
 """
@@ -14,16 +16,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketdeck.functions.measures import month
 
-# Relative standard deviation of the HyperLogLog++ estimates. 0.005 uses 2^16
-# registers (about 0.4% standard error), 0.01 uses 2^14 (about 0.8%).
-MONTHLY_RSD = 0.005
-SELLER_RSD = 0.01
+# Log2 of the HyperLogLog register count: 16 gives about 0.4% relative
+# standard error, 14 about 0.8%.
+MONTHLY_LG_K = 16
+SELLER_LG_K = 14
 
 # Groups whose estimate is below this are recounted exactly: HyperLogLog's
 # linear-counting range is close to exact there but not always equal.
@@ -38,13 +40,18 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_COUNTERS = 2_000
 
 
+def distinct_estimate(c: str, lg_k: int) -> Column:
+    """Estimated number of distinct non-NULL values of ``c`` in the group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
 def approx_monthly_unique_buyers(purchases: DataFrame, sessions: DataFrame,
-                                 rsd: float = MONTHLY_RSD) -> DataFrame:
+                                 lg_k: int = MONTHLY_LG_K) -> DataFrame:
     """Per month: estimated distinct buyers (purchases) and app users (sessions)."""
     buyers = purchases.groupBy(month("txn_date").alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("_b"))
+        distinct_estimate("user_id", lg_k).alias("_b"))
     users = sessions.groupBy(month("session_date").alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("_u"))
+        distinct_estimate("user_id", lg_k).alias("_u"))
     # Both sides hold one row per calendar month.
     return (buyers.join(users, "month", "full")
             .select("month",
@@ -53,7 +60,7 @@ def approx_monthly_unique_buyers(purchases: DataFrame, sessions: DataFrame,
             .orderBy("month"))
 
 
-def distinct_users_per_key(df: DataFrame, key: str, name: str, rsd: float = SELLER_RSD,
+def distinct_users_per_key(df: DataFrame, key: str, name: str, lg_k: int = SELLER_LG_K,
                            recount_below: int = RECOUNT_BELOW) -> DataFrame:
     """Estimated distinct ``user_id`` per ``key``, exact for small groups.
 
@@ -63,7 +70,7 @@ def distinct_users_per_key(df: DataFrame, key: str, name: str, rsd: float = SELL
     per such key) is broadcast by adaptive execution only when it is small.
     """
     df = df.where(F.col(key).isNotNull()).select(key, "user_id")
-    est = df.groupBy(key).agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
+    est = df.groupBy(key).agg(distinct_estimate("user_id", lg_k).alias("_est"))
     small = est.where(F.col("_est") < recount_below).select(key)
     exact = (df.join(small, key, "left_semi")
                .groupBy(key).agg(F.count_distinct("user_id").alias("_exact")))
@@ -72,10 +79,10 @@ def distinct_users_per_key(df: DataFrame, key: str, name: str, rsd: float = SELL
 
 
 def approx_seller_unique_buyers(purchases: DataFrame, sessions: DataFrame,
-                                rsd: float = SELLER_RSD) -> DataFrame:
+                                lg_k: int = SELLER_LG_K) -> DataFrame:
     """Per seller: estimated distinct buyers and distinct app visitors."""
-    b = distinct_users_per_key(purchases, "seller_id", "est_buyers", rsd)
-    v = distinct_users_per_key(sessions, "seller_id", "est_visitors", rsd)
+    b = distinct_users_per_key(purchases, "seller_id", "est_buyers", lg_k)
+    v = distinct_users_per_key(sessions, "seller_id", "est_visitors", lg_k)
     return (b.join(v, "seller_id", "full")
              .select("seller_id",
                      F.coalesce("est_buyers", F.lit(0.0)).alias("est_buyers"),
