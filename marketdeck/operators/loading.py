@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketdeck.operators.validation import ORPHAN_SELLER, load_reason
+from marketdeck.operators.validation import ORPHAN_SELLER, load_reason, with_key_copies
 from marketdeck.schemas import LISTINGS, PURCHASES, SELLERS, SESSIONS
 
 SUPERSEDED = "_superseded"
@@ -29,13 +29,15 @@ SUPERSEDED = "_superseded"
 
 def tag_sellers(raw: DataFrame) -> DataFrame:
     """Raw sellers with reject_reason and the (always 0) superseded count."""
-    return raw.select(*SELLERS.columns, load_reason(SELLERS, True).alias("reject_reason"),
-                      F.lit(0).cast("long").alias(SUPERSEDED))
+    return with_key_copies(raw, SELLERS).select(
+        *SELLERS.columns, load_reason(SELLERS, True).alias("reject_reason"),
+        F.lit(0).cast("long").alias(SUPERSEDED))
 
 
 def tag_listings(raw: DataFrame, loaded_sellers: DataFrame) -> DataFrame:
     """Raw listings with reject_reason, including 'orphan_seller' against loaded sellers."""
-    base = raw.select(*LISTINGS.columns, load_reason(LISTINGS, True).alias("_base"))
+    base = with_key_copies(raw, LISTINGS).select(*LISTINGS.columns,
+                                                 load_reason(LISTINGS, True).alias("_base"))
     parents = loaded_sellers.select("seller_id").withColumn("_parent", F.lit(True))
     joined = base.join(parents, "seller_id", "left")
     reason = F.coalesce(F.col("_base"),
@@ -58,14 +60,17 @@ def tag_sessions(raw: DataFrame) -> DataFrame:
 def latest_purchase_versions(raw: DataFrame) -> DataFrame:
     """One row per non-NULL transaction_id: the copy with the latest ingested_at,
     plus ``versions``, the number of raw rows with that id."""
+    # The greatest struct led by ingested_at is the latest copy (NULL times
+    # sort first; equal times are identical copies). As a grouped aggregate
+    # it combines map-side, so a key's copies collapse before the shuffle.
+    others = [c for c in PURCHASES.columns if c not in ("transaction_id", "ingested_at")]
     keyed = raw.where(F.col("transaction_id").isNotNull())
-    w = Window.partitionBy("transaction_id")
-    ranked = keyed.select(
-        *PURCHASES.columns,
-        F.row_number().over(w.orderBy(F.col("ingested_at").desc())).alias("_rn"),
-        F.count(F.lit(1)).over(w).alias("versions"),
-    )
-    return ranked.where(F.col("_rn") == 1).drop("_rn")
+    latest = keyed.groupBy("transaction_id").agg(
+        F.max(F.struct("ingested_at", *others)).alias("_latest"),
+        F.count(F.lit(1)).alias("versions"))
+    return latest.select(*[F.col("transaction_id") if c == "transaction_id"
+                           else F.col(f"_latest.{c}").alias(c) for c in PURCHASES.columns],
+                         "versions")
 
 
 def tag_purchases(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ count code points; nothing is trimmed or case-folded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketdeck.schemas import LISTINGS, SELLERS, TableSpec
@@ -54,9 +54,25 @@ def enforce_columns(df: DataFrame, spec: TableSpec = LISTINGS) -> DataFrame:
     return df.withColumn("reject_reason", column_reason(spec))
 
 
+KEY_COPIES = "_key_copies"
+
+
+def with_key_copies(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` plus the number of rows sharing each row's key (read with ``key_copies``).
+
+    The counts are a grouped aggregate with map-side combine, one row per key,
+    joined back on the key: a key held by a large share of the rows collapses
+    to one count row before the shuffle, and adaptive execution splits its
+    partition of the join.
+    """
+    counts = (df.where(F.col(spec.key).isNotNull()).groupBy(spec.key)
+                .agg(F.count(F.lit(1)).alias(KEY_COPIES)))
+    return df.join(counts, spec.key, "left")
+
+
 def key_copies(spec: TableSpec) -> Column:
-    """Number of rows sharing this row's key (one shuffle on the key)."""
-    return F.count(F.lit(1)).over(Window.partitionBy(spec.key))
+    """Number of rows sharing this row's key, on a frame from ``with_key_copies``."""
+    return F.coalesce(F.col(KEY_COPIES), F.lit(0))
 
 
 def enforce_primary_key(df: DataFrame, spec: TableSpec = SELLERS) -> DataFrame:
@@ -64,7 +80,7 @@ def enforce_primary_key(df: DataFrame, spec: TableSpec = SELLERS) -> DataFrame:
     k = F.col(spec.key)
     reason = (F.when(k.isNull(), F.lit(NULL_KEY))
               .when(key_copies(spec) > 1, F.lit(DUPLICATE_KEY)))
-    return df.withColumn("reject_reason", reason)
+    return with_key_copies(df, spec).select(*df.columns, reason.alias("reject_reason"))
 
 
 def enforce_foreign_key(listings: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -80,7 +96,9 @@ def enforce_foreign_key(listings: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def load_reason(spec: TableSpec, with_duplicates: bool) -> Column:
     """Load rejection reason before any parent check, in the documented precedence:
-    null_key, duplicate_key, first NULL required column, first over-long column."""
+    null_key, duplicate_key, first NULL required column, first over-long column.
+
+    With ``with_duplicates`` the frame must come from ``with_key_copies``."""
     conds = [(F.col(spec.key).isNull(), NULL_KEY)]
     if with_duplicates:
         conds.append((key_copies(spec) > 1, DUPLICATE_KEY))

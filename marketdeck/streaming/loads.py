@@ -15,12 +15,13 @@ streaming jobs built on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketdeck.operators.engagement import device_conversion
 from marketdeck.operators.listing_feed import STATE_COLUMNS, apply_state, merge_updates
+from marketdeck.operators.loading import latest_purchase_versions
 from marketdeck.operators.validation import load_reason
 from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
 from marketdeck.streaming.microbatch import (file_stream, path_exists, read_batches, run_stream,
@@ -58,9 +59,9 @@ def merge_purchase_batch(spark: SparkSession, batch: DataFrame, table: str, quar
         old = spark.read.parquet(table).where(F.col("_bucket").isin(buckets)) \
             .select(*PURCHASES.columns, "_bucket")
         rows = old.unionByName(rows)
-    w = Window.partitionBy("transaction_id").orderBy(F.col("ingested_at").desc())
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    merged = latest.withColumn("reject_reason", load_reason(PURCHASES, False))
+    latest = latest_purchase_versions(rows.select(*PURCHASES.columns)).drop("versions")
+    merged = latest.select(*PURCHASES.columns, _bucket("transaction_id").alias("_bucket"),
+                           load_reason(PURCHASES, False).alias("reject_reason"))
     # Cut the lineage to the stored table before overwriting its partitions.
     _overwrite_partitions(merged.checkpoint(eager=True), table, "_bucket")
 
