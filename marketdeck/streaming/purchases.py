@@ -58,10 +58,17 @@ def late_rows(marked: DataFrame, grace_days: int = 7) -> DataFrame:
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
-    """The earliest-arriving row of each non-NULL transaction_id in a batch."""
-    w = Window.partitionBy("transaction_id").orderBy("ingested_at")
-    return (batch.where(F.col("transaction_id").isNotNull())
-            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
+    """The earliest-arriving row of each non-NULL transaction_id in a batch.
+
+    The least struct led by ingested_at is the first arrival (rows equal in
+    key and arrival time are copies). As a grouped aggregate it combines
+    map-side, so repeated deliveries of one key collapse before the shuffle.
+    """
+    others = [c for c in batch.columns if c not in ("transaction_id", "ingested_at")]
+    first = (batch.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+             .agg(F.min(F.struct("ingested_at", *others)).alias("_first")))
+    return first.select(*[F.col(c) if c == "transaction_id" else F.col(f"_first.{c}").alias(c)
+                          for c in batch.columns])
 
 
 def _carried_max(spark: SparkSession, control: str, batch_id: int):
