@@ -75,22 +75,46 @@ def listing_upsert(listings: DataFrame, updates: DataFrame) -> DataFrame:
 def listing_price_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """Validity intervals of each listing's (price, stock, status), version 0 being
     the loaded row and each distinct change, in (updated_at, update_id) order,
-    making the next version; fields a change leaves NULL carry forward."""
+    making the next version; fields a change leaves NULL carry forward.
+
+    The scan is segmented by day so a listing with a very long change history
+    is not one task: windows run per (listing, day), and what crosses a day
+    boundary (the running version count, each field's last value, the next
+    change time) comes from a table with one row per listing and day.
+    """
     ch = updates.join(listings.select("listing_id"), "listing_id", "left_semi") \
         .select("listing_id", "update_id", "updated_at", *FIELDS).distinct()
     base = listings.select("listing_id", F.lit(None).cast("long").alias("update_id"),
                            F.lit(None).cast("timestamp").alias("updated_at"), *FIELDS)
-    allv = base.unionByName(ch).withColumn("_base", F.col("update_id").isNull())
-    w = Window.partitionBy("listing_id").orderBy(
-        F.col("_base").desc(), F.col("updated_at").asc(), F.col("update_id").asc())
+    # Day -1 holds the loaded row, which comes before every change.
+    day = F.coalesce(F.unix_date(F.to_date("updated_at")), F.lit(-1))
+    allv = base.unionByName(ch).withColumn("_day", day)
+
+    per_day = allv.groupBy("listing_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("updated_at").alias("_first_at"),
+        *[F.max(F.when(F.col(f).isNotNull(), F.struct("updated_at", "update_id", f)))[f]
+          .alias(f"_last_{f}") for f in FIELDS])
+    days = Window.partitionBy("listing_id").orderBy("_day")
+    before = days.rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(
+        "listing_id", "_day",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        *[F.last(f"_last_{f}", ignorenulls=True).over(before).alias(f"_in_{f}") for f in FIELDS],
+        F.lead("_first_at").over(days).alias("_next_at"),
+        F.lead("_day").over(days).isNull().alias("_final_day"))
+
+    w = Window.partitionBy("listing_id", "_day").orderBy(
+        F.col("updated_at").asc(), F.col("update_id").asc())
     carry = w.rowsBetween(Window.unboundedPreceding, 0)
-    hist = allv.select(
+    hist = allv.join(per_day, ["listing_id", "_day"]).select(
         "listing_id",
-        (F.row_number().over(w) - 1).cast("int").alias("version"),
-        *[F.last(f, ignorenulls=True).over(carry).alias(f) for f in FIELDS],
+        (F.col("_offset") + F.row_number().over(w) - 1).cast("int").alias("version"),
+        *[F.coalesce(F.last(f, ignorenulls=True).over(carry), F.col(f"_in_{f}")).alias(f)
+          for f in FIELDS],
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-        F.lead("listing_id").over(w).isNull().alias("is_current"),
+        F.coalesce(F.lead("updated_at").over(w), F.col("_next_at")).alias("valid_to"),
+        (F.lead("listing_id").over(w).isNull() & F.col("_final_day")).alias("is_current"),
     )
     return hist.select("listing_id", "version", F.col("price_eur").cast("decimal(10,2)"),
                        F.col("stock_qty").cast("int"), F.col("is_active").cast("tinyint"),
