@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from marketdeck.functions.ranking import row_positions
+from marketdeck.session import shared_root
 
 # Rows dated before this day train the models; rows on or after it are scored.
 SCORE_FROM = "2024-07-01"
@@ -233,6 +234,7 @@ def buyer_segments(purchases: DataFrame, k: int = SEGMENTS, max_passes: int = 30
     """
     from pyspark.ml.clustering import KMeans
 
+    shared_root(purchases.sparkSession)
     feats = buyer_features(purchases).checkpoint()
     distinct = feats.select(*FEATURES).distinct().limit(k).count()
     k_eff = min(k, distinct)
@@ -345,6 +347,7 @@ def listing_recommendations(purchases: DataFrame, sessions: DataFrame, listings:
                 .where(F.col("user_id").isNotNull() & F.col("listing_id").isNotNull())
                 .join(active, "listing_id", "left_semi")
                 .groupBy("user_id", "listing_id").agg(F.sum("w").cast("float").alias("w")))
+    shared_root(purchases.sparkSession)
     interest = interest.checkpoint()
     users = _dense_ids(interest, "user_id", "u").checkpoint()
     items = _dense_ids(interest, "listing_id", "i").checkpoint()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketdeck.session import shared_root
+
 BATCH = "batch_id"
 
 
@@ -42,7 +44,12 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
 
 def run_stream(spark: SparkSession, source: DataFrame, handler: Callable[[DataFrame, int], None],
                checkpoint: str) -> None:
-    """Run ``handler`` on every available micro-batch of ``source`` until it is drained."""
+    """Run ``handler`` on every available micro-batch of ``source`` until it is drained.
+
+    Handlers cut lineage with ``checkpoint``, so the shared checkpoint folder
+    is resolved first.
+    """
+    shared_root(spark)
     q = (source.writeStream.foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
