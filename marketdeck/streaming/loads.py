@@ -6,9 +6,10 @@ streaming jobs built on them.
   bucket of the key and each batch rewrites only the buckets it touches.
   Merging keeps the latest copy, which is idempotent, so replaying a batch
   (or part of one) gives the same table.
-* Sessions: partitioned by session_date; each batch rewrites the dates it
-  touches with the distinct union of stored and arriving valid rows, so late
-  rows land in their own date and repeated deliveries collapse.
+* Sessions: partitioned by session_date, then by the batch that stored them;
+  each batch adds only sessions no earlier batch stored, so late rows land in
+  their own date, repeated deliveries collapse, and stored rows are never
+  rewritten.
 * Listing changes: per-listing winners for each field, merged by the
   idempotent max rule of the change feed.
 """
@@ -24,8 +25,8 @@ from marketdeck.operators.listing_feed import STATE_COLUMNS, apply_state, merge_
 from marketdeck.operators.loading import latest_purchase_versions
 from marketdeck.operators.validation import load_reason
 from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
-from marketdeck.streaming.microbatch import (file_stream, path_exists, read_batches, run_stream,
-                                             write_batch)
+from marketdeck.streaming.microbatch import (BATCH, file_stream, path_exists, read_batches,
+                                             run_stream, write_batch)
 
 BUCKETS = 64
 
@@ -81,9 +82,18 @@ def incremental_purchase_load(spark: SparkSession, landing: str, out: str) -> Da
     return loaded_purchases(spark, table)
 
 
+_STORED_SESSIONS = T.StructType(SESSIONS.schema.fields + [T.StructField(BATCH, T.LongType())])
+
+
 def merge_session_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
                         batch_id: int) -> None:
-    """Merge one batch of raw session rows into the date-partitioned sessions table."""
+    """Add one batch of raw session rows to the date-partitioned sessions table.
+
+    Valid rows whose session_id no earlier batch stored are written under
+    ``session_date=<day>/batch_id=<id>``. Only the session_id column of the
+    touched dates is read and nothing stored is rewritten; a replayed batch
+    overwrites exactly its own folders, so restarts neither lose nor double rows.
+    """
     tagged = batch.distinct().withColumn("reject_reason", load_reason(SESSIONS, False))
     tagged = tagged.checkpoint(eager=True)
     write_batch(tagged.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
@@ -91,16 +101,19 @@ def merge_session_batch(spark: SparkSession, batch: DataFrame, table: str, quara
     dates = _touched(valid, "session_date")
     if not dates:
         return
-    rows = valid
+    new = valid
     if path_exists(spark, table):
-        old = spark.read.schema(SESSIONS.schema).parquet(table) \
-            .where(F.col("session_date").isin(dates)).select(*SESSIONS.columns)
-        rows = old.unionByName(valid)
-    _overwrite_partitions(rows.distinct().checkpoint(eager=True), table, "session_date")
+        stored = (spark.read.schema(_STORED_SESSIONS).parquet(table)
+                  .where(F.col("session_date").isin(dates) & (F.col(BATCH) < batch_id))
+                  .select("session_id"))
+        new = valid.join(stored, "session_id", "left_anti")
+    (new.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("session_date", BATCH)
+        .parquet(table))
 
 
 def loaded_sessions(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SESSIONS.schema).parquet(table).select(*SESSIONS.columns)
+    return spark.read.schema(_STORED_SESSIONS).parquet(table).select(*SESSIONS.columns)
 
 
 def incremental_session_load(spark: SparkSession, landing: str, out: str) -> DataFrame:
