@@ -63,20 +63,21 @@ def latest_purchase_versions(raw: DataFrame) -> DataFrame:
     # The greatest struct led by ingested_at is the latest copy (NULL times
     # sort first; equal times are identical copies). As a grouped aggregate
     # it combines map-side, so a key's copies collapse before the shuffle.
-    others = [c for c in PURCHASES.columns if c not in ("transaction_id", "ingested_at")]
+    # Columns beyond the purchase columns (a reject reason) ride along.
+    others = [c for c in raw.columns if c not in ("transaction_id", "ingested_at")]
     keyed = raw.where(F.col("transaction_id").isNotNull())
     latest = keyed.groupBy("transaction_id").agg(
         F.max(F.struct("ingested_at", *others)).alias("_latest"),
         F.count(F.lit(1)).alias("versions"))
     return latest.select(*[F.col("transaction_id") if c == "transaction_id"
-                           else F.col(f"_latest.{c}").alias(c) for c in PURCHASES.columns],
+                           else F.col(f"_latest.{c}").alias(c) for c in raw.columns],
                          "versions")
 
 
 def tag_purchases(raw: DataFrame) -> DataFrame:
     """Remaining purchase rows (latest copy per key, plus every NULL-key row),
     with reject_reason and the number of earlier copies each supersedes."""
-    latest = latest_purchase_versions(raw).withColumn(SUPERSEDED, F.col("versions") - 1).drop("versions")
+    latest = latest_purchase_versions(raw.select(*PURCHASES.columns)).withColumn(SUPERSEDED, F.col("versions") - 1).drop("versions")
     null_keyed = raw.where(F.col("transaction_id").isNull()) \
         .select(*PURCHASES.columns, F.lit(0).cast("long").alias(SUPERSEDED))
     remaining = latest.unionByName(null_keyed)

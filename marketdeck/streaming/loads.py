@@ -1,11 +1,11 @@
 """Incremental, restart-safe loading of arriving rows into the loaded tables, and the
 streaming jobs built on them.
 
-* Purchases: the table keeps, per transaction_id, the copy with the latest
-  ingested_at together with its reject reason; it is partitioned by a hash
-  bucket of the key and each batch rewrites only the buckets it touches.
-  Merging keeps the latest copy, which is idempotent, so replaying a batch
-  (or part of one) gives the same table.
+* Purchases: each batch appends the newest copy of each of its keys, with its
+  reject reason, in its own folder; the current table is the copy with the
+  latest ingested_at per transaction_id, chosen by a grouped aggregate when
+  read. Keeping the latest copy is idempotent, so replaying a batch (or part
+  of one) gives the same table.
 * Sessions: partitioned by session_date, then by the batch that stored them;
   each batch adds only sessions no earlier batch stored, so late rows land in
   their own date, repeated deliveries collapse, and stored rows are never
@@ -28,47 +28,43 @@ from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
 from marketdeck.streaming.microbatch import (BATCH, file_stream, path_exists, read_batches,
                                              run_stream, write_batch)
 
-BUCKETS = 64
-
-
-def _bucket(col: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition).parquet(path))
-
 
 def _touched(df: DataFrame, col: str) -> list:
-    # At most one value per partition of the stored table (buckets or dates).
+    # At most one value per stored date partition.
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+_TAGGED_PURCHASES = T.StructType(PURCHASES.schema.fields
+                                 + [T.StructField("reject_reason", T.StringType())])
+
+
 def merge_purchase_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
                          batch_id: int) -> None:
-    """Merge one batch of raw purchase rows into the purchase state table."""
+    """Add one batch's newest copy of each transaction to the purchase version table.
+
+    The table keeps versions, one folder per batch, each tagged with its
+    reject reason; ``current_purchases`` picks the latest version of every
+    key when the table is read. A batch writes only its own rows and a
+    replayed batch overwrites exactly its own folder, so restarts neither
+    lose nor double rows and stored versions are never rewritten.
+    """
     write_batch(batch.where(F.col("transaction_id").isNull())
                 .withColumn("reject_reason", F.lit("null_key")), quarantine, batch_id)
-    keyed = batch.where(F.col("transaction_id").isNotNull()).withColumn("_bucket", _bucket("transaction_id"))
-    keyed = keyed.checkpoint(eager=True)
-    buckets = _touched(keyed, "_bucket")
-    if not buckets:
-        return
-    rows = keyed.select(*PURCHASES.columns, "_bucket")
-    if path_exists(spark, table):
-        old = spark.read.parquet(table).where(F.col("_bucket").isin(buckets)) \
-            .select(*PURCHASES.columns, "_bucket")
-        rows = old.unionByName(rows)
-    latest = latest_purchase_versions(rows.select(*PURCHASES.columns)).drop("versions")
-    merged = latest.select(*PURCHASES.columns, _bucket("transaction_id").alias("_bucket"),
-                           load_reason(PURCHASES, False).alias("reject_reason"))
-    # Cut the lineage to the stored table before overwriting its partitions.
-    _overwrite_partitions(merged.checkpoint(eager=True), table, "_bucket")
+    latest = latest_purchase_versions(batch.select(*PURCHASES.columns)).drop("versions")
+    write_batch(latest.select(*PURCHASES.columns,
+                              load_reason(PURCHASES, False).alias("reject_reason")),
+                table, batch_id)
+
+
+def current_purchases(spark: SparkSession, table: str) -> DataFrame:
+    """The latest stored version of every transaction, with its reject reason."""
+    versions = read_batches(spark, table, _TAGGED_PURCHASES)
+    return latest_purchase_versions(versions).drop("versions")
 
 
 def loaded_purchases(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("reject_reason").isNull()).select(*PURCHASES.columns)
+    return (current_purchases(spark, table).where(F.col("reject_reason").isNull())
+            .select(*PURCHASES.columns))
 
 
 def incremental_purchase_load(spark: SparkSession, landing: str, out: str) -> DataFrame:
