@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketdeck.operators.engagement import device_conversion
-from marketdeck.operators.listing_feed import STATE_COLUMNS, apply_state, merge_updates
+from marketdeck.operators.listing_feed import (STATE_COLUMNS, apply_state, merge_updates,
+                                               reduce_state)
 from marketdeck.operators.loading import latest_purchase_versions
 from marketdeck.operators.validation import load_reason
 from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
@@ -135,7 +136,14 @@ def stream_session_conversion(spark: SparkSession, session_landing: str, purchas
 
 def stream_listing_updates_merge(spark: SparkSession, listings: DataFrame, landing: str,
                                  out: str) -> DataFrame:
-    """Merge the listing change feed, batch by batch, into the current listings."""
+    """Merge the listing change feed, batch by batch, into the current listings.
+
+    Each batch writes its changes reduced to one row per listing (each field's
+    latest setter) in its own folder; the current state reduces all batch
+    folders with the same rule when read. The rule keeps maxima, so the order
+    of batches, replays and restarts do not change the state, and no batch
+    rewrites what earlier batches stored.
+    """
     state_root = f"{out}/state"
     state_schema = T.StructType([
         T.StructField("listing_id", T.StringType()),
@@ -146,24 +154,11 @@ def stream_listing_updates_merge(spark: SparkSession, listings: DataFrame, landi
     known = listings.select("listing_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = read_batches(spark, state_root, state_schema, before=batch_id)
-        ids = read_batches(spark, f"{out}/batches", T.StructType([T.StructField("b", T.LongType())]),
-                           before=batch_id).agg(F.max("b")).first()[0]
-        prev = prev if ids is None else spark.read.schema(state_schema).parquet(
-            f"{state_root}/batch_id={ids}")
-        merged = merge_updates(prev.select(*STATE_COLUMNS), batch, known)
-        write_batch(merged, state_root, batch_id)
-        write_batch(spark.range(1).select(F.lit(batch_id).cast("long").alias("b")),
-                    f"{out}/batches", batch_id)
+        write_batch(merge_updates(None, batch, known), state_root, batch_id)
 
     run_stream(spark, file_stream(spark, landing, LISTING_UPDATES.schema), handle,
                f"{out}/_checkpoint")
-    last = read_batches(spark, f"{out}/batches", T.StructType([T.StructField("b", T.LongType())])) \
-        .agg(F.max("b")).first()[0]
-    if last is None:
-        state = spark.createDataFrame([], state_schema)
-    else:
-        state = spark.read.schema(state_schema).parquet(f"{state_root}/batch_id={last}")
+    state = reduce_state(read_batches(spark, state_root, state_schema).select(*STATE_COLUMNS))
     return apply_state(listings, state)
 
 
