@@ -234,8 +234,13 @@ def seller_daily_kpis(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def write_seller_daily_kpis(kpis: DataFrame, path: str) -> None:
     """Write the daily seller table partitioned by day; a recomputed day replaces only
-    its own partition."""
-    (kpis.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    its own partition.
+
+    Rows are first hashed by day so each day is written by one task as one file
+    instead of one small file per task and day. A day holds at most one row per
+    seller, so no day's task outgrows the seller count.
+    """
+    (kpis.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(path))
 
 
