@@ -1,8 +1,9 @@
-"""Return reports: by category, by purchase month, and the sellers they cost most."""
+"""Return reports: by category, by purchase month, the sellers they cost most, and each
+seller's monthly return trend."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketdeck.functions import sqltext as q
@@ -38,6 +39,25 @@ def seller_return_impact(sellers: DataFrame, purchases: DataFrame, min_orders: i
                      pct("total_returns", "total_orders").alias("return_rate_pct")))
 
 
+def seller_return_trend(purchases: DataFrame) -> DataFrame:
+    """Per seller and purchase month: orders, returns and return rate, with the rate of
+    the seller's previous month with orders and the change in percentage points.
+
+    Purchases are reduced to one row per seller and month before the window, so a
+    seller's window holds one row per month however many purchases it has.
+    """
+    g = (purchases.where(F.col("seller_id").isNotNull() & F.col("txn_date").isNotNull())
+         .groupBy("seller_id", month("txn_date").alias("month"))
+         .agg(F.count(F.lit(1)).alias("orders"),
+              F.sum(F.col("is_returned").cast("long")).alias("returned_orders")))
+    t = g.select("seller_id", "month", "orders", "returned_orders",
+                 pct("returned_orders", "orders").alias("return_rate_pct"))
+    prev = F.lag("return_rate_pct").over(Window.partitionBy("seller_id").orderBy("month"))
+    return (t.select("*", prev.alias("prev_return_rate_pct"),
+                     F.round(F.col("return_rate_pct") - prev, 2).alias("rate_change_pts"))
+             .orderBy("seller_id", "month"))
+
+
 CATEGORY_RETURNS_SQL = f"""
 SELECT category, {q.big('count(*)')} AS total_orders, {q.big('sum(is_returned)')} AS returned_orders,
        {q.gmv()} AS total_gmv_eur,
@@ -62,3 +82,17 @@ HAVING count(*) >= 10
 ORDER BY returned_gmv_eur DESC, s.seller_id
 LIMIT 10
 """
+
+SELLER_RETURN_TREND_SQL = f"""
+m AS (
+  SELECT seller_id, strftime(txn_date, '%Y-%m') AS month, {q.big('count(*)')} AS orders,
+         {q.big('sum(is_returned)')} AS returned_orders,
+         {q.pct('sum(is_returned)', 'count(*)')} AS return_rate_pct
+  FROM l_purchases WHERE seller_id IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT seller_id, month, orders, returned_orders, return_rate_pct,
+       lag(return_rate_pct) OVER (PARTITION BY seller_id ORDER BY month) AS prev_return_rate_pct,
+       round(return_rate_pct - lag(return_rate_pct) OVER (PARTITION BY seller_id ORDER BY month), 2)
+         AS rate_change_pts
+FROM m
+"""

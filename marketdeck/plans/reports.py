@@ -115,6 +115,10 @@ def seller_return_impact(spark: SparkSession, root: str) -> DataFrame:
     return returns.seller_return_impact(t.sellers, t.purchases)
 
 
+def seller_return_trend(spark: SparkSession, root: str) -> DataFrame:
+    return returns.seller_return_trend(loaded(spark, root).purchases)
+
+
 def seller_country_rank(spark: SparkSession, root: str) -> DataFrame:
     t = loaded(spark, root)
     return sellers.seller_country_rank(t.sellers, t.purchases)
@@ -175,6 +179,7 @@ REPORTS = {
     "category_returns": lambda t: returns.category_returns(t.purchases),
     "monthly_returns": lambda t: returns.monthly_returns(t.purchases),
     "seller_return_impact": lambda t: returns.seller_return_impact(t.sellers, t.purchases),
+    "seller_return_trend": lambda t: returns.seller_return_trend(t.purchases),
     "seller_country_rank": lambda t: sellers.seller_country_rank(t.sellers, t.purchases),
     "seller_cumulative_gmv": lambda t: sellers.seller_cumulative_gmv(t.sellers, t.purchases),
     "seller_percentile_tiers": lambda t: sellers.seller_percentile_tiers(t.purchases),
