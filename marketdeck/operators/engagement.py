@@ -1,4 +1,5 @@
-"""App-session reports: engagement per device and country, conversion, browsing."""
+"""App-session reports: engagement per device and country, conversion per device and
+listing category, browsing."""
 
 from __future__ import annotations
 
@@ -31,16 +32,21 @@ def device_engagement(sessions: DataFrame) -> DataFrame:
              .orderBy(F.col("total_sessions").desc(), "device"))
 
 
+def _purchases_per_session(purchases: DataFrame) -> DataFrame:
+    """One row per session named by a purchase: its GMV and a hit marker."""
+    return (purchases.where(F.col("session_id").isNotNull())
+            .groupBy("session_id").agg(money_sum("gmv_eur").alias("_gmv"))
+            .withColumn("_hit", F.lit(1)))
+
+
 def device_conversion(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per session device: sessions, sessions with a purchase, conversion and matched GMV.
 
     Purchases are first reduced to one row per session, so the join is one-to-one
     and a session with several purchases converts once but adds all its GMV.
     """
-    per_session = (purchases.where(F.col("session_id").isNotNull())
-                   .groupBy("session_id").agg(money_sum("gmv_eur").alias("_gmv"))
-                   .withColumn("_hit", F.lit(1)))
-    j = sessions.select("session_id", "device").join(per_session, "session_id", "left")
+    j = sessions.select("session_id", "device").join(_purchases_per_session(purchases),
+                                                     "session_id", "left")
     g = j.groupBy("device").agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.count("_hit").alias("converting_sessions"),
@@ -51,6 +57,28 @@ def device_conversion(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
                     "total_gmv_eur")
 
 
+def category_conversion(sessions: DataFrame, listings: DataFrame,
+                        purchases: DataFrame) -> DataFrame:
+    """Per category of the viewed listing: sessions, sessions with a purchase, conversion
+    rate and the GMV of purchases made in those sessions (highest conversion first).
+
+    Sessions without a loaded listing are left out. Both joins meet one row per
+    key on the right: listings by listing_id and purchases reduced per session.
+    """
+    j = (sessions.select("session_id", "listing_id")
+         .join(listings.select("listing_id", "category"), "listing_id")
+         .join(_purchases_per_session(purchases), "session_id", "left"))
+    g = j.groupBy("category").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("_hit").alias("converting_sessions"),
+        money_sum("_gmv").alias("session_gmv_eur"),
+    )
+    return (g.select("category", "sessions", "converting_sessions",
+                     pct("converting_sessions", "sessions").alias("conversion_rate_pct"),
+                     "session_gmv_eur")
+             .orderBy(F.col("conversion_rate_pct").desc(), "category"))
+
+
 def country_bounce(sessions: DataFrame) -> DataFrame:
     """Per visitor country: sessions, mean page views and duration, bounce rate (lowest first)."""
     g = session_measures(sessions, "country")
@@ -128,3 +156,13 @@ SELECT session_date, {q.big('count(*)')} AS total_sessions,
        {q.r('sum(session_dur_sec)', '60 * count(*)')} AS avg_dur_min
 FROM l_sessions GROUP BY session_date
 """
+
+CATEGORY_CONVERSION_SQL = f"""
+ps AS (SELECT session_id, sum(gmv_eur) AS g FROM l_purchases WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT l.category, {q.big('count(*)')} AS sessions, {q.big('count(ps.session_id)')} AS converting_sessions,
+       {q.pct('count(ps.session_id)', 'count(*)')} AS conversion_rate_pct,
+       CAST(sum(ps.g) AS DECIMAL(22,2)) AS session_gmv_eur
+FROM l_sessions s JOIN l_listings l ON s.listing_id = l.listing_id
+LEFT JOIN ps ON ps.session_id = s.session_id
+GROUP BY l.category
+"""

@@ -89,6 +89,11 @@ def device_conversion(spark: SparkSession, root: str) -> DataFrame:
     return engagement.device_conversion(t.sessions, t.purchases)
 
 
+def category_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return engagement.category_conversion(t.sessions, t.listings, t.purchases)
+
+
 def country_bounce(spark: SparkSession, root: str) -> DataFrame:
     return engagement.country_bounce(loaded(spark, root).sessions)
 
@@ -173,6 +178,8 @@ REPORTS = {
     "category_monthly_revenue": lambda t: trends.category_monthly_revenue(t.purchases),
     "device_engagement": lambda t: engagement.device_engagement(t.sessions),
     "device_conversion": lambda t: engagement.device_conversion(t.sessions, t.purchases),
+    "category_conversion": lambda t: engagement.category_conversion(t.sessions, t.listings,
+                                                                    t.purchases),
     "country_bounce": lambda t: engagement.country_bounce(t.sessions),
     "top_browsed_listings": lambda t: engagement.top_browsed_listings(t.sessions, t.listings),
     "daily_sessions": lambda t: engagement.daily_sessions(t.sessions),
