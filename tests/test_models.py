@@ -150,3 +150,17 @@ def test_listing_recommendations_shape_and_held_out_hits(spark):
     hits = later.merge(got, on=["user_id", "listing_id"]).shape[0]
     expected_random = len(later) * 10 / len(active)
     assert hits > 3 * expected_random
+
+
+def test_forecast_and_recommendations_run_on_odd_rows(spark):
+    root = data_dir("odd")
+    f = reports.category_gmv_forecast(spark, root).toPandas()
+    cats = exact(root, "SELECT DISTINCT category FROM l_purchases WHERE category IS NOT NULL")
+    assert sorted(f.category.unique()) == sorted(cats.category)
+    assert (f.groupby("category").size() == 3).all()
+    assert ((f.lower <= f.forecast_gmv) & (f.forecast_gmv <= f.upper)).all()
+    r = reports.listing_recommendations(spark, root).toPandas()
+    active = set(exact(root, "SELECT listing_id FROM l_listings WHERE is_active = 1").listing_id)
+    assert set(r.listing_id) <= active
+    assert r.groupby("user_id").size().max() <= 10
+    assert r[["user_id", "listing_id"]].drop_duplicates().shape[0] == len(r)
