@@ -1,8 +1,11 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""Helpers for the corpus operators: intermediate tables and column expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marketdeck.session import run_folder
 
@@ -25,3 +28,8 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
