@@ -31,7 +31,7 @@ from marketdeck.llm.shingles import mix, shingle_set
 from marketdeck.llm.storage import keep, unused_name
 
 FILTER_BITS = 27          # 16 MB, sent to every executor
-CHUNK = 4_000_000         # shingles that a task gathers before it passes them on
+CHUNK = 1_000_000         # shingles that a task gathers before it passes them on
 LARGEST_SMALL_SET = 12    # above, a set has too many subsets
 BLOCK, OTHERS = 500, 2000  # sets compared with each other in one task
 
@@ -53,17 +53,24 @@ def repeated_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
     Tasks pass on sorted shingles cut into ranges, and each range is merged by one task. The
     number of ranges grows with the number of input partitions; the result is of a fixed size.
+    Within a range 32 bits tell shingles apart. That takes one in some hundred for repeated when
+    it isn't, which costs a little work later and loses nothing.
     """
-    ranges = 1 << max(8, (8 * docs.select(text).rdd.getNumPartitions()).bit_length())
-    shift, width = np.uint64(64 - ranges.bit_length() + 1), (1 << FILTER_BITS) // ranges
+    range_bits = max(8, (8 * docs.select(text).rdd.getNumPartitions()).bit_length())
+    ranges, width = 1 << range_bits, 1 << (FILTER_BITS - range_bits)
+    shift = np.uint64(64 - range_bits)
+
+    def cut(found: np.ndarray) -> list[bytes]:
+        ends = np.searchsorted(found, np.arange(1, ranges, dtype=np.uint64) << shift)
+        short = (found >> (shift - np.uint64(32))).astype(np.uint32)
+        return [part.tobytes() for part in np.split(short, ends)]
 
     def passed_on(parts: list[np.ndarray]) -> pd.DataFrame:
-        found = np.sort(np.concatenate(parts))
-        again = np.unique(found[1:][found[1:] == found[:-1]])
-        found = np.unique(found)
-        cut = lambda x: np.split(x, np.searchsorted(x, np.arange(1, ranges, dtype=np.uint64) << shift))
-        return pd.DataFrame({"range": range(ranges), "once": [x.tobytes() for x in cut(found)],
-                             "again": [x.tobytes() for x in cut(again)]})
+        found = np.concatenate(parts)
+        found.sort()
+        same = found[1:] == found[:-1]
+        return pd.DataFrame({"range": range(ranges), "once": cut(found[np.append(True, ~same)]),
+                             "again": cut(found[1:][same])})
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held = [], 0
@@ -78,11 +85,12 @@ def repeated_shingles(docs: DataFrame, text: str) -> np.ndarray:
             yield passed_on(parts)
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        found = np.sort(np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in rows["once"]]))
+        found = np.frombuffer(b"".join(rows["once"]), dtype=np.uint32).copy()
+        found.sort()
         again = np.concatenate([found[1:][found[1:] == found[:-1]],
-                                *[np.frombuffer(x, dtype=np.uint64) for x in rows["again"]]])
+                                np.frombuffer(b"".join(rows["again"]), dtype=np.uint32)])
         bits = np.zeros(width, dtype=bool)
-        bits[(again >> np.uint64(64 - FILTER_BITS)).astype(np.int64) % width] = True
+        bits[again >> np.uint32(32 - FILTER_BITS + range_bits)] = True
         return pd.DataFrame({"range": rows["range"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
 
     out = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
