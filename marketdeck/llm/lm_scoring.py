@@ -30,8 +30,9 @@ END = b"\n"                # the end of a text, as a word of its own
 END_HASH = np.int64(0)
 SMOOTHING = 0.1            # of the plain word model that scores are compared with
 FREQUENT = 4_000_000       # a word is frequent from one in so many tokens; so there are at most this many
-WORDS_PER_TASK = 250_000
-EVENTS_PER_TASK = 1_000_000
+WORDS_HELD = 250_000       # distinct words that a task gathers before it passes them on
+WORDS_PER_TASK = 120_000
+EVENTS_PER_TASK = 500_000
 SPACE = np.uint64(32)
 
 
@@ -49,7 +50,7 @@ def vocabulary(docs: DataFrame) -> DataFrame:
                     seen[END] += 1
                 else:
                     seen.update(dict.fromkeys([*words, END], 0))
-                if len(seen) > WORDS_PER_TASK:
+                if len(seen) > WORDS_HELD:
                     yield table()
                     seen.clear()
         yield table()
