@@ -24,7 +24,7 @@ from marketdeck.llm.storage import keep
 # The pre-token pattern that belongs to the byte-level BPE rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
-LEAF = 128  # characters that a leaf has at least, where the text allows a cut
+LEAF = 256  # characters that a leaf has at least, where the text allows a cut
 CUT = re.compile(r"(?<=\w)[ \n]")
 
 TREE = "struct<chars:array<int>,tokens:array<int>>"
@@ -152,8 +152,13 @@ def split_leaves(leaves: list[str], tree: CountTree, encoder: tiktoken.Encoding,
     return CountTree.of_leaves(chars, tokens), encoded
 
 
-def text_key(text: Column) -> Column:
-    return F.xxhash64(F.coalesce(text, F.lit("")))
+def text_key() -> Column:
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
+def id_key() -> Column:
+    """doc_id as text that is never NULL, so that rows without one can be joined too."""
+    return F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit(""))
 
 
 def count_trees(docs: DataFrame, ranks: str) -> DataFrame:
@@ -163,7 +168,7 @@ def count_trees(docs: DataFrame, ranks: str) -> DataFrame:
         trees = [build_tree(text or "", encoding(ranks)) for text in texts]
         return pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
 
-    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"), build("text").alias("tree"))
+    return docs.select("doc_id", text_key().alias("text_key"), build("text").alias("tree"))
 
 
 def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, ranks: str) -> DataFrame:
@@ -186,13 +191,15 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, ranks: str)
             out.append((text, {"chars": tree.chars, "tokens": tree.tokens}, before, tree.tokens[1], encoded))
         return pd.DataFrame(out, columns=["text", "tree", "before", "after", "encoded"])
 
-    changes = edits.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.collect_list(F.struct(
+    changes = edits.where(F.col("doc_id").isNotNull()).groupBy(id_key().alias("id_key")).agg(F.collect_list(F.struct(
         F.coalesce("start", F.lit(0)).cast("int").alias("start"), F.coalesce("removed", F.lit(0)).cast("int").alias("removed"),
         F.coalesce("inserted", F.lit("")).alias("inserted"))).alias("edits"))
-    known = trees.dropDuplicates(["doc_id", "text_key"]).join(changes, "doc_id", "left") \
-        .withColumnsRenamed({"doc_id": "tree_doc", "text_key": "tree_key"})
-    joined = docs.select("doc_id", "text").join(
-        known, F.col("doc_id").eqNullSafe(F.col("tree_doc")) & (text_key(F.col("text")) == F.col("tree_key")))
+    # All joins are on the id, so texts and trees are shuffled once. The text's key is compared
+    # bit by bit to keep it out of the join key.
+    known = trees.select(id_key().alias("id_key"), F.col("text_key").alias("tree_key"), "tree") \
+        .join(changes, "id_key", "left").dropDuplicates(["id_key", "tree_key"])
+    joined = docs.select("doc_id", "text", id_key().alias("own_key"), text_key().alias("text_key")).join(
+        known, (F.col("own_key") == F.col("id_key")) & (F.col("text_key").bitwiseXOR(F.col("tree_key")) == 0))
     return joined.select("doc_id", update("text", "tree", "edits").alias("new")).select("doc_id", "new.*")
 
 
