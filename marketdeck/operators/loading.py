@@ -85,6 +85,12 @@ def tag_purchases(raw: DataFrame) -> DataFrame:
                             SUPERSEDED)
 
 
+def valid_purchases(raw: DataFrame) -> DataFrame:
+    """The loaded purchases. Rows without a key are never loaded, so they are not looked at."""
+    latest = latest_purchase_versions(raw.select(*PURCHASES.columns))
+    return latest.where(load_reason(PURCHASES, False).isNull()).select(*PURCHASES.columns)
+
+
 @dataclass
 class Tagged:
     sellers: DataFrame
@@ -132,7 +138,7 @@ def loaded_from_raw(raw: dict[str, DataFrame]) -> Loaded:
         sellers=only_loaded(t.sellers),
         listings=only_loaded(t.product_listings),
         sessions=only_loaded(t.app_sessions),
-        purchases=only_loaded(t.purchases),
+        purchases=valid_purchases(raw["purchases"]),
     )
 
 

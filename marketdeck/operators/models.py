@@ -89,7 +89,7 @@ def return_risk_model(purchases: DataFrame, sellers: DataFrame, listings: DataFr
     Trained on earlier purchases. Features: the purchase's category, device,
     country, quantity and prices; its seller's tier, rating, country and
     category; its listing's price and stock; and the smoothed return rates
-    of its seller, listing and category learned from training purchases.
+    of its seller and listing learned from training purchases.
     """
     day = F.lit(score_from).cast("date")
     s = sellers.select("seller_id", _label_text("country").alias("seller_country"),
@@ -111,7 +111,6 @@ def return_risk_model(purchases: DataFrame, sellers: DataFrame, listings: DataFr
     prior = (p.where(train).agg(F.avg("label")).first()[0]) or 0.0
     p = _smoothed_rate(p, "seller_id", "label", "seller_rate", train, prior)
     p = _smoothed_rate(p, "listing_id", "label", "listing_rate", train, prior)
-    p = _smoothed_rate(p, "category_key", "label", "category_rate", train, prior)
     rows = p.select(
         "transaction_id", "txn_date", "label", "category_key", "device_key", "country_key",
         F.coalesce("seller_country", F.lit("unknown")).alias("seller_country"),
@@ -123,12 +122,12 @@ def return_risk_model(purchases: DataFrame, sellers: DataFrame, listings: DataFr
         F.log1p("_unit").alias("log_unit_price"),
         F.log1p(F.coalesce("_list_price", "_unit")).alias("log_list_price"),
         F.log1p(F.coalesce("_stock", F.lit(0.0))).alias("log_stock"),
-        "seller_rate", "listing_rate", "category_rate")
+        "seller_rate", "listing_rate")
     return _fit_and_score(
         rows, train,
         ["category_key", "device_key", "country_key", "seller_country", "seller_category"],
         ["premium", "rating", "rating_missing", "log_qty", "log_unit_price", "log_list_price",
-         "log_stock", "seller_rate", "listing_rate", "category_rate"],
+         "log_stock", "seller_rate", "listing_rate"],
         "label", "transaction_id", "return_probability")
 
 
@@ -150,7 +149,6 @@ def session_conversion_model(sessions: DataFrame, purchases: DataFrame,
                  F.coalesce("_bought", F.lit(0.0)).alias("label"),
                  _label_text("device").alias("device_key"),
                  _label_text("country").alias("country_key"),
-                 F.least(F.col("page_views"), F.lit(20)).cast("string").alias("views_key"),
                  F.dayofweek("session_date").cast("string").alias("weekday"),
                  F.log1p(F.col("page_views").cast("double")).alias("log_views"),
                  F.log1p(F.greatest(F.col("session_dur_sec"), F.lit(0)).cast("double"))
@@ -161,12 +159,12 @@ def session_conversion_model(sessions: DataFrame, purchases: DataFrame,
     x = _smoothed_rate(x, "listing_id", "label", "listing_rate", train, prior)
     x = _smoothed_rate(x, "seller_id", "label", "seller_rate", train, prior)
     rows = x.select("session_id", "session_date", "label", "device_key", "country_key",
-                    "views_key", "weekday", "log_views", "log_duration",
+                    "weekday", "log_views", "log_duration",
                     (F.col("bounce_flag") == 1.0).cast("double").alias("bounced"),
                     (F.col("bounce_flag") < 0).cast("double").alias("bounce_missing"),
                     "listing_rate", "seller_rate")
     return _fit_and_score(
-        rows, train, ["device_key", "country_key", "views_key", "weekday"],
+        rows, train, ["device_key", "country_key", "weekday"],
         ["log_views", "log_duration", "bounced", "bounce_missing", "listing_rate", "seller_rate"],
         "label", "session_id", "conversion_probability")
 
@@ -221,12 +219,12 @@ def _farthest_point(assigned: DataFrame, centers: list[list[float]]) -> list[flo
     return [row[c] for c in FEATURES]
 
 
-def buyer_segments(purchases: DataFrame, k: int = SEGMENTS, max_passes: int = 300,
+def buyer_segments(purchases: DataFrame, k: int = SEGMENTS, max_passes: int = 1000,
                    seed: int = 7) -> DataFrame:
     """Cluster buyers into ``k`` segments by recency, frequency and spend.
 
     Starting centers come from Spark ML's k-means; Lloyd passes then follow
-    until no buyer changes segment, so every buyer ends nearest to the mean of
+    until the centers stand still, so every buyer ends nearest to the mean of
     its own segment. An empty segment is reseeded with the buyer farthest
     from its center. Each pass is one map-side-combined aggregate of ``k``
     rows; the feature table is checkpointed once so passes do not replay the
@@ -245,7 +243,6 @@ def buyer_segments(purchases: DataFrame, k: int = SEGMENTS, max_passes: int = 30
     centers = [list(map(float, c)) for c in km.clusterCenters()]
     while len(centers) < k_eff:
         centers.append(centers[-1])
-    previous = None
     for _ in range(max_passes):
         assigned = feats.withColumn("segment", _nearest(centers))
         means = {r["segment"]: [r[c] for c in FEATURES] for r in
@@ -256,12 +253,14 @@ def buyer_segments(purchases: DataFrame, k: int = SEGMENTS, max_passes: int = 30
                 means[i] = _farthest_point(assigned, [means.get(j, centers[j])
                                                       for j in range(k_eff)])
                 centers = [means.get(j, centers[j]) for j in range(k_eff)]
-            previous = None
             continue
         new_centers = [means[i] for i in range(k_eff)]
-        if previous is not None and new_centers == previous:
+        moved = max(abs(a - b) for old, new in zip(centers, new_centers) for a, b in zip(old, new))
+        centers = new_centers
+        if moved < 1e-10:
             break
-        previous, centers = new_centers, new_centers
+    else:
+        raise RuntimeError(f"segments did not settle in {max_passes} passes")
     return feats.select("user_id", *FEATURES, _nearest(centers).cast("int").alias("segment"))
 
 

@@ -6,16 +6,14 @@ summary size, not by the number of distinct values in the data:
 
 * distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
   DataSketches), which stay sparse and small for groups with few values, so
-  partial sketches from many tasks are cheap to ship and merge;
+  partial sketches from many tasks are cheap to ship and merge; per seller, theta
+  sketches, which are exact for small groups;
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``);
-* heavy hitters use Misra-Gries summaries built per partition in Arrow batches.
+* heavy hitters use frequent-item sketches (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,21 +21,15 @@ from pyspark.sql import types as T
 from marketdeck.functions.measures import month
 
 # Log2 of the HyperLogLog register count: 16 gives about 0.4% relative
-# standard error, 14 about 0.8%.
+# standard error; 14 nominal bits of a theta sketch about 0.8%.
 MONTHLY_LG_K = 16
 SELLER_LG_K = 14
 
-# Groups whose estimate is below this are recounted exactly: HyperLogLog's
-# linear-counting range is close to exact there but not always equal.
-EXACT_BELOW = 100
-RECOUNT_BELOW = 2 * EXACT_BELOW
-
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
-# Misra-Gries counters kept per partition: estimates undercount by at most
-# N / (HEAVY_COUNTERS + 1) over N rows in all.
-HEAVY_COUNTERS = 2_000
+# Items that a heavy hitter sketch keeps track of.
+TRACKED_ITEMS = 10_000
 
 
 def distinct_estimate(c: str, lg_k: int) -> Column:
@@ -60,22 +52,14 @@ def approx_monthly_unique_buyers(purchases: DataFrame, sessions: DataFrame,
             .orderBy("month"))
 
 
-def distinct_users_per_key(df: DataFrame, key: str, name: str, lg_k: int = SELLER_LG_K,
-                           recount_below: int = RECOUNT_BELOW) -> DataFrame:
-    """Estimated distinct ``user_id`` per ``key``, exact for small groups.
+def distinct_users_per_key(df: DataFrame, key: str, name: str, lg_k: int = SELLER_LG_K) -> DataFrame:
+    """Estimated distinct ``user_id`` per ``key``, in one pass.
 
-    The sketch pass is one partial aggregation. Only the rows of keys whose
-    estimate falls under ``recount_below`` are counted again exactly; those
-    groups are small by construction, and the semi-join's build side (one row
-    per such key) is broadcast by adaptive execution only when it is small.
+    A theta sketch keeps every value until it has about 2 ** ``lg_k`` of them, so small groups
+    are counted exactly and only large ones estimated.
     """
-    df = df.where(F.col(key).isNotNull()).select(key, "user_id")
-    est = df.groupBy(key).agg(distinct_estimate("user_id", lg_k).alias("_est"))
-    small = est.where(F.col("_est") < recount_below).select(key)
-    exact = (df.join(small, key, "left_semi")
-               .groupBy(key).agg(F.count_distinct("user_id").alias("_exact")))
-    return (est.join(exact, key, "left")
-               .select(key, F.coalesce("_exact", "_est").cast(T.DoubleType()).alias(name)))
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_k))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(users.cast(T.DoubleType()).alias(name))
 
 
 def approx_seller_unique_buyers(purchases: DataFrame, sessions: DataFrame,
@@ -100,51 +84,22 @@ def approx_category_price_quantiles(listings: DataFrame,
              .orderBy("category"))
 
 
-def _misra_gries(column: str, counters: int):
-    """Per partition: a Misra-Gries summary of ``column`` with at most ``counters`` entries.
-
-    Each Arrow batch is counted exactly (an exact count is a summary with no
-    error) and merged into the running summary; when it grows past
-    ``counters`` entries, the (counters+1)-th largest count is taken off every
-    entry and the non-positive ones are dropped. The merged summary
-    undercounts any value by at most (rows seen) / (counters + 1).
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            counts = b[column].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({column: summary.index.astype(object),
-                            "_count": summary.to_numpy(dtype="int64")})
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float,
-                  counters: int = HEAVY_COUNTERS) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Values of ``column`` (NULLs left out) holding at least ``share`` of the non-NULL rows.
 
-    Returns ``column`` and ``est`` (a count at most N / (counters + 1) below the
-    exact one). Every value with at least ``share`` x N rows is returned; a value
-    is returned only if its estimate reaches share x N - N / (counters + 1).
-    Each partition ships at most ``counters`` rows to the shuffle.
+    Returns ``column`` and ``est``, within 3.5 / ``tracked`` of all rows of the exact count. Values
+    are returned down to that much below ``share``, so none that reaches it is missed.
     """
-    rows = df.where(F.col(column).isNotNull()).select(column)
-    schema = T.StructType([T.StructField(column, T.StringType()),
-                           T.StructField("_count", T.LongType())])
-    summaries = rows.mapInPandas(_misra_gries(column, counters), schema)
-    est = summaries.groupBy(column).agg(F.sum("_count").alias("est"))
-    n = rows.select(F.count(F.lit(1))).scalar()
-    floor = n * F.lit(share) - n / F.lit(counters + 1)
-    return est.where(F.col("est") >= floor)
-
-
-def approx_top_browsed_listings(sessions: DataFrame, share: float = 0.01,
-                                counters: int = HEAVY_COUNTERS) -> DataFrame:
+    most = int(2 / share) + 1
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("top"))
+    return found.select("n", F.explode("top").alias("top")) \
+        .where(F.col("top.count") >= F.col("n") * F.lit(share - 3.5 / tracked)) \
+        .select(F.col("top.item").alias(column), F.col("top.count").alias("est"))
+
+
+def approx_top_browsed_listings(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     """Listings viewed in at least ``share`` of the sessions that view a listing."""
-    h = heavy_hitters(sessions, "listing_id", share, counters)
+    h = heavy_hitters(sessions, "listing_id", share)
     return (h.select("listing_id", F.col("est").cast(T.DoubleType()).alias("est_sessions"))
              .orderBy(F.col("est_sessions").desc(), "listing_id"))

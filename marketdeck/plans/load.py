@@ -78,27 +78,30 @@ def store_tables(spark: SparkSession, loaded: Loaded, database: str,
 def nightly_report_run(spark: SparkSession, raw_root: str, out: str) -> DataFrame:
     """Load, check, and write every report to ``out/reports/<name>``.
 
-    Each step overwrites its own output and records completion with a marker, so a
-    run stopped midway restarts where it stopped and a rerun replaces the output.
+    Each run marks its finished steps in a folder of its own, so a run that was stopped
+    midway goes on where it stopped. Once a run has finished, the next one starts afresh and
+    replaces all output.
     """
     from marketdeck.plans.reports import REPORTS
 
     configure(spark)
     fs = _FileSystem(spark)
-    if not fs.exists(f"{out}/_loaded.done"):
-        load_raw_tables(spark, raw_root, out)
-        fs.touch(f"{out}/_loaded.done")
-    if not fs.exists(f"{out}/_quality.done"):
-        data_quality_report(read_all_raw(spark, raw_root)).write.mode("overwrite") \
-            .parquet(f"{out}/data_quality_report")
-        fs.touch(f"{out}/_quality.done")
+    run = 0
+    while fs.exists(f"{out}/_runs/{run}/finished"):
+        run += 1
+
+    def once(step: str, work) -> None:
+        if not fs.exists(f"{out}/_runs/{run}/{step}"):
+            work()
+            fs.touch(f"{out}/_runs/{run}/{step}")
+
+    once("loaded", lambda: load_raw_tables(spark, raw_root, out))
+    once("quality", lambda: data_quality_report(read_all_raw(spark, raw_root)).write.mode("overwrite")
+         .parquet(f"{out}/data_quality_report"))
     tables = read_loaded(spark, out)
     for name, build in REPORTS.items():
-        marker = f"{out}/reports/_{name}.done"
-        if fs.exists(marker):
-            continue
-        build(tables).write.mode("overwrite").parquet(f"{out}/reports/{name}")
-        fs.touch(marker)
+        once(name, lambda: build(tables).write.mode("overwrite").parquet(f"{out}/reports/{name}"))
+    fs.touch(f"{out}/_runs/{run}/finished")
     parts = [spark.read.parquet(f"{out}/reports/{n}").agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(n).alias("report_name"), "rows_written") for n in REPORTS]
     res = parts[0]

@@ -1,5 +1,6 @@
 """Report jobs: each reads the raw tables in ``root``, applies the loading rules
-and returns the report as a lazy DataFrame (nothing is collected or written).
+and returns the report as a DataFrame. Reports with ranks over all rows run small
+jobs while they are built and checkpoint the rows to be ranked.
 
 Each job takes ``(spark, root)`` where ``root`` is the folder holding one
 ``<table>.parquet`` per raw table.
@@ -15,6 +16,7 @@ from marketdeck.operators import (buyers, catalog, engagement, insights, listing
 from marketdeck.operators.loading import Loaded, loaded_from_raw
 from marketdeck.session import configure, run_folder
 from marketdeck.sources.raw import read_all_raw, read_raw
+from marketdeck.streaming.loads import merge_listing_batch
 
 
 def loaded(spark: SparkSession, root: str) -> Loaded:
@@ -178,15 +180,12 @@ REPORTS = {
     "category_monthly_revenue": lambda t: trends.category_monthly_revenue(t.purchases),
     "device_engagement": lambda t: engagement.device_engagement(t.sessions),
     "device_conversion": lambda t: engagement.device_conversion(t.sessions, t.purchases),
-    "category_conversion": lambda t: engagement.category_conversion(t.sessions, t.listings,
-                                                                    t.purchases),
     "country_bounce": lambda t: engagement.country_bounce(t.sessions),
     "top_browsed_listings": lambda t: engagement.top_browsed_listings(t.sessions, t.listings),
     "daily_sessions": lambda t: engagement.daily_sessions(t.sessions),
     "category_returns": lambda t: returns.category_returns(t.purchases),
     "monthly_returns": lambda t: returns.monthly_returns(t.purchases),
     "seller_return_impact": lambda t: returns.seller_return_impact(t.sellers, t.purchases),
-    "seller_return_trend": lambda t: returns.seller_return_trend(t.purchases),
     "seller_country_rank": lambda t: sellers.seller_country_rank(t.sellers, t.purchases),
     "seller_cumulative_gmv": lambda t: sellers.seller_cumulative_gmv(t.sellers, t.purchases),
     "seller_percentile_tiers": lambda t: sellers.seller_percentile_tiers(t.purchases),
@@ -276,11 +275,17 @@ def _updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return listing_feed.listing_upsert(loaded(spark, root).listings, _updates(spark, root))
+    """Merges the whole change feed into a stored listings table and reads it back."""
+    return merge_listing_batch(loaded(spark, root).listings, _updates(spark, root),
+                               run_folder(spark, "listing_upsert"), 0)
 
 
 def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
-    return listing_feed.listing_price_history(loaded(spark, root).listings, _updates(spark, root))
+    """Writes the history table to a fresh folder under the shared root and reads it back."""
+    path = run_folder(spark, "listing_price_history")
+    history = listing_feed.listing_price_history(loaded(spark, root).listings, _updates(spark, root))
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def purchase_listing_price_asof(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,9 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state on disk, so that it may outgrow an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -40,11 +43,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset, the
-    session's warehouse folder is used and registered as the checkpoint folder.
+    The cluster names it in ``spark.checkpoint.dir``. When that is unset, a local session
+    uses its warehouse folder and registers it as the checkpoint folder; on a cluster, where
+    machines don't share that folder by default, an error is raised.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketdeck"
         spark.sparkContext.setCheckpointDir(root + "/_rdd_checkpoints")
     return root.rstrip("/")

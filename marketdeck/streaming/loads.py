@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketdeck.operators.engagement import device_conversion
-from marketdeck.operators.listing_feed import (STATE_COLUMNS, apply_state, merge_updates,
-                                               reduce_state)
+from marketdeck.operators.listing_feed import (STATE_COLUMNS, apply_state, reduce_state,
+                                               updates_as_state)
 from marketdeck.operators.loading import latest_purchase_versions
 from marketdeck.operators.validation import load_reason
 from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
@@ -43,28 +43,29 @@ def merge_purchase_batch(spark: SparkSession, batch: DataFrame, table: str, quar
                          batch_id: int) -> None:
     """Add one batch's newest copy of each transaction to the purchase version table.
 
-    The table keeps versions, one folder per batch, each tagged with its
-    reject reason; ``current_purchases`` picks the latest version of every
-    key when the table is read. A batch writes only its own rows and a
+    The table keeps valid versions, one folder per batch. Copies that break a
+    rule and rows without a key go to the quarantine with their reason.
+    ``current_purchases`` picks the latest version of every key from both
+    when the table is read, so a later invalid copy removes an earlier one. A batch writes only its own rows and a
     replayed batch overwrites exactly its own folder, so restarts neither
     lose nor double rows and stored versions are never rewritten.
     """
-    write_batch(batch.where(F.col("transaction_id").isNull())
-                .withColumn("reject_reason", F.lit("null_key")), quarantine, batch_id)
+    keyless = batch.where(F.col("transaction_id").isNull()).select(*PURCHASES.columns)
     latest = latest_purchase_versions(batch.select(*PURCHASES.columns)).drop("versions")
-    write_batch(latest.select(*PURCHASES.columns,
-                              load_reason(PURCHASES, False).alias("reject_reason")),
-                table, batch_id)
+    tagged = latest.unionByName(keyless).withColumn("reject_reason", load_reason(PURCHASES, False))
+    write_batch(tagged.where("reject_reason IS NOT NULL"), quarantine, batch_id)
+    write_batch(tagged.where("reject_reason IS NULL"), table, batch_id)
 
 
-def current_purchases(spark: SparkSession, table: str) -> DataFrame:
-    """The latest stored version of every transaction, with its reject reason."""
-    versions = read_batches(spark, table, _TAGGED_PURCHASES)
+def current_purchases(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
+    """The latest version of every transaction, with its reject reason."""
+    versions = read_batches(spark, table, _TAGGED_PURCHASES) \
+        .unionByName(read_batches(spark, quarantine, _TAGGED_PURCHASES))
     return latest_purchase_versions(versions).drop("versions")
 
 
-def loaded_purchases(spark: SparkSession, table: str) -> DataFrame:
-    return (current_purchases(spark, table).where(F.col("reject_reason").isNull())
+def loaded_purchases(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
+    return (current_purchases(spark, table, quarantine).where(F.col("reject_reason").isNull())
             .select(*PURCHASES.columns))
 
 
@@ -76,7 +77,7 @@ def incremental_purchase_load(spark: SparkSession, landing: str, out: str) -> Da
         merge_purchase_batch(spark, batch, table, quarantine, batch_id)
 
     run_stream(spark, file_stream(spark, landing, PURCHASES.schema), handle, f"{out}/_checkpoint")
-    return loaded_purchases(spark, table)
+    return loaded_purchases(spark, table, quarantine)
 
 
 _STORED_SESSIONS = T.StructType(SESSIONS.schema.fields + [T.StructField(BATCH, T.LongType())])
@@ -134,32 +135,48 @@ def stream_session_conversion(spark: SparkSession, session_landing: str, purchas
     return device_conversion(sessions, purchases)
 
 
-def stream_listing_updates_merge(spark: SparkSession, listings: DataFrame, landing: str,
-                                 out: str) -> DataFrame:
-    """Merge the listing change feed, batch by batch, into the current listings.
+_ORDER = T.StructType([T.StructField("t", T.TimestampType()), T.StructField("u", T.LongType())])
+_STATE_SCHEMA = T.StructType([
+    T.StructField("listing_id", T.StringType()),
+    T.StructField("price_eur", T.DecimalType(10, 2)), T.StructField("price_eur_at", _ORDER),
+    T.StructField("stock_qty", T.IntegerType()), T.StructField("stock_qty_at", _ORDER),
+    T.StructField("is_active", T.ByteType()), T.StructField("is_active_at", _ORDER),
+    T.StructField("last_updated_at", T.TimestampType())])
 
-    Each batch writes its changes reduced to one row per listing (each field's
-    latest setter) in its own folder; the current state reduces all batch
-    folders with the same rule when read. The rule keeps maxima, so the order
-    of batches, replays and restarts do not change the state, and no batch
-    rewrites what earlier batches stored.
-    """
-    state_root = f"{out}/state"
-    state_schema = T.StructType([
-        T.StructField("listing_id", T.StringType()),
-        T.StructField("price_eur", T.DecimalType(10, 2)), T.StructField("price_eur_at", _ORDER),
-        T.StructField("stock_qty", T.IntegerType()), T.StructField("stock_qty_at", _ORDER),
-        T.StructField("is_active", T.ByteType()), T.StructField("is_active_at", _ORDER),
-        T.StructField("last_updated_at", T.TimestampType())])
-    known = listings.select("listing_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(merge_updates(None, batch, known), state_root, batch_id)
+def merge_listing_batch(listings: DataFrame, changes: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Merge one batch of changes into the listings table under ``out``; returns the table.
+
+    Each batch writes a new version of the change state (per listing and field, the latest
+    setter) from the version before it, and of the listings table. Changes of listings that
+    are not loaded yet stay in the state until they are. A replayed batch writes the same
+    versions again.
+    """
+    spark = listings.sparkSession
+    state = updates_as_state(changes)
+    if batch_id:
+        earlier = spark.read.schema(_STATE_SCHEMA).parquet(f"{out}/state/{BATCH}={batch_id - 1}")
+        state = earlier.select(*STATE_COLUMNS).unionByName(state)
+    write_batch(reduce_state(state), f"{out}/state", batch_id)
+    merged = apply_state(listings, spark.read.schema(_STATE_SCHEMA).parquet(f"{out}/state/{BATCH}={batch_id}"))
+    write_batch(merged, f"{out}/listings", batch_id)
+    return spark.read.schema(merged.schema).parquet(f"{out}/listings/{BATCH}={batch_id}")
 
-    run_stream(spark, file_stream(spark, landing, LISTING_UPDATES.schema), handle,
-               f"{out}/_checkpoint")
-    state = reduce_state(read_batches(spark, state_root, state_schema).select(*STATE_COLUMNS))
-    return apply_state(listings, state)
 
+def stream_listing_updates_merge(spark: SparkSession, listings: DataFrame, landing: str,
+                                 out: str) -> DataFrame:
+    """Merge the listing change feed, batch by batch, into the stored listings table.
 
-_ORDER = T.StructType([T.StructField("t", T.TimestampType()), T.StructField("u", T.LongType())])
+    The merge keeps maxima, so the order of batches, replays and restarts don't change it.
+    Returns the loaded listings with every change that has arrived.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_listing_batch(listings, batch, out, batch_id)
+
+    run_stream(spark, file_stream(spark, landing, LISTING_UPDATES.schema), handle, f"{out}/_checkpoint")
+    last = 0
+    while path_exists(spark, f"{out}/state/{BATCH}={last + 1}"):
+        last += 1
+    if not path_exists(spark, f"{out}/state/{BATCH}={last}"):
+        return apply_state(listings, spark.createDataFrame([], _STATE_SCHEMA))
+    return apply_state(listings, spark.read.schema(_STATE_SCHEMA).parquet(f"{out}/state/{BATCH}={last}"))

@@ -58,7 +58,12 @@ def run_stream(spark: SparkSession, source: DataFrame, handler: Callable[[DataFr
 
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """A Parquet landing folder as a stream, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+                files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet landing folder as a stream, oldest files first.
+
+    A batch takes all files that wait, unless ``files_per_batch`` sets a limit.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)

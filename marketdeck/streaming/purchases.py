@@ -3,10 +3,9 @@ output and daily category figures.
 
 Lateness follows arrival order exactly: a row is late when its txn_date is more
 than ``grace_days`` before the greatest txn_date among rows that arrived
-strictly earlier. Within a batch that running maximum is computed per arrival
-hour (a window over one hour's rows) plus a prefix maximum over the hours
-(one small row per hour); across batches it is carried in a one-row-per-batch
-control log.
+strictly earlier. Within a batch that running maximum is computed per segment of
+arrival time, plus a prefix maximum over the segments (one small row each); across
+batches it is carried in a one-row-per-batch control log.
 """
 
 from __future__ import annotations
@@ -25,29 +24,38 @@ LATE_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("txn_date", T.DateType()),
     T.StructField("ingested_at", T.TimestampType()), T.StructField("watermark_date", T.DateType()),
     T.StructField("days_late", T.IntegerType())])
-CONTROL_SCHEMA = T.StructType([T.StructField("max_txn_date", T.DateType())])
+# Of each batch: its last arrival time, and the greatest txn_date before and at that time.
+CONTROL_SCHEMA = T.StructType([
+    T.StructField("last_at", T.LongType()), T.StructField("before_last", T.DateType()),
+    T.StructField("at_last", T.DateType())])
 KEY_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType())])
 
 
-def mark_late(df: DataFrame, carried_max=None, grace_days: int = 7) -> DataFrame:
-    """Add ``_earlier_max`` (greatest txn_date among strictly earlier arrivals, including
-    ``carried_max`` from earlier batches) and ``_late``. NULL dates never count."""
-    hour = F.date_trunc("hour", "ingested_at")
-    df = df.withColumn("_hour", hour).withColumn("_t", F.unix_micros("ingested_at"))
-    hours = df.groupBy("_hour").agg(F.max("txn_date").alias("_hmax"))
-    # One row per arrival hour: the prefix maximum runs over a small table.
-    before_hours = hours.select(
-        "_hour", F.max("_hmax").over(Window.orderBy("_hour")
+SEGMENTS = 512  # stretches of arrival time into which a batch is cut, however short it is
+
+
+def mark_late(df: DataFrame, carried=None, grace_days: int = 7) -> DataFrame:
+    """Add ``_earlier_max`` (greatest txn_date among strictly earlier arrivals, including those
+    of earlier batches in ``carried``) and ``_late``. NULL dates never count."""
+    df = df.withColumn("_t", F.unix_micros("ingested_at"))
+    first, last = df.agg(F.min("_t"), F.max("_t")).first()
+    width = ((last or 0) - (first or 0)) // SEGMENTS + 1
+    df = df.withColumn("_part", F.floor((F.col("_t") - (first or 0)) / width))
+    # One row per segment: the prefix maximum runs over a small table.
+    before_parts = df.groupBy("_part").agg(F.max("txn_date").alias("_pmax")).select(
+        "_part", F.max("_pmax").over(Window.orderBy("_part")
                                      .rowsBetween(Window.unboundedPreceding, -1)).alias("_pmax"))
-    in_hour = Window.partitionBy("_hour").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_imax", F.max("txn_date").over(in_hour)).join(before_hours, "_hour")
+    in_part = Window.partitionBy("_part").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_imax", F.max("txn_date").over(in_part)) \
+        .join(before_parts, "_part")
     parts = [F.col("_pmax"), F.col("_imax")]
-    if carried_max is not None:
-        parts.append(F.lit(carried_max))
+    if carried is not None and carried["last_at"] is not None:
+        parts.append(F.when(F.col("_t") > carried["last_at"], F.lit(carried["upto"]).cast("date"))
+                     .otherwise(F.lit(carried["before"]).cast("date")))
     earlier = F.greatest(*parts)
     late = F.col("txn_date").isNotNull() & (F.datediff(earlier, F.col("txn_date")) > grace_days)
     return (df.withColumn("_earlier_max", earlier).withColumn("_late", F.coalesce(late, F.lit(False)))
-              .drop("_hour", "_t", "_imax", "_pmax"))
+              .drop("_part", "_t", "_imax", "_pmax"))
 
 
 def late_rows(marked: DataFrame, grace_days: int = 7) -> DataFrame:
@@ -71,9 +79,25 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
                           for c in batch.columns])
 
 
-def _carried_max(spark: SparkSession, control: str, batch_id: int):
-    return read_batches(spark, control, CONTROL_SCHEMA, before=batch_id) \
-        .agg(F.max("max_txn_date")).first()[0]
+def _carried(spark: SparkSession, control: str, batch_id: int):
+    """The last arrival time of earlier batches, with the greatest txn_date before and up to it.
+
+    A row that arrives at that very time, in a later batch, is compared with the rows before it."""
+    log = read_batches(spark, control, CONTROL_SCHEMA, before=batch_id)
+    last = log.agg(F.max("last_at").alias("last_at"))
+    before = F.when(F.col("last_at") == F.col("_last"), F.col("before_last")) \
+        .otherwise(F.greatest("before_last", "at_last"))
+    return log.crossJoin(F.broadcast(last.withColumnRenamed("last_at", "_last"))).agg(
+        F.max("_last").alias("last_at"), F.max(before).alias("before"),
+        F.max(F.greatest("before_last", "at_last")).alias("upto")).first()
+
+
+def _control_row(batch: DataFrame) -> DataFrame:
+    times = batch.groupBy(F.unix_micros("ingested_at").alias("t")).agg(F.max("txn_date").alias("d"))
+    last = times.agg(F.max("t").alias("last_at"))
+    return times.join(F.broadcast(last)).agg(
+        F.max("last_at").alias("last_at"), F.max(F.when(F.col("t") < F.col("last_at"), F.col("d"))).alias("before_last"),
+        F.max(F.when(F.col("t") == F.col("last_at"), F.col("d"))).alias("at_last"))
 
 
 def _new_keys(spark: SparkSession, first: DataFrame, seen: str, batch_id: int) -> DataFrame:
@@ -95,10 +119,10 @@ def stream_purchase_dedup(spark: SparkSession, landing: str, out: str) -> DataFr
 def stream_late_purchases(spark: SparkSession, landing: str, out: str, grace_days: int = 7) -> DataFrame:
     """Side output of purchase rows too late for the daily figures."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        carried = _carried_max(spark, f"{out}/control", batch_id)
+        carried = _carried(spark, f"{out}/control", batch_id)
         marked = mark_late(batch, carried, grace_days).persist()
         write_batch(late_rows(marked, grace_days), f"{out}/late", batch_id)
-        write_batch(batch.agg(F.max("txn_date").alias("max_txn_date")), f"{out}/control", batch_id)
+        write_batch(_control_row(batch), f"{out}/control", batch_id)
         marked.unpersist()
 
     run_stream(spark, file_stream(spark, landing, PURCHASES.schema), handle, f"{out}/_checkpoint")
@@ -115,7 +139,7 @@ def stream_category_daily_gmv(spark: SparkSession, landing: str, out: str,
     """Daily orders and GMV per category as purchases arrive; each transaction counts
     once at its first arrival, and late rows go to a side output."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        carried = _carried_max(spark, f"{out}/control", batch_id)
+        carried = _carried(spark, f"{out}/control", batch_id)
         marked = mark_late(batch, carried, grace_days).persist()
         write_batch(late_rows(marked, grace_days), f"{out}/late", batch_id)
         first = _new_keys(spark, first_arrivals(marked), f"{out}/seen", batch_id).persist()
@@ -125,7 +149,7 @@ def stream_category_daily_gmv(spark: SparkSession, landing: str, out: str,
         inc = counted.groupBy("category", "txn_date").agg(
             F.count(F.lit(1)).alias("orders"), money_sum("gmv_eur").alias("gmv_eur"))
         write_batch(inc, f"{out}/increments", batch_id)
-        write_batch(batch.agg(F.max("txn_date").alias("max_txn_date")), f"{out}/control", batch_id)
+        write_batch(_control_row(batch), f"{out}/control", batch_id)
         first.unpersist()
         marked.unpersist()
 

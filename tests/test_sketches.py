@@ -85,12 +85,11 @@ def test_top_browsed_listings_heavy_hitter_bounds(spark, folder):
         assert abs(est - counts[k]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters_keeps_error_bound(spark):
-    # Many partitions and few counters, so every summary is cut many times.
+def test_heavy_hitters_keep_error_bound_with_more_values_than_tracked(spark):
     values = ["hot"] * 3000 + ["warm"] * 800 + [f"v{i}" for i in range(6000)] + [None] * 50
     df = spark.createDataFrame(pd.DataFrame({"k": values}).sample(frac=1, random_state=7)).repartition(6)
-    got = heavy_hitters(df, "k", share=0.05, counters=50).toPandas().set_index("k").est
+    got = heavy_hitters(df, "k", share=0.05, tracked=500).toPandas().set_index("k").est
     n = 3000 + 800 + 6000
     assert set(got.index) == {"hot", "warm"}
-    assert 3000 - n / 51 <= got["hot"] <= 3000
-    assert 800 - n / 51 <= got["warm"] <= 800
+    assert abs(got["hot"] - 3000) <= n * 3.5 / 500
+    assert abs(got["warm"] - 800) <= n * 3.5 / 500
