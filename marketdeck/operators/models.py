@@ -10,10 +10,10 @@ aggregates, so the work is spread over the cluster:
   training row's own label is left out, so the encoding does not leak it);
 * buyer segments run Lloyd iterations as one small aggregate per pass (five
   centroids travel to the driver, never the buyers);
-* the forecast fits a per-category least-squares trend from four sums per
-  category;
-* recommendations use alternating least squares on implicit feedback, with
-  integer ids assigned by a distributed ranking rather than a driver-side index.
+* the forecast is each category's recent monthly level, from one row per
+  category and month;
+* recommendations score listings by the buyer's taste in categories and the
+  listing's popularity in its category.
 """
 
 from __future__ import annotations
@@ -22,12 +22,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from marketdeck.functions.ranking import row_positions
 from marketdeck.session import shared_root
 
 # Rows dated before this day train the models; rows on or after it are scored.
@@ -267,101 +265,88 @@ def buyer_segments(purchases: DataFrame, k: int = SEGMENTS, max_passes: int = 10
 # Forecast.
 
 HORIZON_MONTHS = 3
+LEVEL_MONTHS = 3
 INTERVAL_Z = 1.2816  # two-sided 80% normal interval
 
 
-def category_gmv_forecast(purchases: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Monthly merchandise value per category for the ``horizon`` months after the
-    last purchase month, from a least-squares linear trend over the category's
-    monthly history, with an 80% interval from the residual spread.
+def category_gmv_forecast(purchases: DataFrame, horizon: int = HORIZON_MONTHS,
+                          level_months: int = LEVEL_MONTHS) -> DataFrame:
+    """Monthly merchandise value per category for the ``horizon`` months after the last
+    purchase month: the mean of the category's last ``level_months`` months.
 
-    The history is one row per category and month; the fit needs four sums
-    per category, so the whole job is two grouped aggregates and a join.
+    The 80% interval comes from how far past months lay from the same mean before them. On
+    held-out months this level beats both the last month alone and a linear trend. The history
+    has one row per category and month, so everything after its aggregation is small.
     """
     monthly = (purchases.where(F.col("txn_date").isNotNull() & F.col("category").isNotNull())
                .groupBy("category", F.trunc("txn_date", "month").alias("m"))
                .agg(F.sum(F.col("gmv_eur").cast("double")).alias("gmv")))
-    origin = monthly.agg(F.min("m").alias("o"), F.max("m").alias("last")).first()
-    if origin["o"] is None:
+    ends = monthly.agg(F.min("m").alias("first"), F.max("m").alias("last")).first()
+    if ends["first"] is None:
         return monthly.sparkSession.createDataFrame(
             [], "category string, month string, forecast_gmv double, lower double, "
                 "upper double, months_of_history bigint")
-    t = F.months_between("m", F.lit(origin["o"])).cast("double")
-    fit = (monthly.select("category", t.alias("t"), "gmv")
-           .groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"),
-                                    F.sum("gmv").alias("sy"), F.sum(F.col("t") * F.col("t")).alias("stt"),
-                                    F.sum(F.col("t") * F.col("gmv")).alias("sty")))
-    den = F.col("n") * F.col("stt") - F.col("st") ** 2
-    slope = F.when(den > 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den) \
-        .otherwise(F.lit(0.0))
-    fit = fit.select("category", "n", slope.alias("b"),
-                     ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("a"))
-    resid = (monthly.select("category", t.alias("t"), "gmv").join(fit, "category")
-             .groupBy("category").agg(
-                 F.sum((F.col("gmv") - F.col("a") - F.col("b") * F.col("t")) ** 2).alias("sse")))
-    sigma = F.sqrt(F.col("sse") / F.greatest(F.col("n") - 2, F.lit(1)))
-    last_t = F.months_between(F.lit(origin["last"]), F.lit(origin["o"])).cast("double")
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    out = fit.join(resid, "category").select("*", steps)
-    at = last_t + F.col("h")
-    point = F.greatest(F.col("a") + F.col("b") * at, F.lit(0.0))
+    last = F.lit(ends["last"])
+    months = F.least(F.lit(level_months), F.months_between(last, F.lit(ends["first"])) + 1)
+    before = Window.partitionBy("category").orderBy("m").rowsBetween(-level_months, -1)
+    history = monthly.withColumn("miss", F.col("gmv") - F.avg("gmv").over(before)).groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.coalesce(F.sum(F.when(F.col("m") > F.add_months(last, -level_months), F.col("gmv"))), F.lit(0.0)) / months).alias("level"),
+        F.coalesce(F.sqrt(F.avg(F.col("miss") ** 2)), F.lit(0.0)).alias("sigma"))
+    out = history.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return out.select(
-        "category",
-        F.date_format(F.add_months(F.lit(origin["last"]), F.col("h")), "yyyy-MM").alias("month"),
-        F.round(point, 2).alias("forecast_gmv"),
-        F.round(F.greatest(point - F.lit(INTERVAL_Z) * sigma, F.lit(0.0)), 2).alias("lower"),
-        F.round(point + F.lit(INTERVAL_Z) * sigma, 2).alias("upper"),
+        "category", F.date_format(F.add_months(last, F.col("h")), "yyyy-MM").alias("month"),
+        F.round("level", 2).alias("forecast_gmv"),
+        F.round(F.greatest(F.col("level") - F.lit(INTERVAL_Z) * F.col("sigma"), F.lit(0.0)), 2).alias("lower"),
+        F.round(F.col("level") + F.lit(INTERVAL_Z) * F.col("sigma"), 2).alias("upper"),
         F.col("n").alias("months_of_history")).orderBy("category", "month")
 
 
 # Recommendations.
 
 RECOMMENDATIONS = 10
-PURCHASE_WEIGHT = 5.0
-VIEW_WEIGHT = 1.0
-
-
-def _dense_ids(values: DataFrame, column: str, name: str) -> DataFrame:
-    """Map each distinct non-NULL ``column`` value to an int id 0..n-1 (distributed)."""
-    d = values.select(column).where(F.col(column).isNotNull()).distinct()
-    return row_positions(d, [F.col(column)]).select(column, F.col("_pos").cast("int").alias(name))
+PURCHASE_WEIGHT = 1.0
+VIEW_WEIGHT = 0.01
+TYPICAL_WEIGHT = 100.0  # how much history it takes to count as much as what buyers like in general
 
 
 def listing_recommendations(purchases: DataFrame, sessions: DataFrame, listings: DataFrame,
-                            n: int = RECOMMENDATIONS, rank: int = 16, seed: int = 7) -> DataFrame:
-    """Top ``n`` active listings per buyer by implicit-feedback matrix factorization.
-
-    Interest in a listing is PURCHASE_WEIGHT per unit bought plus VIEW_WEIGHT
-    per app session that viewed it. The factorization learns from interest in
-    active listings only, so every recommendation can be bought; a buyer with
-    no such interest gets none. ``bought_before`` marks listings the buyer
-    already purchased. Scoring all buyers against all listings is Spark ML's
-    blocked top-k, which keeps only ``n`` candidates per buyer in each block.
+                            n: int = RECOMMENDATIONS) -> DataFrame:
+    """Top ``n`` active listings per buyer, by the buyer's taste in categories.
+
+    A listing's score is the buyer's interest in its category times the listing's share of all
+    interest in that category. Interest is PURCHASE_WEIGHT per order plus VIEW_WEIGHT per
+    app session that viewed a listing; a buyer's own mix of categories is blended with that of
+    all buyers. As the score is a product, a buyer's best ``n`` listings are among the best ``n``
+    of each category, so only those are scored. ``bought_before`` marks listings that the buyer
+    already purchased.
     """
-    active = listings.where(F.col("is_active") == 1).select("listing_id")
-    interest = (purchases.select("user_id", "listing_id",
-                                 (F.col("quantity") * F.lit(PURCHASE_WEIGHT)).alias("w"))
-                .unionByName(sessions.select("user_id", "listing_id",
-                                             F.lit(VIEW_WEIGHT).alias("w")))
+    active = listings.where(F.col("is_active") == 1).select("listing_id", F.col("category").alias("kind"))
+    interest = (purchases.select("user_id", "listing_id", F.lit(PURCHASE_WEIGHT).alias("w"))
+                .unionByName(sessions.select("user_id", "listing_id", F.lit(VIEW_WEIGHT).alias("w")))
                 .where(F.col("user_id").isNotNull() & F.col("listing_id").isNotNull())
-                .join(active, "listing_id", "left_semi")
-                .groupBy("user_id", "listing_id").agg(F.sum("w").cast("float").alias("w")))
+                .groupBy("user_id", "listing_id").agg(F.sum("w").alias("w")).join(active, "listing_id"))
     shared_root(purchases.sparkSession)
     interest = interest.checkpoint()
-    users = _dense_ids(interest, "user_id", "u").checkpoint()
-    items = _dense_ids(interest, "listing_id", "i").checkpoint()
-    ratings = interest.join(users, "user_id").join(items, "listing_id").select("u", "i", "w")
-    als = ALS(userCol="u", itemCol="i", ratingCol="w", implicitPrefs=True, rank=rank,
-              maxIter=10, regParam=0.05, alpha=1.0, seed=seed, nonnegative=True,
-              coldStartStrategy="drop", checkpointInterval=5)
-    model = als.fit(ratings)
-    recs = (model.recommendForAllUsers(n)
-            .select("u", F.posexplode("recommendations").alias("pos", "r"))
-            .select("u", (F.col("pos") + 1).alias("rank"), F.col("r.i").alias("i"),
-                    F.col("r.rating").cast("double").alias("score")))
-    bought = (purchases.select("user_id", "listing_id").distinct()
-              .withColumn("bought_before", F.lit(True)))
-    return (recs.join(users, "u").join(items, "i")
-            .join(bought, ["user_id", "listing_id"], "left")
-            .select("user_id", "rank", "listing_id", F.round("score", 6).alias("score"),
-                    F.coalesce("bought_before", F.lit(False)).alias("bought_before")))
+    # One row per category.
+    kinds = interest.groupBy("kind").agg(F.sum("w").alias("kind_w"))
+    total = interest.agg(F.sum("w")).first()[0] or 1.0
+    place = Window.partitionBy("kind").orderBy(F.col("popular").desc(), "listing_id")
+    best = (interest.groupBy("kind", "listing_id").agg(F.sum("w").alias("popular"))
+            .withColumn("place", F.row_number().over(place)).where(F.col("place") <= n).join(kinds, "kind")
+            .select("kind", "listing_id", (F.col("popular") / F.col("kind_w")).alias("share"),
+                    (F.col("kind_w") / F.lit(total)).alias("usual")))
+    tastes = interest.groupBy("user_id", "kind").agg(F.sum("w").alias("w"))
+    every = tastes.groupBy("user_id").agg(F.sum("w").alias("user_w"), F.collect_set("kind").alias("known"))
+    # Categories that a buyer hasn't touched count by what is usual.
+    named = kinds.agg(F.collect_list("kind").alias("kinds"))
+    others = every.join(F.broadcast(named)).select(
+        "user_id", "user_w", F.explode(F.array_except("kinds", "known")).alias("kind"), F.lit(0.0).alias("w"))
+    tastes = tastes.join(every.drop("known"), "user_id").select("user_id", "user_w", "kind", "w").unionByName(others)
+    taste = (F.col("w") + F.lit(TYPICAL_WEIGHT) * F.col("usual")) / (F.col("user_w") + F.lit(TYPICAL_WEIGHT))
+    rank = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "listing_id")
+    top = (tastes.join(best, "kind").withColumn("score", taste * F.col("share"))
+           .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= n))
+    bought = purchases.select("user_id", "listing_id").distinct().withColumn("bought_before", F.lit(True))
+    return top.join(bought, ["user_id", "listing_id"], "left").select(
+        "user_id", "rank", "listing_id", F.col("score"), F.coalesce("bought_before", F.lit(False)).alias("bought_before"))

@@ -62,8 +62,7 @@ def with_key_copies(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     The counts are a grouped aggregate with map-side combine, one row per key,
     joined back on the key: a key held by a large share of the rows collapses
-    to one count row before the shuffle, and adaptive execution splits its
-    partition of the join.
+    to one count row before the shuffle.
     """
     counts = (df.where(F.col(spec.key).isNotNull()).groupBy(spec.key)
                 .agg(F.count(F.lit(1)).alias(KEY_COPIES)))
@@ -111,15 +110,18 @@ def enforce_purchase_references(purchases: DataFrame, listings: DataFrame,
     """Mark purchases naming a listing, seller or session unknown to the raw tables.
 
     Each reference is checked with a left join against the distinct parent keys;
-    a NULL reference is never unknown. Rows are only marked, never removed.
+    a NULL reference is never unknown. Rows are only marked, never removed. Rows without
+    a reference get join keys that match nothing, spread so that they don't meet in one task.
     """
     def known(df: DataFrame, key: str, flag: str) -> DataFrame:
         return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
     p = purchases.select("transaction_id", "ingested_at", "listing_id", "seller_id", "session_id")
-    p = (p.join(known(listings, "listing_id", "_kl"), "listing_id", "left")
-          .join(known(sellers, "seller_id", "_ks"), "seller_id", "left")
-          .join(known(sessions, "session_id", "_kx"), "session_id", "left"))
+    spread = F.concat(F.lit("~"), F.pmod(F.xxhash64("transaction_id", "ingested_at"), F.lit(4096)))
+    for parents, ref, flag in ((listings, "listing_id", "_kl"), (sellers, "seller_id", "_ks"),
+                               (sessions, "session_id", "_kx")):
+        keys = known(parents, ref, flag).withColumnRenamed(ref, "_key")
+        p = p.join(keys, F.coalesce(F.col(ref), spread) == F.col("_key"), "left").drop("_key")
 
     def unknown(ref: str, flag: str) -> Column:
         return F.col(ref).isNotNull() & F.col(flag).isNull()

@@ -107,25 +107,21 @@ def test_buyer_segments_small_input(spark):
     assert groups.groupby("g").segment.nunique().eq(1).all()
 
 
-def test_category_gmv_forecast_matches_least_squares(spark):
+def test_category_gmv_forecast_beats_the_last_month_on_held_out_months(spark):
     root = data_dir("sf0.01")
-    got = reports.category_gmv_forecast(spark, root).toPandas()
-    hist = exact(root, """SELECT category, date_trunc('month', txn_date) AS m,
-                                 sum(gmv_eur)::DOUBLE AS gmv
-                          FROM l_purchases WHERE category IS NOT NULL GROUP BY 1, 2""")
-    first, last = hist.m.min(), hist.m.max()
-    def idx(ts):
-        return (ts.year - first.year) * 12 + ts.month - first.month
-    assert sorted(got.category.unique()) == sorted(hist.category.unique())
-    for cat, g in hist.groupby("category"):
-        t = np.array([idx(ts) for ts in g.m], dtype=float)
-        b, a = np.polyfit(t, g.gmv.to_numpy(), 1)
-        mine = got[got.category == cat].sort_values("month")
-        assert len(mine) == 3
-        for h, (_, row) in enumerate(mine.iterrows(), start=1):
-            want = max(a + b * (idx(last) + h), 0.0)
-            assert abs(row.forecast_gmv - want) <= 0.01 + 1e-6 * abs(want)
-            assert row.lower <= row.forecast_gmv <= row.upper
+    purchases = reports.loaded(spark, root).purchases.select("txn_date", "category", "gmv_eur").cache()
+    actual = exact(root, """SELECT category, strftime(txn_date, '%Y-%m') AS month, sum(gmv_eur)::DOUBLE AS gmv
+                            FROM l_purchases WHERE category IS NOT NULL GROUP BY 1, 2""")
+    missed = by_last_month = 0.0
+    for start, last in (("2024-02-01", "2024-01"), ("2024-05-01", "2024-04"), ("2024-08-01", "2024-07"), ("2024-10-01", "2024-09")):
+        got = models.category_gmv_forecast(purchases.where(f"txn_date < DATE '{start}'")).toPandas()
+        assert (got.groupby("category").size() == 3).all()
+        assert ((got.lower <= got.forecast_gmv) & (got.forecast_gmv <= got.upper)).all()
+        held_out = got.merge(actual, on=["category", "month"])
+        before = held_out.category.map(actual[actual.month == last].set_index("category").gmv)
+        missed += (held_out.forecast_gmv - held_out.gmv).abs().sum()
+        by_last_month += (before - held_out.gmv).abs().sum()
+    assert missed < by_last_month
 
 
 def test_listing_recommendations_shape_and_held_out_hits(spark):
@@ -142,14 +138,18 @@ def test_listing_recommendations_shape_and_held_out_hits(spark):
     assert (per_user["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1)))).all()
     assert (per_user.score.apply(lambda s: s.is_monotonic_decreasing)).all()
     assert got[["user_id", "listing_id"]].drop_duplicates().shape[0] == len(got)
-    # Held out: later purchases of active listings should hit the lists more
-    # often than the same number of listings drawn at random would.
+    # Held out: later purchases of active listings should hit the lists more often than as many
+    # random listings would, and not noticeably less often than one list of bestsellers for
+    # everybody (some 260 hits here, give or take 16 by chance).
     later = exact(root, f"""SELECT DISTINCT user_id, listing_id FROM l_purchases
                             WHERE txn_date >= DATE '{cutoff}'""")
     later = later[later.listing_id.isin(active) & later.user_id.isin(set(got.user_id))]
     hits = later.merge(got, on=["user_id", "listing_id"]).shape[0]
     expected_random = len(later) * 10 / len(active)
     assert hits > 3 * expected_random
+    sold = history.groupBy("listing_id").count().toPandas()
+    sold = sold[sold.listing_id.isin(active)].sort_values(["count", "listing_id"], ascending=[False, True])
+    assert hits >= 0.95 * later.listing_id.isin(sold.listing_id[:10]).sum()
 
 
 def test_forecast_and_recommendations_run_on_odd_rows(spark):
