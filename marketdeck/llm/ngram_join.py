@@ -96,7 +96,7 @@ def repeated_shingles(docs: DataFrame, text: str) -> np.ndarray:
     out = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     merged = docs.select(text).mapInPandas(gather, "range int, once binary, again binary") \
         .groupBy("range").applyInPandas(merge, "range int, bits binary")
-    for row in merged.toLocalIterator():
+    for row in merged.collect():
         out[row["range"] * width // 8:][:width // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return out
 
