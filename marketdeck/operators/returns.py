@@ -3,7 +3,7 @@ seller's monthly return trend."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketdeck.functions import sqltext as q
@@ -72,6 +72,34 @@ SELECT strftime(txn_date, '%Y-%m') AS month, {q.big('count(*)')} AS total_orders
 FROM l_purchases GROUP BY 1
 """
 
+def _exact_share(part: str, whole: str, scale: int) -> Column:
+    """``scale`` x part / whole, rounded half up to two places in whole-number arithmetic."""
+    return F.expr(f"CAST((({200 * scale} * {part} + {whole}) DIV (2 * {whole})) / 100BD AS DECIMAL(5,2))")
+
+
+def seller_rating_trend(sellers: DataFrame, purchases: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per seller and month: ratings, average stars and return rate, each with its change since
+    the seller's previous month that had any, to spot sellers whose service is slipping.
+
+    Repeated ratings count once; ratings without a seller or stars are left out. Ratings and
+    purchases are reduced to a row per seller and month before they meet.
+    """
+    rated = (ratings.dropDuplicates(["rating_id"]).where("seller_id IS NOT NULL AND stars IS NOT NULL")
+             .groupBy("seller_id", month("rated_at").alias("month"))
+             .agg(F.count(F.lit(1)).alias("ratings"), F.sum(F.col("stars").cast("long")).alias("stars")))
+    bought = (purchases.groupBy("seller_id", month("txn_date").alias("month"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("is_returned") == 1, 1)).alias("returned")))
+    both = rated.join(bought, ["seller_id", "month"], "full").join(sellers.select("seller_id"), "seller_id", "left_semi") \
+        .withColumns({"avg_stars": _exact_share("stars", "ratings", 1),
+                      "return_rate_pct": _exact_share("returned", "orders", 100)})
+    earlier = Window.partitionBy("seller_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    change = lambda c: (F.col(c) - F.last(c, ignorenulls=True).over(earlier)).cast("decimal(6,2)")
+    return both.select(
+        "seller_id", "month", F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings"), "avg_stars",
+        change("avg_stars").alias("rating_change"), F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        "return_rate_pct", change("return_rate_pct").alias("return_rate_change"))
+
+
 SELLER_RETURN_IMPACT_SQL = f"""
 SELECT s.seller_id, s.seller_name, {q.big('count(*)')} AS total_orders, {q.gmv('p.gmv_eur')} AS total_gmv_eur,
        CAST(sum(CASE WHEN p.is_returned = 1 THEN p.gmv_eur ELSE 0 END) AS DECIMAL(22,2)) AS returned_gmv_eur,

@@ -301,6 +301,11 @@ def listing_stock_cover(spark: SparkSession, root: str) -> DataFrame:
 
 # Further analytics over loaded tables.
 
+def seller_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return returns.seller_rating_trend(t.sellers, t.purchases, read_raw(spark, root, "seller_ratings"))
+
+
 def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return insights.buyer_cohort_retention(loaded(spark, root).purchases)
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw marketplace tables.
+"""Declared schemas of the raw marketplace tables.
 
 Each table has a fixed column order, a Spark type per column, the columns
 that must be filled, the declared maximum string lengths (in code points),
@@ -104,7 +104,13 @@ LISTING_UPDATES = TableSpec(
     lengths={"listing_id": 10},
 )
 
-RAW_TABLES = {t.name: t for t in (SELLERS, LISTINGS, SESSIONS, PURCHASES, LISTING_UPDATES)}
+SELLER_RATINGS = TableSpec(
+    name="seller_ratings",
+    schema=_struct(("rating_id", T.LongType()), ("transaction_id", S), ("seller_id", S), ("stars", B), ("rated_at", TS)),
+    key="rating_id",
+)
+
+RAW_TABLES = {t.name: t for t in (SELLERS, LISTINGS, SESSIONS, PURCHASES, LISTING_UPDATES, SELLER_RATINGS)}
 
 # The four tables the loading job validates and stores, in load order.
 LOADED_TABLE_NAMES = ("sellers", "product_listings", "app_sessions", "purchases")

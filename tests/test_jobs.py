@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketdeck.operators import sellers
+from marketdeck.operators import returns, sellers
 from marketdeck.plans.load import nightly_report_run
 from marketdeck.plans.reports import REPORTS
 from marketdeck.schemas import LISTING_UPDATES, PURCHASES
@@ -43,6 +43,20 @@ def test_ranks_in_country_and_tiers(spark):
     assert tiers == {"S2": (0.0, "Bottom 50%"), "S1": (50.0, "Top 50%"), "S3": (50.0, "Top 50%")}
 
 
+def test_rating_trend_carries_over_empty_months(spark):
+    day = lambda m: dt.datetime(2024, m, 15)
+    rated = spark.createDataFrame(
+        [(1, "a", "S1", 5, day(1)), (1, "a", "S1", 5, day(1)), (2, "b", "S1", 4, day(1)), (3, "c", "S1", 4, day(1)),
+         (4, "d", "S1", 2, day(3)), (5, "e", None, 1, day(3)), (6, "f", "S9", 1, day(3))],
+        "rating_id long, transaction_id string, seller_id string, stars tinyint, rated_at timestamp")
+    bought = spark.createDataFrame([purchase("1", T0, dt.date(2024, 2, 1))], PURCHASES.schema)
+    got = returns.seller_rating_trend(spark.createDataFrame([("S1",)], "seller_id string"), bought, rated)
+    assert [tuple(r) for r in got.orderBy("month").collect()] == [
+        ("S1", "2024-01", 3, Decimal("4.33"), None, 0, None, None),
+        ("S1", "2024-02", 0, None, None, 1, Decimal("0.00"), None),
+        ("S1", "2024-03", 1, Decimal("2.00"), Decimal("-2.33"), 0, None, None)]
+
+
 def test_csv_keeps_blanks_empty_strings_and_nulls(spark):
     rows = [purchase("1", T0, device="iOS "), purchase("2", T0, device=""), purchase("3", T0, device=None),
             purchase("4", T0, device=' a,"b"')]
