@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketdeck.llm.shingles import mix, word_hashes
+from marketdeck.llm.shingles import word_hashes
 from marketdeck.llm.storage import keep
 
 ORDER = 7                  # bytes of context

@@ -225,8 +225,9 @@ def find_links(sets: DataFrame) -> DataFrame:
     around = compared.join(keep(parts, "open_centers"), "center")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
-    tasks = around.where(~F.col("linked")).select("center", "key", F.lit(True).alias("open"), own("blocks").alias("block"), spread("other_blocks").alias("other")) \
-        .union(around.select("center", "key", F.lit(False), spread("blocks"), own("other_blocks")))
+    opened = around.where(~F.col("linked")).select(
+        "center", "key", F.lit(True).alias("open"), own("blocks").alias("block"), spread("other_blocks").alias("other"))
+    tasks = opened.union(around.select("center", "key", F.lit(False), spread("blocks"), own("other_blocks")))
     more = tasks.join(arrays.select("key", "shingles"), "key") \
         .groupBy("center", "block", "other").applyInPandas(_compare, "a bigint, b bigint")
     return links.union(more)
