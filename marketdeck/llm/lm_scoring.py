@@ -1,15 +1,18 @@
 """Language model scores by prediction by partial matching over bytes.
 
-The model predicts each byte of a word, and its end, from the up to seven bytes before it in the
-word. Where a context has not been followed by a byte, it pays for an escape and turns to the
-next shorter context, leaving out the bytes that the longer one has ruled out. A text's score is
-the log10 probability of its words and its end.
-
-Contexts reach back to the space before a word and no further, so a word has one code length
-wherever it stands. The corpus is therefore first reduced to its vocabulary. Contexts are counted
-on that, the trie of contexts is split into subtrees by the last two bytes, and every distinct
-word is scored once. Frequent words, whose number is bounded, are then looked up in a broadcast
-table, all others in a join. Every part grows with the corpus and none is collected.
+The model predicts each byte of a text from up to seven bytes before it. Where a context has not
+been followed by a byte, it pays for an escape and turns to the next shorter context, leaving out
+the bytes that the longer one has ruled out. A shorter context counts a byte once for each longer
+context that it followed, as it is only asked when those fail. A text's score is the log10
+probability of its words and its end.
+
+The first two bytes of a word see the last three of the words before it; later bytes see their own
+word only. So a text's score is a sum over its words and over its crossings from word to word, and
+each distinct word or crossing has one code length. The corpus is first reduced to these. Contexts
+are counted on them, the trie of contexts is split into subtrees by the last two bytes, and every
+distinct word and crossing is scored once. Frequent ones, whose number is bounded, are then looked
+up in broadcast tables, all others in a join. Every part grows with the corpus and none is
+collected.
 """
 
 from __future__ import annotations
@@ -26,75 +29,89 @@ from marketdeck.llm.shingles import word_hashes
 from marketdeck.llm.storage import keep
 
 ORDER = 7                  # bytes of context
+DISCOUNT = 0.5             # taken off each count and given to the escape
 END = b"\n"                # the end of a text, as a word of its own
 END_HASH = np.int64(0)
 SMOOTHING = 0.1            # of the plain word model that scores are compared with
 FREQUENT = 4_000_000       # a word is frequent from one in so many tokens; so there are at most this many
 WORDS_HELD = 250_000       # distinct words that a task gathers before it passes them on
+CROSSINGS_HELD = 4_000_000
 WORDS_PER_TASK = 120_000
 EVENTS_PER_TASK = 500_000
 SPACE = np.uint64(32)
 
 
+def _bytes(words: list[bytes]) -> np.ndarray:
+    """Words with a space after each; byte 0 stands for no context and is written as 1."""
+    return np.maximum(np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8), 1).astype(np.uint64)
+
+
+def crossings(words: list[bytes]) -> np.ndarray:
+    """Per word, the three bytes before it, a space and its first two bytes, packed into a number.
+
+    The number is at once the prediction of the second byte, and without it that of the first. A
+    word of one byte is followed by a space. Before the first word there are spaces.
+    """
+    raw = np.concatenate([np.full(4, SPACE), _bytes(words)])
+    at = np.flatnonzero(raw[3:-1] == SPACE) + 4
+    packed = np.zeros(len(at), dtype=np.uint64)
+    for offset in range(-4, 2):
+        packed = packed << np.uint64(8) | raw[at + offset]
+    return packed
+
+
 def vocabulary(docs: DataFrame) -> DataFrame:
-    """word and n, how often it occurs in documents marked ``trained``. Words of other documents
-    are included, with 0 if they have no other occurrence."""
+    """Every distinct word (``word``) and crossing (``crossing``; the other is NULL) with n, how
+    often it occurs in documents marked ``trained``. Those of other documents are included, with
+    0 if they have no other occurrence."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[bytes] = Counter()
-        table = lambda: pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+        crossed: dict[bool, list[np.ndarray]] = {True: [], False: []}
+
+        def tables() -> Iterator[pd.DataFrame]:
+            yield pd.DataFrame({"word": list(seen.keys()), "crossing": None, "n": list(seen.values())})
+            for trained, parts in crossed.items():
+                if parts:
+                    found, n = np.unique(np.concatenate(parts), return_counts=True)
+                    yield pd.DataFrame({"word": None, "crossing": found.astype(np.int64), "n": n * trained})
+                    parts.clear()
+            seen.clear()
+
+        held = 0
         for rows in batches:
             for text, trained in zip(rows["text"], rows["trained"]):
-                words = (text or "").encode().lower().split()
-                if trained:
-                    seen.update(words)
-                    seen[END] += 1
-                else:
-                    seen.update(dict.fromkeys([*words, END], 0))
-                if len(seen) > WORDS_HELD:
-                    yield table()
-                    seen.clear()
-        yield table()
+                words = [*(text or "").encode().lower().split(), END]
+                seen.update(words if trained else dict.fromkeys(words, 0))
+                crossed[bool(trained)].append(crossings(words))
+                held += len(words)
+                if len(seen) > WORDS_HELD or held > CROSSINGS_HELD:
+                    yield from tables()
+                    held = 0
+        yield from tables()
 
-    return docs.select("text", "trained").mapInPandas(count, "word binary, n long") \
-        .groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text", "trained").mapInPandas(count, "word binary, crossing long, n long") \
+        .groupBy("word", "crossing").agg(F.sum("n").alias("n"))
 
 
 def word_events(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The predictions that spell each word: context and byte packed into a number, and where the
-    predictions of each word start. A word ends with a prediction of the space after it."""
-    raw = np.frombuffer(b" " + b" ".join(words) + b" ", dtype=np.uint8).astype(np.uint64)
-    at = np.arange(len(raw))
-    space = np.maximum.accumulate(np.where(raw == SPACE, at, 0))
-    reach = at[1:] - space[:-1]
+    """The predictions that spell each word from its third byte to the space after it, with context
+    and byte packed into a number, and the position of each prediction's word."""
+    raw = np.concatenate([[SPACE], _bytes(words)])
+    at, is_space = np.arange(len(raw)), raw == SPACE
+    reach = at[1:] - np.maximum.accumulate(np.where(is_space, at, 0))[:-1]
     events = raw[1:].copy()
     for back in range(1, min(ORDER, len(raw) - 1) + 1):
         before = np.concatenate([np.zeros(back - 1, dtype=np.uint64), raw[:len(raw) - back]])
         events |= np.where(reach >= back, before, np.uint64(0)) << np.uint64(8 * back)
-    starts = np.concatenate([[0], np.flatnonzero(raw[1:] == SPACE)[:-1] + 1])
-    # The end of a text was written as a word of its own; it is one prediction.
-    return events, starts
-
-
-END_EVENT = int(SPACE) << 8 | END[0]
-
-
-def _events_of(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Events of the words in ``rows`` except the end, their starts, and the words' positions."""
-    inner = np.flatnonzero((rows["word"] != END).to_numpy())
-    if not len(inner):
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), inner
-    return *word_events([rows["word"].iloc[i] for i in inner]), inner
+    later = reach > 2
+    return events[later], (np.cumsum(is_space)[:-1] - 1)[later]
 
 
 def _count_events(rows: pd.DataFrame) -> pd.DataFrame:
     """Each event of a group of words once, with how often it occurs in training."""
-    events, starts, inner = _events_of(rows)
-    n = rows["n"].to_numpy()
-    weight = np.repeat(n[inner], np.diff(np.append(starts, len(events))))
-    ends = n[(rows["word"] == END).to_numpy()]
-    events = np.concatenate([events, np.full(len(ends), END_EVENT, dtype=np.uint64)])
+    events, owner = word_events(rows["word"].to_list())
     found, which = np.unique(events, return_inverse=True)
-    total = np.bincount(which, weights=np.concatenate([weight, ends]), minlength=len(found))
+    total = np.bincount(which, weights=rows["n"].to_numpy()[owner], minlength=len(found))
     return pd.DataFrame({"part": rows["part"].iloc[0], "event": found.astype(np.int64), "n": total.astype(np.int64)})
 
 
@@ -107,24 +124,16 @@ def _grouped(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def code_lengths(events: np.ndarray, n: np.ndarray, by_last: np.ndarray) -> np.ndarray:
     """log10 probability of each event, given whole subtrees of contexts by their last two bytes.
 
-    ``by_last`` counts bytes (columns) after each last byte of the context (rows) in the corpus.
+    ``by_last`` counts, for each last byte of the context (rows), the bytes after it (columns),
+    once for each byte before it.
     """
     byte, context = (events & np.uint64(255)).astype(np.int64), events >> np.uint64(8)
-    length = np.full(len(events), ORDER)
-    for k in range(ORDER - 1, 0, -1):
-        length[(context >> np.uint64(8 * (k - 1))) == SPACE] = k
+    last = (context & np.uint64(255)).astype(np.int64)
+    length = sum(((context >> np.uint64(8 * k)) > 0).astype(np.int64) for k in range(ORDER))
+    in_any = (by_last > 0).sum(axis=0)
     out, open_ = np.zeros(len(events)), np.ones(len(events), dtype=bool)
     longer_bytes = np.zeros(len(events))       # distinct bytes seen in the longer context
-    longer_pairs: tuple | None = None          # its rows, context index, and which pairs have been seen
-
-    def step(seen, total, kinds, excluded, rows):
-        """Pay for the byte or for an escape at one order."""
-        left, new = total - excluded, kinds - longer_bytes[rows]
-        hit, miss = open_[rows] & (seen > 0), open_[rows] & (seen == 0) & (left + new > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            out[rows] += np.where(hit, np.log10(seen / (left + new)), 0) + np.where(miss, np.log10(new / (left + new)), 0)
-        open_[rows[hit]] = False
-        longer_bytes[rows] = kinds
+    longer_pairs: tuple | None = None          # its rows, context index, and one row of each seen pair
 
     def excluded_by_longer(counts: np.ndarray) -> np.ndarray:
         """Per row, occurrences here of the bytes that the longer context has seen."""
@@ -140,42 +149,59 @@ def code_lengths(events: np.ndarray, n: np.ndarray, by_last: np.ndarray) -> np.n
         if not len(rows):
             continue
         if k >= 2:
+            times = np.where(length == k, n, 0)
+            if longer_pairs is not None:
+                times[longer_pairs[0][longer_pairs[2]]] = 1
             suffix = context[rows] & np.uint64((1 << 8 * k) - 1)
-            pair, count = _grouped(suffix << np.uint64(8) | byte[rows].astype(np.uint64), n[rows])
-            here, total = _grouped(suffix, n[rows])
+            pair, count = _grouped(suffix << np.uint64(8) | byte[rows].astype(np.uint64), times[rows])
+            here, total = _grouped(suffix, times[rows])
             seen = count[pair]
             first = np.unique(pair, return_index=True)[1]
             first = first[seen[first] > 0]
-            kinds = np.bincount(here[first], minlength=len(total))
-            seen, total, kinds = seen, total[here], kinds[here]
+            total, kinds = total[here], np.bincount(here[first], minlength=len(total))[here]
+        elif k == 1:
+            seen, total, kinds = by_last[last, byte], by_last.sum(axis=1)[last], (by_last > 0).sum(axis=1)[last]
         else:
-            table = by_last if k else by_last.sum(axis=0, keepdims=True)
-            last = (context[rows] & np.uint64(255)).astype(np.int64) if k else np.zeros(len(rows), dtype=np.int64)
-            seen, total, kinds = table[last, byte[rows]], table.sum(axis=1)[last], (table > 0).sum(axis=1)[last]
-        counts = np.zeros(len(events))
-        counts[rows] = seen
+            seen, total, kinds = in_any[byte], in_any.sum(), (in_any > 0).sum()
         if k >= 1:
+            counts = np.zeros(len(events))
+            counts[rows] = seen
             excluded = excluded_by_longer(counts)[rows]
         else:
-            ruled_out = (by_last > 0) @ by_last.sum(axis=0)
-            excluded = ruled_out[(context[rows] & np.uint64(255)).astype(np.int64)]
-        step(seen, total, kinds, excluded, rows)
+            excluded = ((by_last > 0) @ in_any)[last]
+        # Pay for the byte or for an escape.
+        left, new = total - excluded, kinds - longer_bytes[rows]
+        hit, miss = open_[rows] & (seen > 0), open_[rows] & (seen == 0) & (left > 0)
+        out[rows[hit]] += np.log10((seen - DISCOUNT)[hit] / left[hit])
+        out[rows[miss]] += np.log10(DISCOUNT * new[miss] / left[miss])
+        open_[rows[hit]] = False
+        longer_bytes[rows] = kinds
         if k >= 2:
             longer_pairs = (rows, here, first)
-    unseen = 256 - (by_last.sum(axis=0) > 0).sum()
-    return out - np.where(open_, np.log10(max(1, unseen)), 0)
+    return out - np.where(open_, np.log10(max(1, 256 - (in_any > 0).sum())), 0)
+
+
+def crossing_key(crossing: Column) -> Column:
+    """Crossings share a column of keys with the hashes of words."""
+    return -crossing
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """hash, n and score (log10 probability) of every word of a stored vocabulary."""
+def score_vocabulary(entries: DataFrame) -> DataFrame:
+    """key, n, seen and score (log10 probability) of every entry of a stored vocabulary.
+
+    ``seen`` is how often it occurs in training; ``n`` is the same for words and NULL for crossings.
+    """
+    words, crossed = entries.where("word IS NOT NULL"), entries.where("word IS NULL")
     parts = words.count() // WORDS_PER_TASK + 1
-    dealt = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int"))
+    dealt = words.select("word", "n", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int").alias("part"))
     needed = keep(dealt.groupBy("part").applyInPandas(_count_events, "part int, event long, n long"), "word_events")
-    events = keep(needed.groupBy("event").agg(F.sum("n").alias("n")), "events")
-    last, byte = F.shiftrightunsigned("event", 8).bitwiseAND(255), F.col("event").bitwiseAND(255)
+    steps = crossed.select("crossing", "n", F.explode(F.array(F.shiftright("crossing", 8), "crossing")).alias("event"))
+    events = keep(needed.select("event", "n").union(steps.select("event", "n"))
+                  .groupBy("event").agg(F.sum("n").alias("n")), "events")
     by_last = np.zeros((256, 256))
-    for a, b, n in events.groupBy(last, byte).agg(F.sum("n")).collect():
-        by_last[a, b] = n
+    ends = events.where("n > 0").select(F.col("event").bitwiseAND(0xFFFFFF).alias("end")).distinct()
+    for pair, n in ends.groupBy(F.col("end").bitwiseAND(0xFFFF)).count().collect():
+        by_last[pair >> 8, pair & 255] = n
     subtrees = events.count() // EVENTS_PER_TASK + 1
 
     def lengths(rows: pd.DataFrame) -> pd.DataFrame:
@@ -187,22 +213,18 @@ def score_words(words: DataFrame) -> DataFrame:
 
     def add_up(rows: pd.DataFrame, codes: pd.DataFrame) -> pd.DataFrame:
         codes = codes.sort_values("event")
-        known, score = codes["event"].to_numpy(), codes["score"].to_numpy()
-        events, starts, inner = _events_of(rows)
-        out = pd.DataFrame({"hash": END_HASH, "n": rows["n"], "score": 0.0})
-        ends = (rows["word"] == END).to_numpy()
-        if ends.any():
-            out.loc[ends, "score"] = score[np.searchsorted(known, END_EVENT)]
-        if len(inner):
-            each = score[np.searchsorted(known, events.astype(np.int64))]
-            hashes, scores = np.zeros(len(rows), dtype=np.int64), out["score"].to_numpy(copy=True)
-            hashes[inner] = word_hashes(b" ".join(rows["word"].iloc[i] for i in inner)).view(np.int64)
-            scores[inner] = np.add.reduceat(each, starts)
-            out["hash"], out["score"] = hashes, scores
-        return out
-
-    return dealt.groupBy("part").cogroup(needed.select("part", "event").join(codes, "event").groupBy("part")) \
-        .applyInPandas(add_up, "hash long, n long, score double")
+        words = rows["word"].to_list()
+        events, owner = word_events(words)
+        each = codes["score"].to_numpy()[np.searchsorted(codes["event"].to_numpy(), events.astype(np.int64))]
+        keys, inner = np.full(len(rows), END_HASH), np.array([w != END for w in words])
+        keys[inner] = word_hashes(b" ".join(words)).view(np.int64)
+        return pd.DataFrame({"key": keys, "n": rows["n"], "seen": rows["n"],
+                             "score": np.bincount(owner, weights=each, minlength=len(rows))})
+
+    scored = dealt.groupBy("part").cogroup(needed.select("part", "event").join(codes, "event").groupBy("part")) \
+        .applyInPandas(add_up, "key long, n long, seen long, score double")
+    return scored.union(steps.join(codes, "event").groupBy("crossing").agg(F.first("n").alias("seen"), F.sum("score").alias("score"))
+                        .select(crossing_key(F.col("crossing")), F.lit(None).cast("long"), "seen", "score"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -213,28 +235,42 @@ def score_documents(docs: DataFrame) -> DataFrame:
     its end alone. Repeated rows are scored each; words are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    words = keep(vocabulary(docs), "vocabulary")
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    scored = keep(score_words(words), "word_scores")
+    entries = keep(vocabulary(docs), "vocabulary")
+    tokens, kinds = entries.where("word IS NOT NULL") \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
+    scored = keep(score_vocabulary(entries), "vocabulary_scores")
     floor = tokens + SMOOTHING * (kinds + 1)
-    frequent = scored.where((F.col("hash") == int(END_HASH)) | (F.col("n") > tokens / FREQUENT)).toPandas().sort_values("hash")
-    table = spark.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("hash", "n", "score")))
+    frequent = scored.where((F.col("key") == int(END_HASH)) | (F.col("seen") > tokens / FREQUENT))
+
+    def table(rows: DataFrame):
+        held = rows.select("key", "seen", "score").toPandas().sort_values("key")
+        return spark.sparkContext.broadcast(tuple(held[c].to_numpy() for c in held))
+
+    frequent_words, frequent_crossings = table(frequent.where("n IS NOT NULL")), table(frequent.where("n IS NULL"))
+
+    def split(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``known`` of the keys that it holds, and the other keys."""
+        if not len(known):
+            return np.zeros(0, dtype=np.int64), keys
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        held = known[at] == keys
+        return at[held], keys[~held]
 
     @F.pandas_udf("struct<n_tokens:long,n_known:long,base:double,score:double,others:array<bigint>>")
     def look_up(texts: pd.Series) -> pd.DataFrame:
-        hashes, counts, scores = table.value
+        (words, counts, scores), (crossed, _, crossed_scores) = frequent_words.value, frequent_crossings.value
         base, out = np.log10((counts + SMOOTHING) / floor), []
         for text in texts:
             found = np.append(word_hashes(text).view(np.int64), END_HASH)
-            at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-            known = hashes[at] == found
-            at = at[known]
-            out.append((len(found), int((counts[at] > 0).sum()), base[at].sum(), scores[at].sum(), found[~known]))
+            at, other_words = split(found, words)
+            over, other_crossings = split(-crossings([*(text or "").encode().lower().split(), END]).astype(np.int64), crossed)
+            out.append((len(found), int((counts[at] > 0).sum()), base[at].sum(), scores[at].sum() + crossed_scores[over].sum(),
+                        np.concatenate([other_words, other_crossings])))
         return pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "others"])
 
     found = keep(docs.select("doc_id", "trained", look_up("text").alias("found")).select("doc_id", "trained", "found.*")
                  .withColumn("row", F.monotonically_increasing_id()), "frequent_words")
-    others = found.select("row", F.explode("others").alias("hash")).join(scored, "hash").groupBy("row").agg(
+    others = found.select("row", F.explode("others").alias("key")).join(scored, "key").groupBy("row").agg(
         F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum("score").alias("more_score"),
         F.sum(F.log10((F.col("n") + SMOOTHING) / floor)).alias("more_base"))
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)

@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from marketdeck.llm import (components, decontamination, licenses, lm_scoring, mixing, ngram_join,
                             quality_classifier, quality_rules, secrets, sharding)
+from marketdeck.llm.shingles import word_hashes
+from marketdeck.llm.storage import keep
 
 ODD = [(None, None, None), (1, "", "a"), (1, "", "a"), (2, " \n\t ", None), (3, "one", "b"),
        (4, "x" * 40_000, "b"), (5, "é ß 漢字 😀 " * 30, "c"), (5, "other text under the same id", "c")]
@@ -145,9 +148,42 @@ def test_notices_are_found_where_their_words_are(spark):
     assert got == {1: ("gpl-3", 0), 2: ("mit", 1), 3: ("", 0)}
 
 
-def test_word_scores_are_probabilities(spark):
-    rows = [(i, "ab ab ba b", "s") for i in range(5)]
-    words = lm_scoring.vocabulary(table(spark, rows).selectExpr("text", "true AS trained"))
-    scored = lm_scoring.score_words(words).collect()
-    assert len(scored) == 4
-    assert 0.5 < sum(10 ** r.score for r in scored) <= 1
+def test_next_bytes_have_probabilities_that_add_up_to_one():
+    rng = random.Random(2)
+    words = ["".join(rng.choice("aabcd") for _ in range(rng.randrange(1, 12))).encode() for _ in range(400)]
+    crossed = lm_scoring.crossings(words)
+    seen = Counter(np.concatenate([crossed, crossed >> np.uint64(8), lm_scoring.word_events(words)[0]]).tolist())
+    by_last = np.zeros((256, 256))
+    for end in {event & 0xFFFFFF for event in seen}:
+        by_last[end >> 8 & 255, end & 255] += 1
+    contexts = rng.sample(sorted({event >> 8 for event in seen}), 60)
+    for context in contexts:
+        seen.update({context << 8 | byte: 0 for byte in range(256)})
+    events = np.array(sorted(seen), dtype=np.uint64)
+    scores = lm_scoring.code_lengths(events, np.array([seen[e] for e in events.tolist()]), by_last)
+    for context in contexts:
+        assert (10 ** scores[events >> np.uint64(8) == context]).sum() == pytest.approx(1)
+
+
+def test_text_score_is_the_sum_of_its_predictions(spark):
+    texts = ["ab abc ba b", "Abc  ABC\tabcdefghijk é", "", "b"]
+    docs = table(spark, [(i, text, "s") for i, text in enumerate(texts)])
+    docs = docs.selectExpr("doc_id", "text", "doc_id <> 1 AS trained")
+    scored = {r.doc_id: r for r in lm_scoring.score_documents(docs).collect()}
+    codes = {}
+    for r in lm_scoring.score_vocabulary(keep(lm_scoring.vocabulary(docs), "vocabulary")).collect():
+        codes[r.key] = r.score
+    for i, text in enumerate(texts):
+        words = text.encode().lower().split()
+        keys = [*word_hashes(text).view(np.int64).tolist(), 0, *(-lm_scoring.crossings([*words, lm_scoring.END]).astype(np.int64)).tolist()]
+        assert scored[i].score == pytest.approx(sum(codes[k] for k in keys))
+        assert scored[i].n_tokens == len(words) + 1
+    assert [scored[i].n_known for i in range(4)] == [5, 3, 1, 2]
+
+
+def test_copies_of_known_text_score_above_unknown_text(spark):
+    rows = [(i, "the river runs past the old mill and the new bridge", "s") for i in range(20)]
+    rows += [(20, rows[0][1], "s"), (21, "qx zzkw vvbn jjqp wxyz kkrt ghhq pppl zxcv qwty mnbb", "s")]
+    scored = {r.doc_id: r.score for r in lm_scoring.score_documents(
+        table(spark, rows).selectExpr("doc_id", "text", "doc_id < 20 AS trained")).collect()}
+    assert scored[20] > scored[21] + 50
