@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketdeck.session import shared_root
+from marketdeck.session import computed_once
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -35,7 +35,6 @@ def weighted_positions(df: DataFrame, order: list[Column], weight: str | None =
 
     ``order`` must be a strict order on ``df`` (unique sort keys).
     """
-    shared_root(df.sparkSession)
     p = _partitions(df, partitions)
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
     ranged = (df.withColumn("_w", w_col.cast("long"))
@@ -43,7 +42,7 @@ def weighted_positions(df: DataFrame, order: list[Column], weight: str | None =
                 .withColumn("_pid", F.spark_partition_id()))
     # Freeze the range assignment: sampled range bounds must not change between
     # the two uses below, even if a stage is recomputed after an executor loss.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = computed_once(ranged)
 
     in_part = Window.partitionBy("_pid").orderBy(*order)
     local = ranged.select(
@@ -80,7 +79,8 @@ def tie_ranks(df: DataFrame, value: str, descending: bool = True, nulls_last: bo
     * ``_dense_rank``: 1 + distinct strictly better values;
     * ``_n_better``: rows with a strictly better value; ``_n``: all rows.
 
-    NULL values form one group, ordered last (or first).
+    NULL values form one group, ordered last (or first). ``df`` is used twice, so pass a
+    stored table where computing it is costly.
     """
     v = F.col(value)
     if descending:

@@ -18,6 +18,7 @@ from marketdeck.functions import sqltext as q
 from marketdeck.functions.measures import (flag_sum, money_sum, month, months_between_buckets, pct,
                                            r2_mean)
 from marketdeck.functions.ranking import group_order_statistic, row_positions
+from marketdeck.session import computed_once
 
 def _zero():
     return F.lit(Decimal("0.00"))
@@ -47,8 +48,8 @@ def buyer_rfm_scores(purchases: DataFrame) -> DataFrame:
     b = purchases.groupBy("user_id").agg(
         F.max("txn_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
         money_sum("gmv_eur").alias("monetary_eur"))
-    b = b.select("user_id", F.datediff(F.lit(ref), "_last").alias("recency_days"), "frequency",
-                 "monetary_eur")
+    b = computed_once(b.select("user_id", F.datediff(F.lit(ref), "_last").alias("recency_days"),
+                               "frequency", "monetary_eur"))
 
     def score(df: DataFrame, measure: str, descending: bool, name: str) -> DataFrame:
         m = F.col(measure).desc() if descending else F.col(measure).asc()
@@ -152,7 +153,7 @@ def seller_gmv_concentration(purchases: DataFrame) -> DataFrame:
 def seller_monthly_churn(purchases: DataFrame) -> DataFrame:
     """Per month from the first to the last with purchases: active, new, retained,
     reactivated and churned sellers."""
-    act = purchases.select("seller_id", F.trunc("txn_date", "MM").alias("_m")).distinct()
+    act = computed_once(purchases.select("seller_id", F.trunc("txn_date", "MM").alias("_m")).distinct())
     first = act.groupBy("seller_id").agg(F.min("_m").alias("_f"))
     prev = act.select("seller_id", F.add_months("_m", 1).alias("_m"), F.lit(True).alias("_was"))
     cur = act.join(first, "seller_id").join(prev, ["seller_id", "_m"], "left")

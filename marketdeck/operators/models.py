@@ -24,9 +24,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from marketdeck.session import shared_root
+from marketdeck.session import computed_once
 
 # Rows dated before this day train the models; rows on or after it are scored.
 SCORE_FROM = "2024-07-01"
@@ -46,11 +45,13 @@ def _smoothed_rate(rows: DataFrame, key: str, label: str, name: str, train: Colu
     """Add ``name``: the smoothed ``label`` rate of ``key`` over training rows.
 
     A training row's own label is taken out of its key's counts, so the
-    feature carries only what other rows say. NULL keys get the prior.
+    feature carries only what other rows say. NULL keys get the prior. The
+    counts are stored before the join: adaptive execution splits a hot key only
+    where neither side is being grouped by it.
     """
-    stats = (rows.where(train & F.col(key).isNotNull())
-                 .groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                   F.sum(F.col(label).cast("double")).alias("_pos")))
+    stats = computed_once(rows.where(train & F.col(key).isNotNull())
+                          .groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                            F.sum(F.col(label).cast("double")).alias("_pos")))
     own_n = F.when(train, F.lit(1.0)).otherwise(F.lit(0.0))
     own_pos = F.when(train, F.col(label).cast("double")).otherwise(F.lit(0.0))
     n = F.coalesce(F.col("_n"), F.lit(0)) - own_n
@@ -74,7 +75,7 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
 def _fit_and_score(rows: DataFrame, train: Column, categorical: list[str], numeric: list[str],
                    label: str, key: str, out: str) -> DataFrame:
     """Fit on training rows, return ``key`` and the probability ``out`` of scored rows."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = computed_once(rows)
     model = _classifier(categorical, numeric, label).fit(rows.where(train))
     scored = model.transform(rows.where(~train))
     return scored.select(key, vector_to_array("probability")[1].alias(out))
@@ -96,7 +97,8 @@ def return_risk_model(purchases: DataFrame, sellers: DataFrame, listings: DataFr
                        F.col("avg_rating").cast("double").alias("_rating"))
     lst = listings.select("listing_id", F.col("price_eur").cast("double").alias("_list_price"),
                           F.col("stock_qty").cast("double").alias("_stock"))
-    p = (purchases.where(F.col("txn_date").isNotNull())
+    p = computed_once(
+        purchases.where(F.col("txn_date").isNotNull())
          .select("transaction_id", "seller_id", "listing_id", "txn_date",
                  _label_text("category").alias("category_key"),
                  _label_text("device").alias("device_key"),
@@ -141,7 +143,8 @@ def session_conversion_model(sessions: DataFrame, purchases: DataFrame,
     day = F.lit(score_from).cast("date")
     bought = (purchases.where(F.col("session_id").isNotNull())
               .select("session_id").distinct().withColumn("_bought", F.lit(1.0)))
-    x = (sessions.where(F.col("session_date").isNotNull())
+    x = computed_once(
+        sessions.where(F.col("session_date").isNotNull())
          .join(bought, "session_id", "left")
          .select("session_id", "session_date", "listing_id", "seller_id",
                  F.coalesce("_bought", F.lit(0.0)).alias("label"),
@@ -230,8 +233,7 @@ def buyer_segments(purchases: DataFrame, k: int = SEGMENTS, max_passes: int = 10
     """
     from pyspark.ml.clustering import KMeans
 
-    shared_root(purchases.sparkSession)
-    feats = buyer_features(purchases).checkpoint()
+    feats = computed_once(buyer_features(purchases))
     distinct = feats.select(*FEATURES).distinct().limit(k).count()
     k_eff = min(k, distinct)
     if k_eff == 0:
@@ -326,8 +328,7 @@ def listing_recommendations(purchases: DataFrame, sessions: DataFrame, listings:
                 .unionByName(sessions.select("user_id", "listing_id", F.lit(VIEW_WEIGHT).alias("w")))
                 .where(F.col("user_id").isNotNull() & F.col("listing_id").isNotNull())
                 .groupBy("user_id", "listing_id").agg(F.sum("w").alias("w")).join(active, "listing_id"))
-    shared_root(purchases.sparkSession)
-    interest = interest.checkpoint()
+    interest = computed_once(interest)
     # One row per category.
     kinds = interest.groupBy("kind").agg(F.sum("w").alias("kind_w"))
     total = interest.agg(F.sum("w")).first()[0] or 1.0

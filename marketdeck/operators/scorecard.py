@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketdeck.functions import sqltext as q
 from marketdeck.functions.measures import flag_sum, money_sum, pct, r2_mean
 from marketdeck.functions.ranking import tie_ranks
+from marketdeck.session import computed_once
 
 COLUMNS = [
     "seller_id", "seller_name", "country", "seller_category", "is_premium", "avg_rating",
@@ -74,7 +75,7 @@ def _finish(j: DataFrame, stock: Column, units: Column, gmv: Column) -> DataFram
         pct("_bounced", "_x").alias("session_bounce_rate_pct"),
         pct(F.coalesce("_conv", F.lit(0)), "_x").alias("session_conversion_rate_pct"),
     )
-    ranked = tie_ranks(base, "total_gmv_eur", descending=True, nulls_last=True)
+    ranked = tie_ranks(computed_once(base), "total_gmv_eur", descending=True, nulls_last=True)
     return (ranked.withColumn("global_gmv_rank", F.col("_dense_rank"))
                   .select(*COLUMNS)
                   .orderBy(F.col("total_gmv_eur").desc_nulls_last(), "seller_id"))

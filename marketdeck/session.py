@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC timestamps and adaptive execution, which
 # coalesces small shuffles and splits skewed join partitions at run time.
@@ -56,6 +56,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df``, computed now and read from the shared folder by everything that uses it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
