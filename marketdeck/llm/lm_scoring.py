@@ -1,118 +1,184 @@
 """Language model scores by prediction by partial matching over bytes.
 
-The model predicts each byte of a text from up to seven bytes before it. Where a context has not
-been followed by a byte, it pays for an escape and turns to the next shorter context, leaving out
-the bytes that the longer one has ruled out. A shorter context counts a byte once for each longer
+The model predicts each byte of a text from the seven bytes before it, across spaces. Where a context
+has not been followed by a byte, it pays for an escape and turns to the next shorter context, leaving
+out the bytes that the longer one has ruled out. A shorter context counts a byte once for each longer
 context that it followed, as it is only asked when those fail. A text's score is the log10
-probability of its words and its end.
-
-The first two bytes of a word see the last three of the words before it; later bytes see their own
-word only. So a text's score is a sum over its words and over its crossings from word to word, and
-each distinct word or crossing has one code length. The corpus is first reduced to these. Contexts
-are counted on them, the trie of contexts is split into subtrees by the last two bytes, and every
-distinct word and crossing is scored once. Frequent ones, whose number is bounded, are then looked
-up in broadcast tables, all others in a join. Every part grows with the corpus and none is
-collected.
+probability of its words, with one space between them, and its end.
+
+Texts are gathered into packs of bounded size. A pack passes on each of its predictions once, with
+how often it occurs, as compressed arrays that are split by the last three bytes of the context. So
+each part holds whole subtrees of the trie of contexts: it adds up the counts of all packs and
+answers each pack with the code lengths of its predictions. Words are counted in the same way. Every
+part grows with the corpus and none is collected.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketdeck.llm.shingles import word_hashes
+from marketdeck.llm.shingles import mix, word_hashes
 from marketdeck.llm.storage import keep
 
 ORDER = 7                  # bytes of context
 DISCOUNT = 0.5             # taken off each count and given to the escape
+START = b" " * ORDER       # stands before each text and is not predicted
 END = b"\n"                # the end of a text, as a word of its own
-END_HASH = np.int64(0)
 SMOOTHING = 0.1            # of the plain word model that scores are compared with
-FREQUENT = 4_000_000       # a word is frequent from one in so many tokens; so there are at most this many
-WORDS_HELD = 250_000       # distinct words that a task gathers before it passes them on
-CROSSINGS_HELD = 4_000_000
-WORDS_PER_TASK = 120_000
-EVENTS_PER_TASK = 500_000
-SPACE = np.uint64(32)
-
-
-def _bytes(words: list[bytes]) -> np.ndarray:
-    """Words with a space after each; byte 0 stands for no context and is written as 1."""
-    return np.maximum(np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8), 1).astype(np.uint64)
-
-
-def crossings(words: list[bytes]) -> np.ndarray:
-    """Per word, the three bytes before it, a space and its first two bytes, packed into a number.
-
-    The number is at once the prediction of the second byte, and without it that of the first. A
-    word of one byte is followed by a space. Before the first word there are spaces.
-    """
-    raw = np.concatenate([np.full(4, SPACE), _bytes(words)])
-    at = np.flatnonzero(raw[3:-1] == SPACE) + 4
-    packed = np.zeros(len(at), dtype=np.uint64)
-    for offset in range(-4, 2):
-        packed = packed << np.uint64(8) | raw[at + offset]
-    return packed
-
-
-def vocabulary(docs: DataFrame) -> DataFrame:
-    """Every distinct word (``word``) and crossing (``crossing``; the other is NULL) with n, how
-    often it occurs in documents marked ``trained``. Those of other documents are included, with
-    0 if they have no other occurrence."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
-        crossed: dict[bool, list[np.ndarray]] = {True: [], False: []}
-
-        def tables() -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame({"word": list(seen.keys()), "crossing": None, "n": list(seen.values())})
-            for trained, parts in crossed.items():
-                if parts:
-                    found, n = np.unique(np.concatenate(parts), return_counts=True)
-                    yield pd.DataFrame({"word": None, "crossing": found.astype(np.int64), "n": n * trained})
-                    parts.clear()
-            seen.clear()
-
-        held = 0
-        for rows in batches:
-            for text, trained in zip(rows["text"], rows["trained"]):
-                words = [*(text or "").encode().lower().split(), END]
-                seen.update(words if trained else dict.fromkeys(words, 0))
-                crossed[bool(trained)].append(crossings(words))
-                held += len(words)
-                if len(seen) > WORDS_HELD or held > CROSSINGS_HELD:
-                    yield from tables()
-                    held = 0
-        yield from tables()
-
-    return docs.select("text", "trained").mapInPandas(count, "word binary, crossing long, n long") \
-        .groupBy("word", "crossing").agg(F.sum("n").alias("n"))
-
-
-def word_events(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The predictions that spell each word from its third byte to the space after it, with context
-    and byte packed into a number, and the position of each prediction's word."""
-    raw = np.concatenate([[SPACE], _bytes(words)])
-    at, is_space = np.arange(len(raw)), raw == SPACE
-    reach = at[1:] - np.maximum.accumulate(np.where(is_space, at, 0))[:-1]
-    events = raw[1:].copy()
-    for back in range(1, min(ORDER, len(raw) - 1) + 1):
-        before = np.concatenate([np.zeros(back - 1, dtype=np.uint64), raw[:len(raw) - back]])
-        events |= np.where(reach >= back, before, np.uint64(0)) << np.uint64(8 * back)
-    later = reach > 2
-    return events[later], (np.cumsum(is_space)[:-1] - 1)[later]
-
-
-def _count_events(rows: pd.DataFrame) -> pd.DataFrame:
-    """Each event of a group of words once, with how often it occurs in training."""
-    events, owner = word_events(rows["word"].to_list())
-    found, which = np.unique(events, return_inverse=True)
-    total = np.bincount(which, weights=rows["n"].to_numpy()[owner], minlength=len(found))
-    return pd.DataFrame({"part": rows["part"].iloc[0], "event": found.astype(np.int64), "n": total.astype(np.int64)})
+PACK_BYTES = 32 << 20      # text that a task gathers before it passes it on
+SLICE_BYTES = 1 << 20      # text that is looked up at a time
+PART_BYTES = 16 << 20      # text for each part of the contexts
+
+
+def plain(text: str | None) -> tuple[bytes, int]:
+    """A text as the model reads it, from its start to its end, and the number of its words."""
+    words = (text or "").encode().lower().split()
+    return START + b" ".join(words) + END, len(words)
+
+
+def predictions(raw: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each byte of some plain texts with the seven before it, packed into a number, byte last."""
+    windows = np.ndarray(len(raw) - ORDER, dtype=">u8", buffer=raw, strides=(1,))
+    inside = np.ones(len(windows), dtype=bool)
+    inside[(np.cumsum(lengths)[:-1, None] - ORDER + np.arange(ORDER)).ravel()] = False
+    return windows.astype(np.uint64)[inside]
+
+
+def slices(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Neighbouring texts of about SLICE_BYTES together, and their bytes."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    first = 0
+    while first < len(lengths):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES)))
+        last = min(last, len(lengths))
+        yield slice(first, last), slice(int(ends[first]), int(ends[last]))
+        first = last
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs. Sorts ``values`` in place."""
+    values.sort()
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+    return values[starts], np.diff(starts, append=len(values))
+
+
+def merged(known: np.ndarray, n: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of both, in order; n stays with the known ones and is 0 for others."""
+    keys, n = np.concatenate([known, other]), np.concatenate([n, np.zeros(len(other), dtype=np.int64)])
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    return keys[first], n[first]
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Eight-byte values, compressed byte by byte of all of them."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, size: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * size, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).reshape(-1).view(kind)
+
+
+class Pack:
+    """Some plain texts, those for training first."""
+
+    def __init__(self, row: dict):
+        self.raw = np.frombuffer(pa.decompress(row["raw"], decompressed_size=row["bytes"], codec="zstd"), dtype=np.uint8)
+        self.lengths, self.words = np.array(row["lengths"]), np.array(row["words"])
+        self.trained = row["n_trained"]
+
+    def _runs(self, texts: slice, is_word: bool) -> tuple[np.ndarray, np.ndarray]:
+        lengths, start = self.lengths[texts], int(self.lengths[:texts.start].sum())
+        out = np.empty(int(self.words[texts].sum() if is_word else (lengths - ORDER).sum()), dtype=np.uint64)
+        at = 0
+        for part, span in slices(lengths):
+            raw = self.raw[start + span.start:start + span.stop]
+            found = word_hashes(raw.tobytes()) if is_word else predictions(raw, lengths[part])
+            out[at:at + len(found)] = found
+            at += len(found)
+        return runs(out)
+
+    def tally(self, is_word: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct predictions, or hashes of words, and how often each occurs in training."""
+        known, n = self._runs(slice(0, self.trained), is_word)
+        return merged(known, n, self._runs(slice(self.trained, len(self.lengths)), is_word)[0])
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Documents in packs. ``ends`` are the distinct last four bytes of predictions in training."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[list, list, list] = ([], [], [])
+        task, made, size = TaskContext.get().partitionId(), 0, 0
+
+        def pack() -> pa.RecordBatch:
+            ids, trained = pa.concat_arrays(held[0]), np.concatenate(held[1])
+            order = np.argsort(~trained, kind="stable")
+            texts = [held[2][i] for i in order]
+            lengths, n_trained = np.array([len(text) for text, _ in texts]), int(trained.sum())
+            raw = b"".join(text for text, _ in texts)
+            ends = [np.zeros(0, dtype=np.uint32)]
+            for part, span in slices(lengths[:n_trained]):
+                found = predictions(np.frombuffer(raw, dtype=np.uint8)[span], lengths[part])
+                ends.append(runs(found.astype(np.uint32))[0])
+            listed = lambda values: pa.array([values])
+            ids = ids.take(pa.array(order))
+            columns = {
+                "pack": pa.array([task << 32 | made]), "raw": pa.array([pa.compress(raw, codec="zstd", asbytes=True)]),
+                "bytes": pa.array([len(raw)]), "n_trained": pa.array([n_trained]),
+                "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), "lengths": listed(lengths),
+                "words": listed(np.array([n for _, n in texts])), "ends": listed(np.unique(np.concatenate(ends)).astype(np.int64))}
+            for part in held:
+                part.clear()
+            return pa.RecordBatch.from_pydict(columns)
+
+        for batch in batches:
+            marks = batch.column("trained").fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+            first = 0
+            for i, text in enumerate(batch.column("text")):
+                held[2].append(plain(text.as_py()))
+                size += len(held[2][-1][0])
+                if size >= PACK_BYTES or i == len(marks) - 1:
+                    held[0].append(batch.column("doc_id").slice(first, i + 1 - first))
+                    held[1].append(marks[first:i + 1])
+                    first = i + 1
+                if size >= PACK_BYTES:
+                    yield pack()
+                    made, size = made + 1, 0
+        if held[2]:
+            yield pack()
+
+    return docs.select("doc_id", "text", "trained").mapInArrow(
+        gather, f"pack long, raw binary, bytes long, n_trained long, doc_ids array<{kind}>, "
+                "lengths array<long>, words array<long>, ends array<long>")
+
+
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(parts)).astype(np.uint16 if parts <= 65536 else np.int64)
+
+
+def split_up(keys: np.ndarray, by: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of the keys of each part, in order."""
+    part = part_of(by, parts)
+    order = np.argsort(part, kind="stable")
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    for i in range(parts):
+        if bounds[i] < bounds[i + 1]:
+            yield i, order[bounds[i]:bounds[i + 1]]
+
+
+def by_part(keys: np.ndarray, is_word: bool, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Words by their hash, predictions by the last three bytes of their context."""
+    return split_up(keys, keys if is_word else keys >> np.uint64(8) & np.uint64(0xFFFFFF), parts)
 
 
 def _grouped(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,110 +187,107 @@ def _grouped(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return which, np.bincount(which, weights=values, minlength=len(found))
 
 
-def code_lengths(events: np.ndarray, n: np.ndarray, by_last: np.ndarray) -> np.ndarray:
-    """log10 probability of each event, given whole subtrees of contexts by their last two bytes.
+class ShortContexts:
+    """Counts of bytes after contexts of up to two bytes, once for each byte before the context."""
 
-    ``by_last`` counts, for each last byte of the context (rows), the bytes after it (columns),
-    once for each byte before it.
-    """
+    def __init__(self, ends: np.ndarray, n: np.ndarray):
+        """``ends`` are distinct contexts of two bytes with the byte after them, packed."""
+        two = np.zeros(1 << 24, dtype=np.float32)
+        two[ends] = n
+        two = two.reshape(65536, 256)
+        seen = two > 0
+        one = seen.reshape(256, 256, 256).sum(axis=0)
+        none = (one > 0).sum(axis=0)
+        # For each order: counts, their sum, distinct bytes, and the count of what the next longer order has seen.
+        self.two = two, two.sum(axis=1), seen.sum(axis=1)
+        self.one = one, one.sum(axis=1), (one > 0).sum(axis=1), \
+            np.einsum("abc,bc->ab", seen.reshape(256, 256, 256), one).reshape(-1)
+        self.none = none, none.sum(), (none > 0).sum(), (one > 0) @ none
+
+
+def code_lengths(events: np.ndarray, n: np.ndarray, short: ShortContexts) -> np.ndarray:
+    """log10 probability of each distinct event, given whole subtrees of contexts by their last three bytes."""
     byte, context = (events & np.uint64(255)).astype(np.int64), events >> np.uint64(8)
-    last = (context & np.uint64(255)).astype(np.int64)
-    length = sum(((context >> np.uint64(8 * k)) > 0).astype(np.int64) for k in range(ORDER))
-    in_any = (by_last > 0).sum(axis=0)
+    pair = (context & np.uint64(65535)).astype(np.int64)
+    last = pair & 255
     out, open_ = np.zeros(len(events)), np.ones(len(events), dtype=bool)
-    longer_bytes = np.zeros(len(events))       # distinct bytes seen in the longer context
-    longer_pairs: tuple | None = None          # its rows, context index, and one row of each seen pair
-
-    def excluded_by_longer(counts: np.ndarray) -> np.ndarray:
-        """Per row, occurrences here of the bytes that the longer context has seen."""
-        excluded = np.zeros(len(events))
-        if longer_pairs is not None:
-            rows, which, first = longer_pairs
-            per_context = np.bincount(which[first], weights=counts[rows[first]], minlength=which.max() + 1)
-            excluded[rows] = per_context[which]
-        return excluded
-
+    longer_kinds = np.zeros(len(events))       # distinct bytes seen in the longer context
+    longer: tuple | None = None                # its context index, and one row of each pair that it has seen
     for k in range(ORDER, -1, -1):
-        rows = np.flatnonzero(length >= k)
-        if not len(rows):
-            continue
-        if k >= 2:
-            times = np.where(length == k, n, 0)
-            if longer_pairs is not None:
-                times[longer_pairs[0][longer_pairs[2]]] = 1
-            suffix = context[rows] & np.uint64((1 << 8 * k) - 1)
-            pair, count = _grouped(suffix << np.uint64(8) | byte[rows].astype(np.uint64), times[rows])
-            here, total = _grouped(suffix, times[rows])
-            seen = count[pair]
-            first = np.unique(pair, return_index=True)[1]
-            first = first[seen[first] > 0]
+        if k >= 3:
+            times = n
+            if longer is not None:
+                times = np.zeros(len(events))
+                times[longer[1]] = 1
+            suffix = context & np.uint64((1 << 8 * k) - 1)
+            which, count = _grouped(suffix << np.uint64(8) | byte.astype(np.uint64), times)
+            here, total = _grouped(suffix, times)
+            seen = count[which]
+            first = np.zeros(len(count), dtype=np.int64)
+            first[which] = np.arange(len(events))
+            first = first[count > 0]
             total, kinds = total[here], np.bincount(here[first], minlength=len(total))[here]
+        elif k == 2:
+            seen, total, kinds = short.two[0][pair, byte], short.two[1][pair], short.two[2][pair]
         elif k == 1:
-            seen, total, kinds = by_last[last, byte], by_last.sum(axis=1)[last], (by_last > 0).sum(axis=1)[last]
+            seen, total, kinds = short.one[0][last, byte], short.one[1][last], short.one[2][last]
         else:
-            seen, total, kinds = in_any[byte], in_any.sum(), (in_any > 0).sum()
-        if k >= 1:
-            counts = np.zeros(len(events))
-            counts[rows] = seen
-            excluded = excluded_by_longer(counts)[rows]
+            seen, total, kinds = short.none[0][byte], short.none[1], short.none[2]
+        if k >= 2:
+            excluded = 0.0
+            if longer is not None:
+                excluded = np.bincount(longer[0][longer[1]], weights=seen[longer[1]], minlength=len(events))[longer[0]]
         else:
-            excluded = ((by_last > 0) @ in_any)[last]
+            excluded = short.one[3][pair] if k == 1 else short.none[3][last]
         # Pay for the byte or for an escape.
-        left, new = total - excluded, kinds - longer_bytes[rows]
-        hit, miss = open_[rows] & (seen > 0), open_[rows] & (seen == 0) & (left > 0)
-        out[rows[hit]] += np.log10((seen - DISCOUNT)[hit] / left[hit])
-        out[rows[miss]] += np.log10(DISCOUNT * new[miss] / left[miss])
-        open_[rows[hit]] = False
-        longer_bytes[rows] = kinds
-        if k >= 2:
-            longer_pairs = (rows, here, first)
-    return out - np.where(open_, np.log10(max(1, 256 - (in_any > 0).sum())), 0)
-
-
-def crossing_key(crossing: Column) -> Column:
-    """Crossings share a column of keys with the hashes of words."""
-    return -crossing
-
-
-def score_vocabulary(entries: DataFrame) -> DataFrame:
-    """key, n, seen and score (log10 probability) of every entry of a stored vocabulary.
-
-    ``seen`` is how often it occurs in training; ``n`` is the same for words and NULL for crossings.
-    """
-    words, crossed = entries.where("word IS NOT NULL"), entries.where("word IS NULL")
-    parts = words.count() // WORDS_PER_TASK + 1
-    dealt = words.select("word", "n", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int").alias("part"))
-    needed = keep(dealt.groupBy("part").applyInPandas(_count_events, "part int, event long, n long"), "word_events")
-    steps = crossed.select("crossing", "n", F.explode(F.array(F.shiftright("crossing", 8), "crossing")).alias("event"))
-    events = keep(needed.select("event", "n").union(steps.select("event", "n"))
-                  .groupBy("event").agg(F.sum("n").alias("n")), "events")
-    by_last = np.zeros((256, 256))
-    ends = events.where("n > 0").select(F.col("event").bitwiseAND(0xFFFFFF).alias("end")).distinct()
-    for pair, n in ends.groupBy(F.col("end").bitwiseAND(0xFFFF)).count().collect():
-        by_last[pair >> 8, pair & 255] = n
-    subtrees = events.count() // EVENTS_PER_TASK + 1
-
-    def lengths(rows: pd.DataFrame) -> pd.DataFrame:
-        found = rows["event"].to_numpy().astype(np.uint64)
-        return pd.DataFrame({"event": rows["event"], "score": code_lengths(found, rows["n"].to_numpy(), by_last)})
-
-    codes = keep(events.groupBy(F.pmod(F.xxhash64(F.shiftrightunsigned("event", 8).bitwiseAND(65535)), F.lit(subtrees)))
-                 .applyInPandas(lengths, "event long, score double"), "event_codes")
-
-    def add_up(rows: pd.DataFrame, codes: pd.DataFrame) -> pd.DataFrame:
-        codes = codes.sort_values("event")
-        words = rows["word"].to_list()
-        events, owner = word_events(words)
-        each = codes["score"].to_numpy()[np.searchsorted(codes["event"].to_numpy(), events.astype(np.int64))]
-        keys, inner = np.full(len(rows), END_HASH), np.array([w != END for w in words])
-        keys[inner] = word_hashes(b" ".join(words)).view(np.int64)
-        return pd.DataFrame({"key": keys, "n": rows["n"], "seen": rows["n"],
-                             "score": np.bincount(owner, weights=each, minlength=len(rows))})
-
-    scored = dealt.groupBy("part").cogroup(needed.select("part", "event").join(codes, "event").groupBy("part")) \
-        .applyInPandas(add_up, "key long, n long, seen long, score double")
-    return scored.union(steps.join(codes, "event").groupBy("crossing").agg(F.first("n").alias("seen"), F.sum("score").alias("score"))
-                        .select(crossing_key(F.col("crossing")), F.lit(None).cast("long"), "seen", "score"))
+        left, new = total - excluded, kinds - longer_kinds
+        hit, miss = open_ & (seen > 0), open_ & (seen == 0) & (left > 0)
+        out[hit] += np.log10((seen - DISCOUNT)[hit] / left[hit])
+        out[miss] += np.log10(DISCOUNT * new[miss] / left[miss])
+        open_ &= ~hit
+        longer_kinds = kinds
+        if k >= 3:
+            longer = here, first
+    return out - np.where(open_, np.log10(max(1, 256 - short.none[2])), 0)
+
+
+ANSWER = "pack long, is_word boolean, part long, size long, answer binary, kinds long"
+
+
+def answer_packs(packs: DataFrame, parts: int) -> DataFrame:
+    """For each pack and part, how often its words occur in training, and the code lengths of its predictions."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                pack = Pack(row)
+                for is_word in (False, True):
+                    keys, n = pack.tally(is_word)
+                    for part, at in by_part(keys, is_word, parts):
+                        yield pa.RecordBatch.from_pylist([{
+                            "pack": row["pack"], "is_word": is_word, "part": part, "size": len(at),
+                            "keys": squeeze(keys[at]), "n": squeeze(n[at])}])
+
+    ends = packs.select(F.explode("ends").alias("end")).distinct() \
+        .groupBy(F.col("end").bitwiseAND(0xFFFFFF).alias("end")).count().toPandas()
+    short = packs.sparkSession.sparkContext.broadcast((ends["end"].to_numpy(dtype=np.int64), ends["count"].to_numpy()))
+
+    def answer(rows: pa.Table) -> pa.Table:
+        asked = rows.to_pylist()
+        keys, which = np.unique(np.concatenate([unsqueeze(r["keys"], r["size"], np.uint64) for r in asked]), return_inverse=True)
+        n = np.bincount(which, weights=np.concatenate([unsqueeze(r["n"], r["size"], np.int64) for r in asked]), minlength=len(keys))
+        is_word = asked[0]["is_word"]
+        # Code lengths are rounded to four bytes, so that they compress well.
+        found = n if is_word else code_lengths(keys, n, ShortContexts(*short.value)).astype(np.float32).astype(np.float64)
+        found, at, out = found[which], 0, []
+        for r in asked:
+            out.append({"pack": r["pack"], "is_word": is_word, "part": r["part"], "size": r["size"],
+                        "answer": squeeze(found[at:at + r["size"]]), "kinds": 0 if at else int((n > 0).sum())})
+            at += r["size"]
+        return pa.Table.from_pylist(out)
+
+    return packs.select("pack", "raw", "bytes", "n_trained", "lengths", "words") \
+        .mapInArrow(ask, "pack long, is_word boolean, part long, size long, keys binary, n binary") \
+        .groupBy("is_word", "part").applyInArrow(answer, ANSWER)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -234,49 +297,51 @@ def score_documents(docs: DataFrame) -> DataFrame:
     n_known, train_tokens, base_score (the smoothed word model) and score. A NULL or empty text is
     its end alone. Repeated rows are scored each; words are told apart by 64-bit hashes.
     """
-    spark = docs.sparkSession
-    entries = keep(vocabulary(docs), "vocabulary")
-    tokens, kinds = entries.where("word IS NOT NULL") \
-        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    scored = keep(score_vocabulary(entries), "vocabulary_scores")
+    packs = keep(pack_texts(docs), "text_packs")
+    size, texts, words = packs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (
+        F.col("bytes"), F.col("n_trained"),
+        F.aggregate(F.slice("words", F.lit(1), F.col("n_trained").cast("int")), F.lit(0).cast("long"), lambda a, b: a + b)))).first()
+    parts = size // PART_BYTES + 1
+    answers = keep(answer_packs(packs, parts), "text_answers")
+    kinds = answers.where("is_word").agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0] + (texts > 0)
+    tokens = words + texts
     floor = tokens + SMOOTHING * (kinds + 1)
-    frequent = scored.where((F.col("key") == int(END_HASH)) | (F.col("seen") > tokens / FREQUENT))
-
-    def table(rows: DataFrame):
-        held = rows.select("key", "seen", "score").toPandas().sort_values("key")
-        return spark.sparkContext.broadcast(tuple(held[c].to_numpy() for c in held))
-
-    frequent_words, frequent_crossings = table(frequent.where("n IS NOT NULL")), table(frequent.where("n IS NULL"))
-
-    def split(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``known`` of the keys that it holds, and the other keys."""
-        if not len(known):
-            return np.zeros(0, dtype=np.int64), keys
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        held = known[at] == keys
-        return at[held], keys[~held]
-
-    @F.pandas_udf("struct<n_tokens:long,n_known:long,base:double,score:double,others:array<bigint>>")
-    def look_up(texts: pd.Series) -> pd.DataFrame:
-        (words, counts, scores), (crossed, _, crossed_scores) = frequent_words.value, frequent_crossings.value
-        base, out = np.log10((counts + SMOOTHING) / floor), []
-        for text in texts:
-            found = np.append(word_hashes(text).view(np.int64), END_HASH)
-            at, other_words = split(found, words)
-            over, other_crossings = split(-crossings([*(text or "").encode().lower().split(), END]).astype(np.int64), crossed)
-            out.append((len(found), int((counts[at] > 0).sum()), base[at].sum(), scores[at].sum() + crossed_scores[over].sum(),
-                        np.concatenate([other_words, other_crossings])))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "others"])
-
-    found = keep(docs.select("doc_id", "trained", look_up("text").alias("found")).select("doc_id", "trained", "found.*")
-                 .withColumn("row", F.monotonically_increasing_id()), "frequent_words")
-    others = found.select("row", F.explode("others").alias("key")).join(scored, "key").groupBy("row").agg(
-        F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum("score").alias("more_score"),
-        F.sum(F.log10((F.col("n") + SMOOTHING) / floor)).alias("more_base"))
-    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return found.drop("others").join(others, "row", "left").select(
-        "doc_id", "trained", "n_tokens", plus("n_known", "more_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        plus("base", "more_base").alias("base_score"), plus("score", "more_score"))
+
+    def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.drop_columns(["doc_ids"]).to_pylist()[0]
+        pack, answers = Pack(row), {(r["is_word"], r["part"]): r for r in right.to_pylist()}
+
+        def table(is_word: bool) -> tuple[np.ndarray, np.ndarray]:
+            keys = pack.tally(is_word)[0]
+            values = np.empty(len(keys))
+            for part, at in by_part(keys, is_word, parts):
+                values[at] = unsqueeze(answers[is_word, part]["answer"], len(at), np.float64)
+            return keys, values
+
+        def look_up(wanted: np.ndarray, known: tuple[np.ndarray, np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The values of the wanted keys in ascending order, and the text that each is from."""
+            order = np.argsort(wanted)
+            found, n = runs(wanted)
+            return np.repeat(known[1][np.searchsorted(known[0], found)], n), np.repeat(np.arange(len(sizes)), sizes)[order]
+
+        events, hashes = table(False), table(True)
+        known, base, score = (np.zeros(len(pack.lengths)) for _ in range(3))
+        for part, span in slices(pack.lengths):
+            n = part.stop - part.start
+            codes, owner = look_up(predictions(pack.raw[span], pack.lengths[part]), events, pack.lengths[part] - ORDER)
+            score[part] = np.bincount(owner, weights=codes, minlength=n)
+            counts, owner = look_up(word_hashes(pack.raw[span].tobytes()), hashes, pack.words[part])
+            known[part] = np.bincount(owner, weights=counts > 0, minlength=n) + (texts > 0)
+            base[part] = np.bincount(owner, weights=np.log10((counts + SMOOTHING) / floor), minlength=n) \
+                + np.log10((texts + SMOOTHING) / floor)
+        return pa.table({
+            "doc_id": left.column("doc_ids").combine_chunks().flatten(), "trained": np.arange(len(score)) < pack.trained,
+            "n_tokens": pack.words + 1, "n_known": known.astype(np.int64), "train_tokens": np.full(len(score), tokens),
+            "base_score": base, "score": score})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return packs.drop("ends").groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
+        add_up, f"doc_id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def for_training(doc_id: Column) -> Column:

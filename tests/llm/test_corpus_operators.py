@@ -8,8 +8,6 @@ import pytest
 
 from marketdeck.llm import (components, decontamination, licenses, lm_scoring, mixing, ngram_join,
                             quality_classifier, quality_rules, secrets, sharding)
-from marketdeck.llm.shingles import word_hashes
-from marketdeck.llm.storage import keep
 
 ODD = [(None, None, None), (1, "", "a"), (1, "", "a"), (2, " \n\t ", None), (3, "one", "b"),
        (4, "x" * 40_000, "b"), (5, "é ß 漢字 😀 " * 30, "c"), (5, "other text under the same id", "c")]
@@ -148,37 +146,49 @@ def test_notices_are_found_where_their_words_are(spark):
     assert got == {1: ("gpl-3", 0), 2: ("mit", 1), 3: ("", 0)}
 
 
-def test_next_bytes_have_probabilities_that_add_up_to_one():
-    rng = random.Random(2)
-    words = ["".join(rng.choice("aabcd") for _ in range(rng.randrange(1, 12))).encode() for _ in range(400)]
-    crossed = lm_scoring.crossings(words)
-    seen = Counter(np.concatenate([crossed, crossed >> np.uint64(8), lm_scoring.word_events(words)[0]]).tolist())
-    by_last = np.zeros((256, 256))
-    for end in {event & 0xFFFFFF for event in seen}:
-        by_last[end >> 8 & 255, end & 255] += 1
-    contexts = rng.sample(sorted({event >> 8 for event in seen}), 60)
-    for context in contexts:
+def model(texts, more_contexts=()):
+    """Code lengths of all predictions in some texts, and of every byte after more contexts."""
+    seen = Counter()
+    for text in texts:
+        raw = np.frombuffer(lm_scoring.plain(text)[0], dtype=np.uint8)
+        seen.update(lm_scoring.predictions(raw, np.array([len(raw)])).tolist())
+    ends = Counter(end & 0xFFFFFF for end in {event & 0xFFFFFFFF for event in seen})
+    short = lm_scoring.ShortContexts(np.array(list(ends.keys())), np.array(list(ends.values())))
+    for context in more_contexts:
         seen.update({context << 8 | byte: 0 for byte in range(256)})
     events = np.array(sorted(seen), dtype=np.uint64)
-    scores = lm_scoring.code_lengths(events, np.array([seen[e] for e in events.tolist()]), by_last)
+    return events, lm_scoring.code_lengths(events, np.array([seen[e] for e in events.tolist()]), short)
+
+
+def test_next_bytes_have_probabilities_that_add_up_to_one():
+    rng = random.Random(2)
+    text = " ".join("".join(rng.choice("aabcd") for _ in range(rng.randrange(1, 12))) for _ in range(400))
+    contexts = rng.sample(sorted({int(event) >> 8 for event in model([text])[0]}), 60)
+    contexts += [int.from_bytes(context) for context in (b"zzzzzzz", b"zzzzzab", b"zzzz ab", b"zzzzzza")]
+    events, scores = model([text], contexts)
     for context in contexts:
         assert (10 ** scores[events >> np.uint64(8) == context]).sum() == pytest.approx(1)
 
 
-def test_text_score_is_the_sum_of_its_predictions(spark):
+def test_text_score_is_the_sum_of_its_predictions(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", 20)
     texts = ["ab abc ba b", "Abc  ABC\tabcdefghijk é", "", "b"]
     docs = table(spark, [(i, text, "s") for i, text in enumerate(texts)])
-    docs = docs.selectExpr("doc_id", "text", "doc_id <> 1 AS trained")
-    scored = {r.doc_id: r for r in lm_scoring.score_documents(docs).collect()}
-    codes = {}
-    for r in lm_scoring.score_vocabulary(keep(lm_scoring.vocabulary(docs), "vocabulary")).collect():
-        codes[r.key] = r.score
+    scored = {r.doc_id: r for r in lm_scoring.score_documents(docs.selectExpr("doc_id", "text", "true AS trained")).collect()}
+    codes = dict(zip(*(x.tolist() for x in model(texts))))
     for i, text in enumerate(texts):
-        words = text.encode().lower().split()
-        keys = [*word_hashes(text).view(np.int64).tolist(), 0, *(-lm_scoring.crossings([*words, lm_scoring.END]).astype(np.int64)).tolist()]
-        assert scored[i].score == pytest.approx(sum(codes[k] for k in keys))
-        assert scored[i].n_tokens == len(words) + 1
-    assert [scored[i].n_known for i in range(4)] == [5, 3, 1, 2]
+        line = b" " * 7 + b" ".join(text.encode().lower().split()) + b"\n"
+        assert scored[i].score == pytest.approx(sum(codes[int.from_bytes(line[j:j + 8])] for j in range(len(line) - 7)))
+        assert scored[i].n_tokens == len(text.split()) + 1
+    held_out = lm_scoring.score_documents(docs.selectExpr("doc_id", "text", "doc_id <> 1 AS trained")).collect()
+    assert [r.n_known for r in sorted(held_out, key=lambda r: r.doc_id)] == [5, 3, 1, 2]
+
+
+def test_phrases_are_known_across_words(spark):
+    rows = [(i, "one xab" if i % 2 else "two xac", "s") for i in range(40)] + [(40, "one xab", "s"), (41, "one xac", "s")]
+    scored = {r.doc_id: r.score for r in lm_scoring.score_documents(
+        table(spark, rows).selectExpr("doc_id", "text", "doc_id < 40 AS trained")).collect()}
+    assert scored[40] > scored[41] + 1
 
 
 def test_copies_of_known_text_score_above_unknown_text(spark):
