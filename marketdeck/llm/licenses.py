@@ -1,19 +1,20 @@
 """License scanning as an exact set-similarity join of text blocks with license notices.
 
-A notice is found where a block of text holds at least a given share of its distinct words. The
-words of each notice are ordered by how rare they are in the corpus. A block that holds enough of
-them must hold one of the first few, so the rare words at the front of each notice form a small
-inverted index; most blocks miss it and are done. Length and position bounds settle most others
-before the exact count.
+A notice is found where a block of text holds at least a given share of its distinct words. Blocks
+are all windows of twice as many words as the notice has, wherever lines break, so that a notice may
+be wrapped and have comment marks or a few other words in between.
 
-Blocks are lines, and pairs of neighbouring lines for notices that are wrapped.
+The words of each notice are ordered by how rare they are in the corpus. A text that holds enough of
+them must hold one of the first few, so the rare words at the front of each notice form a small
+inverted index; most texts miss it and are done. Length and position bounds and the words of the
+whole text settle most others before windows are compared.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -62,26 +63,46 @@ class NoticeIndex:
             needed = math.ceil(containment * len(order) - 1e-9)
             for position, word in enumerate(order[:len(order) - needed + 1]):
                 self.prefixes.setdefault(word, []).append((len(self.notices), position))
-            self.notices.append((label, order, needed))
+            self.notices.append((label, order, needed, 2 * len(words(notice))))
         self.rare = frozenset(self.prefixes)
 
-    def matches(self, block: set[bytes]) -> dict[str, float]:
-        """Labels of the notices that the block contains, with the share of words it has."""
+    def matches(self, found: list[bytes]) -> dict[str, float]:
+        """Labels of the notices that a text's words contain, with the largest share in one window."""
         out: dict[str, float] = {}
         first: dict[int, int] = {}
-        for word in block & self.rare:
+        held = set(found)
+        for word in held & self.rare:
             for notice, position in self.prefixes[word]:
                 first[notice] = min(position, first.get(notice, position))
         for notice, position in first.items():
-            label, order, needed = self.notices[notice]
-            # Words before the first hit are missing, and a short block can't hold enough.
-            if len(block) >= needed and len(order) - position >= needed:
-                held = sum(word in block for word in order[position:])
-                if held >= needed:
-                    out[label] = max(out.get(label, 0.0), held / len(order))
+            label, order, needed, window = self.notices[notice]
+            # Words before the first hit are missing, and a short text can't hold enough.
+            if len(held) >= needed and len(order) - position >= needed \
+                    and sum(word in held for word in order[position:]) >= needed:
+                most = most_in_window(found, frozenset(order), window)
+                if most >= needed:
+                    out[label] = max(out.get(label, 0.0), most / len(order))
         return out
 
 
+def most_in_window(found: list[bytes], wanted: frozenset[bytes], window: int) -> int:
+    """The largest number of distinct wanted words among so many neighbouring words."""
+    inside: Counter[bytes] = Counter()
+    places: deque[int] = deque()
+    most = 0
+    for place, word in enumerate(found):
+        if word in wanted:
+            places.append(place)
+            inside[word] += 1
+            while places[0] <= place - window:
+                gone = found[places.popleft()]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+            most = max(most, len(inside))
+    return most
+
+
 def notice_frequencies(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> dict[bytes, int]:
     """In how many texts each word of the notices occurs. Only these few words are collected."""
     wanted = frozenset(w for _, notice in notices for w in words(notice))
@@ -110,22 +131,12 @@ def phrase_places(found: list[bytes]) -> list[tuple[int, str]]:
 
 
 def scan_text(text: str | None, index: NoticeIndex) -> tuple:
-    n_words, places, labels, before = 0, [], {}, None
-    lines = [WORDS.findall(line) for line in (text or "").encode().lower().split(b"\n")]
-    for line in lines:
-        n_words += len(line)
-        held = set(line)
-        blocks = [held] if before is None else [held, held | before]
-        for block in blocks:
-            if not index.rare.isdisjoint(block):
-                for label, share in index.matches(block).items():
-                    labels[label] = max(share, labels.get(label, 0.0))
-        before = held
-    if any(w in (text or "").lower() for w in ("license", "cc")):
-        places = phrase_places([word for line in lines for word in line])
+    found = words(text)
+    labels = index.matches(found)
+    places = phrase_places(found) if any(w in (text or "").lower() for w in ("license", "cc")) else []
     base = {label for _, label in places}
     starts = [start for start, _ in places]
-    return (n_words, len(places), min(starts, default=None), max(starts, default=None),
+    return (len(found), len(places), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | set(labels))),
             1.0 if base else max(labels.values(), default=0.0))
 
@@ -147,7 +158,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     """The licenses that each document names, one row per row of ``docs``.
 
     ``labels`` joins the labels of phrases and of notices; ``score`` is 1 for a phrase, else the
-    largest share of a notice's words found in one block. NULL and empty texts have no labels.
+    largest share of a notice's words found in one window. NULL and empty texts have no labels.
     """
     index = NoticeIndex(notices, notice_frequencies(docs, notices), containment)
     return docs.select("doc_id", license_marks(F.col("text"), index).alias("found")).select("doc_id", "found.*")

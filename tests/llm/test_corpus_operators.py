@@ -146,6 +146,13 @@ def test_notices_are_found_where_their_words_are(spark):
     assert got == {1: ("gpl-3", 0), 2: ("mit", 1), 3: ("", 0)}
 
 
+def test_notices_are_found_however_they_are_wrapped(spark):
+    rows = [(1, "# Permission is hereby\n# granted, free of charge,\n# to any person obtaining\n# a copy of this software", "a"),
+            (2, "/*\n * This work is licensed under the\n *\n\n * GNU General Public License, version 3.\n */", "a"),
+            (3, "Permission is hereby granted, free of charge, " + "and so on " * 20 + "to any person obtaining a copy of this software", "a")]
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(table(spark, rows)).collect()} == {1: "mit", 2: "gpl-3", 3: ""}
+
+
 def model(texts, more_contexts=()):
     """Code lengths of all predictions in some texts, and of every byte after more contexts."""
     seen = Counter()
