@@ -15,7 +15,7 @@ part grows with the corpus and none is collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ END = b"\n"                # the end of a text, as a word of its own
 SMOOTHING = 0.1            # of the plain word model that scores are compared with
 PACK_BYTES = 32 << 20      # text that a task gathers before it passes it on
 SLICE_BYTES = 1 << 20      # text that is looked up at a time
-PART_BYTES = 16 << 20      # text for each part of the contexts
+PART_BYTES = 8 << 20       # text for each part of the contexts
+CLASSES = 8                # shares of the parts that a pack works through one after the other
 
 
 def plain(text: str | None) -> tuple[bytes, int]:
@@ -87,6 +88,15 @@ def unsqueeze(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).reshape(-1).view(kind)
 
 
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(parts)).astype(np.int64)
+
+
+def last_three(events: np.ndarray) -> np.ndarray:
+    """The last three bytes of the context of packed predictions."""
+    return events >> np.uint64(8) & np.uint64(0xFFFFFF)
+
+
 class Pack:
     """Some plain texts, those for training first."""
 
@@ -95,21 +105,39 @@ class Pack:
         self.lengths, self.words = np.array(row["lengths"]), np.array(row["words"])
         self.trained = row["n_trained"]
 
-    def _runs(self, texts: slice, is_word: bool) -> tuple[np.ndarray, np.ndarray]:
-        lengths, start = self.lengths[texts], int(self.lengths[:texts.start].sum())
-        out = np.empty(int(self.words[texts].sum() if is_word else (lengths - ORDER).sum()), dtype=np.uint64)
+    def events(self, is_word: bool, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All words as hashes, or all predictions, class by class: their places in order and their values.
+
+        A class has the events of some neighbouring parts. A word's place is its number in the
+        pack, a prediction's is the byte at which its context starts.
+        """
+        if is_word:
+            values = np.empty(int(self.words.sum()), dtype=np.uint64)
+            kind = np.empty(len(values), dtype=np.uint8)
+        else:
+            values = np.ndarray(len(self.raw) - ORDER, dtype=">u8", buffer=self.raw, strides=(1,))
+            kind = np.full(len(self.raw), CLASSES, dtype=np.uint8)
         at = 0
-        for part, span in slices(lengths):
-            raw = self.raw[start + span.start:start + span.stop]
-            found = word_hashes(raw.tobytes()) if is_word else predictions(raw, lengths[part])
-            out[at:at + len(found)] = found
+        for _, span in slices(self.lengths):
+            if is_word:
+                found = word_hashes(self.raw[span].tobytes())
+                values[at:at + len(found)] = by = found
+            else:
+                found = values[span].astype(np.uint64)
+                by = last_three(found)
+            kind[at:at + len(found)] = part_of(by, parts) * CLASSES // parts
             at += len(found)
-        return runs(out)
+        if not is_word:
+            # Contexts don't reach into the next text.
+            kind[(np.cumsum(self.lengths)[:, None] - ORDER + np.arange(ORDER)).ravel()] = CLASSES
+        for i in range(CLASSES):
+            places = np.flatnonzero(kind == i)
+            if len(places):
+                yield places, values[places].astype(np.uint64)
 
-    def tally(self, is_word: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct predictions, or hashes of words, and how often each occurs in training."""
-        known, n = self._runs(slice(0, self.trained), is_word)
-        return merged(known, n, self._runs(slice(self.trained, len(self.lengths)), is_word)[0])
+    def limit(self, is_word: bool) -> int:
+        """The first place that is not in a text for training."""
+        return int((self.words if is_word else self.lengths)[:self.trained].sum())
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
@@ -162,23 +190,15 @@ def pack_texts(docs: DataFrame) -> DataFrame:
                 "lengths array<long>, words array<long>, ends array<long>")
 
 
-def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(parts)).astype(np.uint16 if parts <= 65536 else np.int64)
-
-
-def split_up(keys: np.ndarray, by: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The positions of the keys of each part, in order."""
-    part = part_of(by, parts)
-    order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    for i in range(parts):
-        if bounds[i] < bounds[i + 1]:
-            yield i, order[bounds[i]:bounds[i + 1]]
-
-
 def by_part(keys: np.ndarray, is_word: bool, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Words by their hash, predictions by the last three bytes of their context."""
-    return split_up(keys, keys if is_word else keys >> np.uint64(8) & np.uint64(0xFFFFFF), parts)
+    """The positions of the keys of each part, in order. Words are split by their hash, predictions by
+    the last three bytes of their context."""
+    part = part_of(keys if is_word else last_three(keys), parts)
+    order = np.argsort(part, kind="stable")
+    found, n = runs(part)
+    ends = np.cumsum(n)
+    for i, end, size in zip(found.tolist(), ends.tolist(), n.tolist()):
+        yield i, order[end - size:end]
 
 
 def _grouped(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,11 +281,13 @@ def answer_packs(packs: DataFrame, parts: int) -> DataFrame:
             for row in batch.to_pylist():
                 pack = Pack(row)
                 for is_word in (False, True):
-                    keys, n = pack.tally(is_word)
-                    for part, at in by_part(keys, is_word, parts):
-                        yield pa.RecordBatch.from_pylist([{
-                            "pack": row["pack"], "is_word": is_word, "part": part, "size": len(at),
-                            "keys": squeeze(keys[at]), "n": squeeze(n[at])}])
+                    for places, values in pack.events(is_word, parts):
+                        trained = int(np.searchsorted(places, pack.limit(is_word)))
+                        keys, n = merged(*runs(values[:trained]), runs(values[trained:])[0])
+                        for part, at in by_part(keys, is_word, parts):
+                            yield pa.RecordBatch.from_pylist([{
+                                "pack": row["pack"], "is_word": is_word, "part": part, "size": len(at),
+                                "keys": squeeze(keys[at]), "n": squeeze(n[at])}])
 
     ends = packs.select(F.explode("ends").alias("end")).distinct() \
         .groupBy(F.col("end").bitwiseAND(0xFFFFFF).alias("end")).count().toPandas()
@@ -301,7 +323,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size, texts, words = packs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (
         F.col("bytes"), F.col("n_trained"),
         F.aggregate(F.slice("words", F.lit(1), F.col("n_trained").cast("int")), F.lit(0).cast("long"), lambda a, b: a + b)))).first()
-    parts = size // PART_BYTES + 1
+    parts = size // PART_BYTES + CLASSES
     answers = keep(answer_packs(packs, parts), "text_answers")
     kinds = answers.where("is_word").agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0] + (texts > 0)
     tokens = words + texts
@@ -311,29 +333,26 @@ def score_documents(docs: DataFrame) -> DataFrame:
         row = left.drop_columns(["doc_ids"]).to_pylist()[0]
         pack, answers = Pack(row), {(r["is_word"], r["part"]): r for r in right.to_pylist()}
 
-        def table(is_word: bool) -> tuple[np.ndarray, np.ndarray]:
-            keys = pack.tally(is_word)[0]
-            values = np.empty(len(keys))
-            for part, at in by_part(keys, is_word, parts):
-                values[at] = unsqueeze(answers[is_word, part]["answer"], len(at), np.float64)
-            return keys, values
-
-        def look_up(wanted: np.ndarray, known: tuple[np.ndarray, np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """The values of the wanted keys in ascending order, and the text that each is from."""
-            order = np.argsort(wanted)
-            found, n = runs(wanted)
-            return np.repeat(known[1][np.searchsorted(known[0], found)], n), np.repeat(np.arange(len(sizes)), sizes)[order]
-
-        events, hashes = table(False), table(True)
-        known, base, score = (np.zeros(len(pack.lengths)) for _ in range(3))
-        for part, span in slices(pack.lengths):
-            n = part.stop - part.start
-            codes, owner = look_up(predictions(pack.raw[span], pack.lengths[part]), events, pack.lengths[part] - ORDER)
-            score[part] = np.bincount(owner, weights=codes, minlength=n)
-            counts, owner = look_up(word_hashes(pack.raw[span].tobytes()), hashes, pack.words[part])
-            known[part] = np.bincount(owner, weights=counts > 0, minlength=n) + (texts > 0)
-            base[part] = np.bincount(owner, weights=np.log10((counts + SMOOTHING) / floor), minlength=n) \
-                + np.log10((texts + SMOOTHING) / floor)
+        def add(is_word: bool, *values_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            """For each text, the sums over its events of some values of what is known of them."""
+            total = np.zeros((len(values_of), len(pack.lengths)))
+            starts = np.cumsum(pack.words if is_word else pack.lengths)[:-1]
+            for places, events in pack.events(is_word, parts):
+                order = np.argsort(events)
+                keys, n = runs(events)
+                known = np.empty(len(keys))
+                for part, at in by_part(keys, is_word, parts):
+                    known[at] = unsqueeze(answers[is_word, part]["answer"], len(at), np.float64)
+                values = np.empty(len(places))
+                owner = np.repeat(np.arange(total.shape[1]), np.diff(np.searchsorted(places, starts), prepend=0, append=len(places)))
+                for sums, value in zip(total, values_of):
+                    values[order] = np.repeat(value(known), n)
+                    sums += np.bincount(owner, weights=values, minlength=len(sums))
+            return total
+
+        score, = add(False, lambda codes: codes)
+        known, base = add(True, lambda counts: counts > 0, lambda counts: np.log10((counts + SMOOTHING) / floor))
+        known, base = known + (texts > 0), base + np.log10((texts + SMOOTHING) / floor)
         return pa.table({
             "doc_id": left.column("doc_ids").combine_chunks().flatten(), "trained": np.arange(len(score)) < pack.trained,
             "n_tokens": pack.words + 1, "n_known": known.astype(np.int64), "train_tokens": np.full(len(score), tokens),
