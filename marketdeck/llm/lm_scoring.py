@@ -34,7 +34,7 @@ SMOOTHING = 0.1            # of the plain word model that scores are compared wi
 PACK_BYTES = 32 << 20      # text that a task gathers before it passes it on
 SLICE_BYTES = 1 << 20      # text that is looked up at a time
 PART_BYTES = 8 << 20       # text for each part of the contexts
-CLASSES = 8                # shares of the parts that a pack works through one after the other
+CLASSES = 32               # shares of the parts that a pack works through one after the other
 
 
 def plain(text: str | None) -> tuple[bytes, int]:
@@ -271,7 +271,7 @@ def code_lengths(events: np.ndarray, n: np.ndarray, short: ShortContexts) -> np.
     return out - np.where(open_, np.log10(max(1, 256 - short.none[2])), 0)
 
 
-ANSWER = "pack long, is_word boolean, part long, size long, answer binary, kinds long"
+ANSWER = "pack long, is_word boolean, part long, size long, answer binary, levels binary, kinds long"
 
 
 def answer_packs(packs: DataFrame, parts: int) -> DataFrame:
@@ -302,8 +302,10 @@ def answer_packs(packs: DataFrame, parts: int) -> DataFrame:
         found = n if is_word else code_lengths(keys, n, ShortContexts(*short.value)).astype(np.float32).astype(np.float64)
         found, at, out = found[which], 0, []
         for r in asked:
+            # Many events share one of few values.
+            levels, level = np.unique(found[at:at + r["size"]], return_inverse=True)
             out.append({"pack": r["pack"], "is_word": is_word, "part": r["part"], "size": r["size"],
-                        "answer": squeeze(found[at:at + r["size"]]), "kinds": 0 if at else int((n > 0).sum())})
+                        "answer": squeeze(level), "levels": levels.tobytes(), "kinds": 0 if at else int((n > 0).sum())})
             at += r["size"]
         return pa.Table.from_pylist(out)
 
@@ -342,7 +344,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 keys, n = runs(events)
                 known = np.empty(len(keys))
                 for part, at in by_part(keys, is_word, parts):
-                    known[at] = unsqueeze(answers[is_word, part]["answer"], len(at), np.float64)
+                    found = answers[is_word, part]
+                    known[at] = np.frombuffer(found["levels"])[unsqueeze(found["answer"], len(at), np.int64)]
                 values = np.empty(len(places))
                 owner = np.repeat(np.arange(total.shape[1]), np.diff(np.searchsorted(places, starts), prepend=0, append=len(places)))
                 for sums, value in zip(total, values_of):
