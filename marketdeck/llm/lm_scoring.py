@@ -97,6 +97,15 @@ def last_three(events: np.ndarray) -> np.ndarray:
     return events >> np.uint64(8) & np.uint64(0xFFFFFF)
 
 
+def shortened(codes: np.ndarray) -> np.ndarray:
+    """Code lengths to within one part in 4096, as small numbers that compress well."""
+    return (codes.astype(np.float32).view(np.uint32) + np.uint32(1 << 11)) >> np.uint32(12)
+
+
+def restored(short: np.ndarray) -> np.ndarray:
+    return (short.astype(np.uint32) << np.uint32(12)).view(np.float32).astype(float)
+
+
 class Pack:
     """Some plain texts, those for training first."""
 
@@ -161,7 +170,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
             listed = lambda values: pa.array([values])
             ids = ids.take(pa.array(order))
             columns = {
-                "pack": pa.array([task << 32 | made]), "raw": pa.array([pa.compress(raw, codec="zstd", asbytes=True)]),
+                "pack": pa.array([task << 32 | made]), "raw": pa.array([pa.Codec("zstd", compression_level=3).compress(raw, asbytes=True)]),
                 "bytes": pa.array([len(raw)]), "n_trained": pa.array([n_trained]),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), "lengths": listed(lengths),
                 "words": listed(np.array([n for _, n in texts])), "ends": listed(np.unique(np.concatenate(ends)).astype(np.int64))}
@@ -271,7 +280,7 @@ def code_lengths(events: np.ndarray, n: np.ndarray, short: ShortContexts) -> np.
     return out - np.where(open_, np.log10(max(1, 256 - short.none[2])), 0)
 
 
-ANSWER = "pack long, is_word boolean, part long, size long, answer binary, levels binary, kinds long"
+ANSWER = "pack long, is_word boolean, part long, size long, answer binary, kinds long"
 
 
 def answer_packs(packs: DataFrame, parts: int) -> DataFrame:
@@ -298,14 +307,11 @@ def answer_packs(packs: DataFrame, parts: int) -> DataFrame:
         keys, which = np.unique(np.concatenate([unsqueeze(r["keys"], r["size"], np.uint64) for r in asked]), return_inverse=True)
         n = np.bincount(which, weights=np.concatenate([unsqueeze(r["n"], r["size"], np.int64) for r in asked]), minlength=len(keys))
         is_word = asked[0]["is_word"]
-        # Code lengths are rounded to four bytes, so that they compress well.
-        found = n if is_word else code_lengths(keys, n, ShortContexts(*short.value)).astype(np.float32).astype(np.float64)
-        found, at, out = found[which], 0, []
+        found = n if is_word else shortened(code_lengths(keys, n, ShortContexts(*short.value)))
+        found, at, out = found[which].astype(np.int64), 0, []
         for r in asked:
-            # Many events share one of few values.
-            levels, level = np.unique(found[at:at + r["size"]], return_inverse=True)
             out.append({"pack": r["pack"], "is_word": is_word, "part": r["part"], "size": r["size"],
-                        "answer": squeeze(level), "levels": levels.tobytes(), "kinds": 0 if at else int((n > 0).sum())})
+                        "answer": squeeze(found[at:at + r["size"]]), "kinds": 0 if at else int((n > 0).sum())})
             at += r["size"]
         return pa.Table.from_pylist(out)
 
@@ -342,10 +348,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
             for places, events in pack.events(is_word, parts):
                 order = np.argsort(events)
                 keys, n = runs(events)
-                known = np.empty(len(keys))
+                known = np.empty(len(keys), dtype=np.int64)
                 for part, at in by_part(keys, is_word, parts):
-                    found = answers[is_word, part]
-                    known[at] = np.frombuffer(found["levels"])[unsqueeze(found["answer"], len(at), np.int64)]
+                    known[at] = unsqueeze(answers[is_word, part]["answer"], len(at), np.int64)
                 values = np.empty(len(places))
                 owner = np.repeat(np.arange(total.shape[1]), np.diff(np.searchsorted(places, starts), prepend=0, append=len(places)))
                 for sums, value in zip(total, values_of):
@@ -353,7 +358,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     sums += np.bincount(owner, weights=values, minlength=len(sums))
             return total
 
-        score, = add(False, lambda codes: codes)
+        score, = add(False, restored)
         known, base = add(True, lambda counts: counts > 0, lambda counts: np.log10((counts + SMOOTHING) / floor))
         known, base = known + (texts > 0), base + np.log10((texts + SMOOTHING) / floor)
         return pa.table({

@@ -57,4 +57,4 @@ def test_scores_match_plain_model(spark, monkeypatch, pack_bytes, part_bytes):
     found = lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string, trained boolean")).collect()
     assert len(found) == len(rows)
     for row in found:
-        assert row.score == pytest.approx(score(texts[row.doc_id], orders), rel=1e-5)
+        assert row.score == pytest.approx(score(texts[row.doc_id], orders), rel=1 / 4096)
