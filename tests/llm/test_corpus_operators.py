@@ -182,7 +182,8 @@ def test_text_score_is_the_sum_of_its_predictions(spark, monkeypatch):
     texts = ["ab abc ba b", "Abc  ABC\tabcdefghijk é", "", "b"]
     docs = table(spark, [(i, text, "s") for i, text in enumerate(texts)])
     scored = {r.doc_id: r for r in lm_scoring.score_documents(docs.selectExpr("doc_id", "text", "true AS trained")).collect()}
-    codes = dict(zip(*(x.tolist() for x in model(texts))))
+    events, codes = model(texts)
+    codes = dict(zip(events.tolist(), lm_scoring.restored(lm_scoring.shortened(codes)).tolist()))
     for i, text in enumerate(texts):
         line = b" " * 7 + b" ".join(text.encode().lower().split()) + b"\n"
         assert scored[i].score == pytest.approx(sum(codes[int.from_bytes(line[j:j + 8])] for j in range(len(line) - 7)))
