@@ -170,6 +170,48 @@ def session_conversion_model(sessions: DataFrame, purchases: DataFrame,
         "label", "session_id", "conversion_probability")
 
 
+# Seller churn.
+
+CHURN_FROM = "2024-10-01"      # sellers are scored by what was known before this day
+CHURN_MONTHS = 3               # without a sale for so long after it, a seller has churned
+EARLIER_CUTOFFS = 5            # each this many months before the next; they train the model
+
+
+def seller_churn_model(purchases: DataFrame, sellers: DataFrame, score_from: str = CHURN_FROM) -> DataFrame:
+    """Probability that each seller who sold in the last quarter before ``score_from`` stops selling.
+
+    The model learns from the same question asked at earlier days: who had sold in the quarter
+    before, and who sold in the quarter after. Every feature is computed as of its own day: recent
+    sales, the days since the last one, and the seller's age. Ratings, catalog sizes and returns are
+    left out, as the tables hold later knowledge of them. Purchases are reduced to one row per
+    seller and day before they are compared with the days in question.
+    """
+    last = F.lit(score_from).cast("date")
+    cutoffs = F.array(*[F.add_months(last, -CHURN_MONTHS * i) for i in range(EARLIER_CUTOFFS + 1)])
+    daily = purchases.where(F.col("txn_date") < last).groupBy("seller_id", "txn_date") \
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("gmv_eur").cast("double").alias("gmv"))
+    age = F.datediff("cutoff", "txn_date")           # above 0 before the cutoff
+    within = lambda days, c: F.sum(F.when((age > 0) & (age <= days), F.col(c)).otherwise(0.0))
+    asked = daily.withColumn("cutoff", F.explode(cutoffs)).where((age <= 180) & (F.col("txn_date") < F.add_months("cutoff", CHURN_MONTHS))) \
+        .groupBy("seller_id", "cutoff").agg(
+            F.max(F.when(age > 0, F.col("txn_date"))).alias("last_sale"), F.max((age <= 0).cast("double")).alias("sold_after"),
+            *[within(days, "orders").alias(f"orders_{days}") for days in (30, 90, 180)], within(90, "gmv").alias("gmv_90"),
+            F.count(F.when((age > 0) & (age <= 90), 1)).alias("sale_days")) \
+        .where(F.col("last_sale") >= F.add_months("cutoff", -CHURN_MONTHS))
+    known = sellers.select("seller_id", "joined_date", _label_text("country").alias("country_key"),
+                           _label_text("category").alias("category_key"), F.col("is_premium").cast("double").alias("premium"))
+    rows = asked.join(known, "seller_id").select(
+        "seller_id", "cutoff", (1 - F.col("sold_after")).alias("label"), "country_key", "category_key", "premium",
+        *[F.log1p(f"orders_{days}").alias(f"log_orders_{days}") for days in (30, 90, 180)],
+        F.log1p(F.greatest("gmv_90", F.lit(0.0))).alias("log_gmv"), F.log1p(F.col("sale_days").cast("double")).alias("log_sale_days"),
+        F.log1p(F.datediff("cutoff", "last_sale").cast("double")).alias("log_idle"),
+        F.log1p(F.greatest(F.datediff("cutoff", "joined_date"), F.lit(0)).cast("double")).alias("log_age"))
+    return _fit_and_score(
+        rows, F.col("cutoff") < last, ["country_key", "category_key"],
+        ["premium", "log_orders_30", "log_orders_90", "log_orders_180", "log_gmv", "log_sale_days", "log_idle", "log_age"],
+        "label", "seller_id", "churn_probability")
+
+
 # Buyer segments.
 
 SEGMENTS = 5

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketdeck.operators import (buyers, catalog, engagement, insights, listing_feed, loading,
-                                  models, quality, returns, scorecard, sellers, sketches,
-                                  trends, validation)
+from marketdeck.operators import (attribution, baskets, buyers, catalog, engagement, insights,
+                                  listing_days, listing_feed, loading, models, quality, returns,
+                                  scorecard, sellers, sketches, trends, validation, wish_lists)
 from marketdeck.operators.loading import Loaded, loaded_from_raw
+from marketdeck.plans.month_close import close_months
 from marketdeck.session import configure, run_folder
 from marketdeck.sources.raw import read_all_raw, read_raw
 from marketdeck.streaming.loads import merge_listing_batch
@@ -422,3 +423,37 @@ def store_tables(spark: SparkSession, root: str) -> DataFrame:
 def nightly_report_run(spark: SparkSession, root: str) -> DataFrame:
     from marketdeck.plans.load import nightly_report_run as run
     return run(spark, root, run_folder(spark, "nightly_report_run"))
+
+
+def unlinked_purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return attribution.unlinked_purchase_attribution(t.purchases, t.sessions)
+
+
+def listing_price_response(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return listing_days.listing_price_response(t.listings, read_raw(spark, root, "listing_updates"), t.purchases)
+
+
+def out_of_stock_visits(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return listing_days.out_of_stock_visits(t.listings, read_raw(spark, root, "listing_updates"), t.sessions)
+
+
+def co_purchased_listing_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.co_purchased_listing_pairs(loaded(spark, root).purchases)
+
+
+def saved_listing_purchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    return wish_lists.saved_listing_purchase_curve(read_raw(spark, root, "saved_listings"), loaded(spark, root).purchases)
+
+
+def monthly_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Closed and current monthly figures; each call closes all months in a folder of its own."""
+    raw = _raw(spark, root, ["purchases"])["purchases"]
+    return close_months(raw, run_folder(spark, "monthly_close"))
+
+
+def seller_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return models.seller_churn_model(t.purchases, t.sellers)

@@ -110,7 +110,13 @@ SELLER_RATINGS = TableSpec(
     key="rating_id",
 )
 
-RAW_TABLES = {t.name: t for t in (SELLERS, LISTINGS, SESSIONS, PURCHASES, LISTING_UPDATES, SELLER_RATINGS)}
+SAVED_LISTINGS = TableSpec(
+    name="saved_listings",
+    schema=_struct(("save_id", T.LongType()), ("user_id", S), ("listing_id", S), ("saved_at", TS)),
+    key="save_id",
+)
+
+RAW_TABLES = {t.name: t for t in (SELLERS, LISTINGS, SESSIONS, PURCHASES, LISTING_UPDATES, SELLER_RATINGS, SAVED_LISTINGS)}
 
 # The four tables the loading job validates and stores, in load order.
 LOADED_TABLE_NAMES = ("sellers", "product_listings", "app_sessions", "purchases")

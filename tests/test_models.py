@@ -164,3 +164,22 @@ def test_forecast_and_recommendations_run_on_odd_rows(spark):
     assert set(r.listing_id) <= active
     assert r.groupby("user_id").size().max() <= 10
     assert r[["user_id", "listing_id"]].drop_duplicates().shape[0] == len(r)
+
+
+def test_seller_churn_model_on_held_out_quarter(spark):
+    root = data_dir("sf0.1")
+    t = reports.loaded(spark, root)
+    got = models.seller_churn_model(t.purchases, t.sellers).toPandas()
+    truth = exact(root, """
+        SELECT seller_id, max(txn_date) < DATE '2024-10-01' AS churned FROM l_purchases JOIN l_sellers USING (seller_id)
+        GROUP BY 1 HAVING count(*) FILTER (WHERE txn_date BETWEEN DATE '2024-07-01' AND DATE '2024-09-30') > 0""")
+    both = truth.merge(got, on="seller_id", how="outer")
+    assert len(both) == len(truth) == len(got) and both.churn_probability.between(0, 1).all()
+    rank = both.churn_probability.rank()
+    n, m = both.churned.sum(), (~both.churned).sum()
+    auc = (rank[both.churned].sum() - n * (n + 1) / 2) / (n * m)
+    assert auc >= 0.75
+    assert abs(both.churn_probability.mean() - both.churned.mean()) <= 0.05
+    # What happens later must not influence the scores.
+    early = models.seller_churn_model(t.purchases.where("txn_date < DATE '2024-10-01'"), t.sellers).toPandas()
+    assert early.set_index("seller_id").churn_probability.sub(got.set_index("seller_id").churn_probability).abs().max() < 1e-6

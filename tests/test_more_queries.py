@@ -2,9 +2,10 @@
 
 import pytest
 
-from marketdeck.operators import insights, listing_feed, loading, quality, validation
+from marketdeck.operators import (attribution, baskets, insights, listing_days, listing_feed, loading, quality,
+                                  validation, wish_lists)
 from marketdeck.operators.loading import over_loaded_tables
-from marketdeck.plans import reports
+from marketdeck.plans import month_close, reports
 
 from conftest import canon, data_dir, duck
 
@@ -39,6 +40,12 @@ CASES = {
     "seller_daily_kpis": insights.SELLER_DAILY_KPIS_SQL,
     "seller_catalog_gap": insights.SELLER_CATALOG_GAP_SQL,
     "load_raw_tables": loading.LOAD_RAW_TABLES_SQL,
+    "unlinked_purchase_attribution": attribution.UNLINKED_PURCHASE_ATTRIBUTION_SQL,
+    "listing_price_response": listing_days.LISTING_PRICE_RESPONSE_SQL,
+    "out_of_stock_visits": listing_days.OUT_OF_STOCK_VISITS_SQL,
+    "co_purchased_listing_pairs": baskets.CO_PURCHASED_LISTING_PAIRS_SQL,
+    "monthly_close_restatement": month_close.MONTHLY_CLOSE_RESTATEMENT_SQL,
+    "saved_listing_purchase_curve": wish_lists.SAVED_LISTING_PURCHASE_CURVE_SQL,
 }
 
 
