@@ -6,7 +6,7 @@ streaming jobs built on them.
   latest ingested_at per transaction_id, chosen by a grouped aggregate when
   read. Keeping the latest copy is idempotent, so replaying a batch (or part
   of one) gives the same table.
-* Sessions: partitioned by session_date, then by the batch that stored them;
+* Sessions: partitioned by the batch that stored them, then by session_date;
   each batch adds only sessions no earlier batch stored, so late rows land in
   their own date, repeated deliveries collapse, and stored rows are never
   rewritten.
@@ -85,32 +85,29 @@ _STORED_SESSIONS = T.StructType(SESSIONS.schema.fields + [T.StructField(BATCH, T
 
 def merge_session_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
                         batch_id: int) -> None:
-    """Add one batch of raw session rows to the date-partitioned sessions table.
+    """Add one batch of raw session rows to the sessions table.
 
     Valid rows whose session_id no earlier batch stored are written under
-    ``session_date=<day>/batch_id=<id>``. Only the session_id column of the
-    touched dates is read and nothing stored is rewritten; a replayed batch
-    overwrites exactly its own folders, so restarts neither lose nor double rows.
+    ``batch_id=<id>/session_date=<day>``. Only the session_id column of the touched dates is read and
+    nothing stored is rewritten; a replayed batch overwrites exactly its own folder, so restarts
+    neither lose nor double rows. Rows are gathered by date first, so a date gets one file, or a few
+    where it is large.
     """
     tagged = batch.distinct().withColumn("reject_reason", load_reason(SESSIONS, False))
     tagged = tagged.checkpoint(eager=True)
     write_batch(tagged.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
-    valid = tagged.where(F.col("reject_reason").isNull()).select(*SESSIONS.columns)
-    dates = _touched(valid, "session_date")
-    if not dates:
-        return
-    new = valid
-    if path_exists(spark, table):
-        stored = (spark.read.schema(_STORED_SESSIONS).parquet(table)
-                  .where(F.col("session_date").isin(dates) & (F.col(BATCH) < batch_id))
-                  .select("session_id"))
-        new = valid.join(stored, "session_id", "left_anti")
-    (new.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("session_date", BATCH)
-        .parquet(table))
+    new = tagged.where(F.col("reject_reason").isNull()).select(*SESSIONS.columns)
+    if batch_id and path_exists(spark, table):
+        stored = spark.read.schema(_STORED_SESSIONS).parquet(table) \
+            .where((F.col(BATCH) < batch_id) & F.col("session_date").isin(_touched(new, "session_date"))).select("session_id")
+        new = new.join(stored, "session_id", "left_anti")
+    new.hint("rebalance", "session_date").write.mode("overwrite").partitionBy("session_date").parquet(f"{table}/{BATCH}={batch_id}")
 
 
 def loaded_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """All stored sessions; none before the first batch."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], SESSIONS.schema)
     return spark.read.schema(_STORED_SESSIONS).parquet(table).select(*SESSIONS.columns)
 
 

@@ -43,14 +43,15 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
 
 
 def run_stream(spark: SparkSession, source: DataFrame, handler: Callable[[DataFrame, int], None],
-               checkpoint: str) -> None:
+               checkpoint: str, mode: str = "append") -> None:
     """Run ``handler`` on every available micro-batch of ``source`` until it is drained.
 
     Handlers cut lineage with ``checkpoint``, so the shared checkpoint folder
-    is resolved first.
+    is resolved first. A source that aggregates needs the mode "update": each batch then
+    has the keys that it changed.
     """
     shared_root(spark)
-    q = (source.writeStream.foreachBatch(handler)
+    q = (source.writeStream.foreachBatch(handler).outputMode(mode)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:

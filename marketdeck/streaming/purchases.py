@@ -106,12 +106,23 @@ def _new_keys(spark: SparkSession, first: DataFrame, seen: str, batch_id: int) -
 
 
 def stream_purchase_dedup(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """Forward each transaction once, with the values of its first arrival."""
+    """Forward each transaction once, with the values of its first arrival.
+
+    The stream's state holds the first arrival of every key and the times of the first and the last
+    batch that had it. A key is new where both are the present batch, so a batch looks up its own
+    keys only, and nothing that was forwarded is read again.
+    """
+    others = [c for c in FORWARD_COLUMNS if c not in ("transaction_id", "ingested_at")]
+    # The time of a batch is kept in the checkpoint, so a repeated batch has the same one.
+    first = file_stream(spark, landing, PURCHASES.schema).where("transaction_id IS NOT NULL") \
+        .withColumn("batch", F.current_timestamp()).groupBy("transaction_id") \
+        .agg(F.min(F.struct("ingested_at", *others)).alias("first"), F.min("batch").alias("since"), F.max("batch").alias("upto"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_keys(spark, first_arrivals(batch), f"{out}/forwarded", batch_id)
-        write_batch(new.select(*FORWARD_COLUMNS), f"{out}/forwarded", batch_id)
+        new = batch.where("since = upto").select("transaction_id", "first.*").select(*FORWARD_COLUMNS)
+        write_batch(new, f"{out}/forwarded", batch_id)
 
-    run_stream(spark, file_stream(spark, landing, PURCHASES.schema), handle, f"{out}/_checkpoint")
+    run_stream(spark, first, handle, f"{out}/_checkpoint", mode="update")
     return read_batches(spark, f"{out}/forwarded",
                         T.StructType([PURCHASES.schema[c] for c in FORWARD_COLUMNS]))
 

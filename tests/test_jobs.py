@@ -1,18 +1,20 @@
 """Jobs that write, stream or rank, on small made-up rows with results worked out by hand."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
 
 from marketdeck.operators import returns, sellers
-from marketdeck.plans.load import nightly_report_run
+from marketdeck.plans import reports
+from marketdeck.plans.load import nightly_report_run, store_tables
 from marketdeck.plans.reports import REPORTS
-from marketdeck.schemas import LISTING_UPDATES, PURCHASES
+from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
 from marketdeck.session import run_folder
 from marketdeck.sources.csv import read_csv, write_csv
 from marketdeck.streaming import loads
-from marketdeck.streaming.purchases import stream_late_purchases
+from marketdeck.streaming.purchases import stream_late_purchases, stream_purchase_dedup
 
 from conftest import data_dir
 
@@ -121,3 +123,44 @@ def test_nightly_run_writes_its_reports_and_replaces_them(spark):
     before = total()
     nightly_report_run(spark, data_dir("sf0.01"), out)
     assert total() > before
+
+
+def test_purchases_are_forwarded_once_over_restarts(spark):
+    folder = run_folder(spark, "forward_test")
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    deliveries = [[purchase("1", at(2), gmv="2"), purchase("1", at(1), gmv="1"), purchase(None, at(1))],
+                  [purchase("1", at(1), gmv="1"), purchase("2", at(3), gmv="3")],
+                  [purchase("2", at(4), gmv="4"), purchase("3", at(5), gmv="5"), purchase("3", at(5), gmv="5")]]
+    for i, rows in enumerate(deliveries):
+        land(spark, rows, f"{folder}/in")
+        got = stream_purchase_dedup(spark, f"{folder}/in", f"{folder}/out").collect()
+        assert sorted((r.transaction_id, int(r.gmv_eur)) for r in got) == [("1", 1), ("2", 3), ("3", 5)][:i + 1]
+
+
+def test_sessions_of_late_and_repeated_deliveries(spark):
+    folder = run_folder(spark, "session_test")
+    visit = lambda key, day, device="iOS": (key, "U1", None, None, dt.date(2024, 1, day), device, "DE", 1, 5, 0, T0)
+    deliveries = [[visit("1", 1, None)], [visit("2", 1), visit("2", 1), visit("3", 2)], [visit("2", 1), visit("4", 1), visit(None, 3)]]
+    for rows, want in zip(deliveries, (0, 2, 3)):
+        land(spark, rows, f"{folder}/in", SESSIONS.schema)
+        assert loads.incremental_session_load(spark, f"{folder}/in", f"{folder}/out").count() == want
+
+
+def test_no_sessions_have_arrived(spark):
+    folder = run_folder(spark, "session_test")
+    land(spark, [], f"{folder}/in", SESSIONS.schema)
+    assert loads.incremental_session_load(spark, f"{folder}/in", f"{folder}/out").count() == 0
+
+
+def test_stored_tables_hold_the_loaded_rows(spark):
+    tables, database = reports.loaded(spark, data_dir("sf0.001")), f"stored_{uuid.uuid4().hex}"
+    frames = {"sellers": tables.sellers, "product_listings": tables.listings, "app_sessions": tables.sessions, "purchases": tables.purchases}
+    location = run_folder(spark, "stored_test")
+    counts = {r.table_name: r.row_count for r in store_tables(spark, tables, database, location).collect()}
+    assert counts == {name: rows.count() for name, rows in frames.items()}
+    for name, rows in frames.items():
+        stored = spark.table(f"{database}.{name}")
+        assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in rows.schema]
+        assert stored.exceptAll(rows).count() == 0 == rows.exceptAll(stored).count()
+    again = {r.table_name: r.row_count for r in store_tables(spark, tables, database, location).collect()}
+    assert again == {name: 2 * n for name, n in counts.items()}
