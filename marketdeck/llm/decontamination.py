@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketdeck.llm.storage import unused_name
 
 EDIT_SHARE = 0.1     # edits allowed per character of an item
-SHORTEST_ITEM = 32   # letters and digits; shorter items are common phrases, not evidence
+SHORT_ITEM = 32      # letters and digits; items with fewer must fill whole words, or they would be found inside others
 BLOCK_BYTES = 32 << 20  # text of benchmark items searched for in one pass over the documents
 SEED, GRAM = 8, 5
 SLOTS = 20           # bits of the table that rules out most positions
@@ -32,9 +32,14 @@ KEPT = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 FOUND = "array<struct<item:int,start:int,end:int,edits:int>>"
 
 
+def lower(text: str) -> bytes:
+    """A text in small letters, each still one code point."""
+    return text.replace("\u0130", "i").lower().encode()
+
+
 def letters(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The lower-case letters and digits of a text as bytes, and their byte positions."""
-    raw = np.frombuffer(text.lower().encode(), dtype=np.uint8)
+    raw = np.frombuffer(lower(text), dtype=np.uint8)
     at = np.flatnonzero(KEPT[raw])
     return raw[at], at
 
@@ -77,16 +82,19 @@ class ItemIndex:
     seeds: np.ndarray                            # first grams of all pieces, sorted
     pieces: list[tuple[int, int, int, int]]      # item, position in it, last gram and its offset
     table: np.ndarray
+    tiny: dict[int, dict[int, list[int]]]        # items too short for a seed, by length and spelling
 
     @classmethod
     def build(cls, texts: list[str], edit_share: float = EDIT_SHARE) -> ItemIndex:
-        items, budgets, pieces = [], [], []
+        items, budgets, pieces, tiny = [], [], [], {}
         for i, text in enumerate(texts):
             code = letters(text)[0]
             items.append(code)
-            budget = min(int(edit_share * len(code)), len(code) // SEED - 1)
+            budget = max(0, min(int(edit_share * len(code)), len(code) // SEED - 1))
             budgets.append(budget)
-            if len(code) >= SHORTEST_ITEM:
+            if 0 < len(code) < SEED:
+                tiny.setdefault(len(code), {}).setdefault(int(grams(code, len(code))[0]), []).append(i)
+            if len(code) >= SEED:
                 length, every = len(code) // (budget + 1), grams(code, SEED)
                 pieces += [(int(every[at]), i, at, int(every[at + length - SEED]), length - SEED)
                            for at in range(0, length * (budget + 1), length)]
@@ -95,7 +103,7 @@ class ItemIndex:
         table = np.zeros(1 << SLOTS, dtype=bool)
         table[_slot(seeds)] = True
         return cls(items, budgets, [grams(code, GRAM) for code in items], seeds,
-                   [piece[1:] for piece in pieces], table)
+                   [piece[1:] for piece in pieces], table, tiny)
 
     def bands(self, code: np.ndarray) -> set[tuple[int, int]]:
         """Items and bands of diagonals in which a piece of the item occurs."""
@@ -109,13 +117,26 @@ class ItemIndex:
                     out.add((item, (position - start) // (self.budgets[item] + 1)))
         return out
 
+    def tiny_hits(self, code: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> list[tuple[int, int, int]]:
+        """Items that are too short for a seed, where they fill whole words: item, first and last letter."""
+        out = []
+        for length, known in self.tiny.items():
+            found = grams(code, length)
+            whole = np.flatnonzero(opens[:len(found)] & closes[length - 1:])
+            for at in whole[np.isin(found[whole], np.array(list(known), dtype=np.uint64))].tolist():
+                out += [(item, at, at + length - 1) for item in known[int(found[at])]]
+        return out
+
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Every passage within an item's edit budget: item, start, end and edits, in code points."""
         code, places = letters(text or "")
-        hits, bands = [], sorted(self.bands(code))
-        if not bands:
+        bands = sorted(self.bands(code))
+        if not bands and not self.tiny:
             return []
-        margin = max(len(self.items[item]) + 3 * self.budgets[item] for item, _ in bands) + 1
+        apart = np.diff(places, prepend=-2, append=-2) != 1
+        opens, closes = apart[:-1], apart[1:]
+        hits = [(item, int(places[first]), int(places[last]) + 1, 0) for item, first, last in self.tiny_hits(code, opens, closes)]
+        margin = max((len(self.items[item]) + 3 * self.budgets[item] for item, _ in bands), default=0) + 1
         padded = np.concatenate([np.zeros(margin, np.uint8), code, np.zeros(margin, np.uint8)])
         text_grams = grams(padded, GRAM)
         for item, band in bands:
@@ -130,6 +151,8 @@ class ItemIndex:
                 length = align(pattern[::-1], region[max(0, end - len(pattern) - k):end][::-1])[1] \
                     if end >= len(pattern) + 1 else end
                 first, last = max(0, start + end - length), min(len(code), start + end) - 1
+                if len(pattern) < SHORT_ITEM and not (opens[first] and closes[last]):
+                    continue
                 hits.append((item, int(places[first]), int(places[last]) + 1, edits))
         best: list[tuple[int, int, int, int]] = []
         for hit in sorted(hits, key=lambda h: (h[0], h[1], h[3])):
@@ -140,7 +163,7 @@ class ItemIndex:
                 best.append(hit)
         if not best:
             return []
-        raw = text.lower().encode()
+        raw = lower(text)
         points = lambda at: len(raw[:at].decode(errors="ignore"))
         return [(item, points(a), points(b), edits) for item, a, b, edits in best]
 
@@ -168,9 +191,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     """One row per benchmark passage in a document: doc_id, item_id, start, end, edits.
 
     Positions are code points of the text. Case, spaces and punctuation don't count; an edit of a
-    character beyond ASCII counts once for each of its bytes. NULL and
-    empty texts hold no passage, items under SHORTEST_ITEM letters are left out, and repeated
-    rows are reported once each. Without items the result is empty.
+    character beyond ASCII counts once for each of its bytes. Items
+    of under SHORT_ITEM letters are found where they fill whole words, and under SEED letters only
+    without edits. NULL and empty texts hold no passage, items without a letter are in no text, and
+    repeated rows are reported once each. Without items or documents the result is empty.
     """
     spark, out = docs.sparkSession, []
     for items in item_blocks(benchmark):

@@ -31,6 +31,7 @@ from marketdeck.llm.shingles import mix, shingle_set
 from marketdeck.llm.storage import keep, unused_name
 
 FILTER_BITS = 27          # 16 MB, sent to every executor
+MOST_RANGE_BITS = 16      # more ranges would leave a task few shingles for each
 CHUNK = 1_000_000         # shingles that a task gathers before it passes them on
 LARGEST_SMALL_SET = 12    # above, a set has too many subsets
 BLOCK, OTHERS = 500, 2000  # sets compared with each other in one task
@@ -52,11 +53,11 @@ def repeated_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """A bit per range of shingle hashes, set if a shingle in it occurs in two texts or more.
 
     Tasks pass on sorted shingles cut into ranges, and each range is merged by one task. The
-    number of ranges grows with the number of input partitions; the result is of a fixed size.
+    number of ranges grows with the number of input partitions, up to 65,536; the result is of a fixed size.
     Within a range 32 bits tell shingles apart. That takes one in some hundred for repeated when
     it isn't, which costs a little work later and loses nothing.
     """
-    range_bits = max(8, (8 * docs.select(text).rdd.getNumPartitions()).bit_length())
+    range_bits = min(MOST_RANGE_BITS, max(8, (8 * docs.select(text).rdd.getNumPartitions()).bit_length()))
     ranges, width = 1 << range_bits, 1 << (FILTER_BITS - range_bits)
     shift = np.uint64(64 - range_bits)
 
@@ -260,16 +261,16 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Documents without words all stay.
     """
     groups = keep(group_documents(docs), "document_groups")
+    text_hash, turn, stays, least, least_hash = (unused_name(docs, c) for c in ("text_hash", "turn", "stays", "least", "least_hash"))
     stay = groups.where(F.col("group").isNotNull()).groupBy("group") \
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")) \
-        .select(F.col("first.doc_id").alias("stays_id"), F.col("first.text_hash").alias("stays_hash"), F.lit(True).alias("stays"))
+        .select(F.col("first.doc_id").alias(least), F.col("first.text_hash").alias(least_hash), F.lit(True).alias(stays))
     empty = groups.where(F.col("group").isNull()).select(
-        F.col("doc_id").alias("stays_id"), F.col("text_hash").alias("stays_hash"), F.lit(False).alias("stays")).distinct()
-    text_hash, turn = unused_name(docs, "text_hash"), unused_name(docs, "turn")
+        F.col("doc_id").alias(least), F.col("text_hash").alias(least_hash), F.lit(False).alias(stays)).distinct()
     hashed = docs.withColumn(text_hash, F.xxhash64("text"))
-    chosen = hashed.join(stay.union(empty), F.col("doc_id").eqNullSafe(F.col("stays_id")) & (F.col(text_hash) == F.col("stays_hash")))
-    ranked = chosen.withColumn(turn, F.row_number().over(Window.partitionBy("stays_id", "stays_hash").orderBy(F.lit(1))))
-    return ranked.where((F.col(turn) == 1) | ~F.col("stays")).select(*docs.columns)
+    chosen = hashed.join(stay.union(empty), F.col("doc_id").eqNullSafe(F.col(least)) & (F.col(text_hash) == F.col(least_hash)))
+    ranked = chosen.withColumn(turn, F.row_number().over(Window.partitionBy(least, least_hash).orderBy(F.lit(1))))
+    return ranked.where((F.col(turn) == 1) | ~F.col(stays)).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -108,13 +108,15 @@ def _best_term(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[str, floa
     return best
 
 
-def learn_rules(labelled: DataFrame, max_rules: int = 8, max_terms: int = 3,
-                min_precision: float = 0.95, thresholds: int = 24) -> list[Rule]:
+def learn_rules(labelled: DataFrame, max_terms: int = 3, min_precision: float = 0.95,
+                thresholds: int = 24, min_share: float = 0.01) -> list[Rule]:
     """Learn an ordered list of rules for bad rows.
 
     ``labelled`` has doc_id, the features and ``bad`` (0 or 1). Thresholds are tried halfway between
-    neighbouring quantiles of the bad and of the good rows. Learning ends with the first rule that fewer than
-    ``min_precision`` of the covered rows bear out; without bad rows the list is empty.
+    neighbouring quantiles of the bad and of the good rows. A rule that fewer than ``min_precision``
+    of the covered rows bear out is not listed; its rows are set aside and learning goes on with the
+    others. It ends when nothing tells bad rows from good ones any more, or when a rule would cover
+    less than ``min_share`` of the bad rows. Without bad rows the list is empty.
     """
     ranks = [i / thresholds for i in range(thresholds + 1)]
     spread = labelled.groupBy("bad").agg(*[F.percentile_approx(f, ranks, 10000).alias(f) for f in FEATURES]).collect()
@@ -128,8 +130,10 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_terms: int = 3,
     rows = keep(labelled.withColumns({"steps": steps, "grow": F.xxhash64("doc_id") % 3 != 0}), "rule_rows") \
         if spread else labelled
     rules: list[Rule] = []
-    while spread and len(rules) < max_rules:
-        left = rows.where(" AND ".join(["true", *[f"NOT ({r.sql})" for r in rules]]))
+    tried: list[str] = []
+    least = max(1.0, min_share * (rows.agg(F.sum("bad")).first()[0] or 0))
+    while spread:
+        left = rows.where(" AND ".join(["true", *[f"NOT ({terms})" for terms in tried]]))
         terms: list[str] = []
         while len(terms) < max_terms:
             term = _best_term(left.where(" AND ".join(["grow", *terms])), cuts)
@@ -145,9 +149,11 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_terms: int = 3,
         worth = [(p - n) / (p + n + 1) for p, n, _, _ in cover]
         k = worth.index(max(worth))
         rule = Rule(tuple(terms[:k + 1]), *cover[k][2:])
-        if rule.bad < min_precision * (rule.bad + rule.good) or not rule.bad:
+        if rule.bad < least:
             break
-        rules.append(rule)
+        tried.append(rule.sql)
+        if rule.bad >= min_precision * (rule.bad + rule.good):
+            rules.append(rule)
     return rules
 
 

@@ -2,7 +2,7 @@
 
 Patterns find candidate credentials in every text. What a pattern can't tell, whether a string is
 a live credential or an example that tutorials copy from each other, shows in the corpus: an
-example appears under many owners, a credential under one. Candidates are compared by hash, so
+example appears in many repositories and under many owners, a credential in one. Candidates are compared by hash, so
 no secret is written to an intermediate table.
 """
 
@@ -18,12 +18,13 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"(AKIA[A-Z0-9]{16,})"
 HEX = r"([0-9a-f]{24,})"
 # Long runs that mix digits, capitals and small letters, as generated keys do.
-MIXED = (r"(?<![A-Za-z0-9+/_-])((?=[A-Za-z0-9+/_-]{20})(?=[^0-9]{0,99}[0-9])"
+MIXED = (r"(?<![A-Za-z0-9+/_-])((?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*[0-9])"
          r"(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]+)")
 PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "mixed": MIXED}
 SHORTEST_VALUE = {"assign": 6}
 BASE_KINDS = ("assign", "access", "hex")
-EXAMPLE_OWNERS = 3  # a value under this many owners is a copied example
+EXAMPLE_OWNERS = 3        # a value under this many owners is a copied example
+EXAMPLE_REPOSITORIES = 5  # so is one in this many repositories, even of one owner
 
 SPAN = "struct<start:int,order:int,end:int,kind:string,value:string>"
 
@@ -61,31 +62,35 @@ def span_list(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source", doc_id: str = "doc_id",
-                 text: str = "text", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
-    """doc_id, and each document's ``spans`` with how many documents and owners share the value.
-
-    A span is ``live`` when fewer than ``example_owners`` owners have its value. Spans of mixed
-    runs count as secrets only then; those of the other patterns stay either way. NULL texts
-    have no spans, a NULL owner is an owner of its own, and repeated rows each get a result.
-
-    Values are counted per owner first and then over owners, both with partial sums before the
-    shuffle, so a value copied into a third of all documents meets no single task.
+                 text: str = "text", example_owners: int = EXAMPLE_OWNERS, repository: str | None = None,
+                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
+    """doc_id, and each document's ``spans`` with how many documents, owners and repositories share the value.
+
+    A span is ``live`` when fewer than ``example_owners`` owners and fewer than
+    ``example_repositories`` repositories have its value. Where the table has no column of
+    repositories, each owner stands for one. Spans of mixed runs count as secrets only if live;
+    those of the other patterns stay either way. NULL texts have no spans, a NULL owner or repository
+    is one of its own, and repeated rows each get a result. An empty table gives an empty result.
+
+    Values are counted with partial sums before each shuffle, so a value copied into a third of
+    all documents is counted by many tasks. Joining the counts back relies on Spark to split it.
     """
+    name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
     found = docs.select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.concat(F.lit("="), F.col(owner)), F.lit("")).alias("owner"),
+        F.col(doc_id).alias("doc_id"), name(owner).alias("owner"), name(repository or owner).alias("repository"),
         F.concat(*[pattern_spans(F.coalesce(F.col(text), F.lit("")), k) for k in PATTERNS]).alias("spans"))
     found = keep(found.withColumn("row", F.monotonically_increasing_id()), "secret_spans")
     with_any = found.where(F.size("spans") > 0)
-    values = with_any.select("owner", F.explode(F.array_distinct("spans.value")).alias("value"))
-    shared = keep(values.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
-                  .groupBy("value").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("owners")),
-                  "secret_owners")
+    values = with_any.select("owner", "repository", F.explode(F.array_distinct("spans.value")).alias("value"))
+    shared = keep(values.groupBy("value", "owner", "repository").agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(
+        F.sum("n").alias("documents"), F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")),
+        "secret_owners")
     judged = with_any.select("row", F.explode("spans").alias("span")) \
         .withColumn("value", F.col("span.value")).join(shared, "value") \
-        .withColumn("live", F.col("owners") < example_owners) \
+        .withColumn("live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)) \
         .where(F.col("live") | F.col("span.kind").isin(*BASE_KINDS)) \
         .groupBy("row").agg(F.collect_list(F.struct(
-            "span.start", "span.order", "span.end", "span.kind", "documents", "owners", "live")).alias("judged"))
+            "span.start", "span.order", "span.end", "span.kind", "documents", "owners", "repositories", "live")).alias("judged"))
     return found.select("row", "doc_id").join(judged, "row", "left") \
         .select("doc_id", F.coalesce("judged", F.array()).alias("spans"))
 

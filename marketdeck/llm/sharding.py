@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketdeck.llm.storage import keep, unused_name
 from marketdeck.session import run_folder
+from marketdeck.streaming.microbatch import path_exists
 
 SLOTS = 4096
 RECORD_OVERHEAD = 8  # bytes that a shard file spends on each document besides its text
@@ -99,6 +100,24 @@ def read_map(spark: SparkSession, folder: str, version: int) -> dict[int, int]:
     return {r.virtual_slot: r.shard for r in rows}
 
 
+def next_map(spark: SparkSession, totals: dict[int, int], shards: int, slots: int, folder: str | None) -> dict[int, int]:
+    """The map for the present bytes per slot, stored as the next version in ``folder``.
+
+    The latest version there is edited, which leaves most documents where they are. Without one, or
+    if it has another number of slots, slots are dealt anew.
+    """
+    folder, latest, slot_map = folder or run_folder(spark, "slot_map"), 0, None
+    if path_exists(spark, folder):
+        latest = spark.read.parquet(folder).agg(F.max("version")).first()[0]
+        slot_map = read_map(spark, folder, latest)
+    if slot_map is not None and len(slot_map) == slots:
+        slot_map = rebalance(slot_map, totals, shards)
+    else:
+        slot_map = pack_slots(totals, shards, slots)
+    write_map(spark, folder, latest + 1, slot_map)
+    return slot_map
+
+
 def slot_totals(docs: DataFrame, slot: str, size: str) -> dict[int, int]:
     """Bytes per slot, summed before the shuffle; one row per slot reaches the driver."""
     return {r[0]: r[1] for r in docs.groupBy(slot).agg(F.sum(size)).collect()}
@@ -112,8 +131,10 @@ def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, key: str =
                     text: str = "text", map_folder: str | None = None) -> DataFrame:
     """Every column of ``docs`` with the shard of each document, at near equal bytes per shard.
 
-    The texts are not shuffled: each row looks its slot up in the broadcast map. Version 1 of the
-    map is stored in ``map_folder``, by default a new folder of this run. NULL texts count no
+    The texts are not shuffled: each row looks its slot up in the broadcast map. Where ``map_folder``
+    holds a map from an earlier run, it is edited and stored as the next version, so documents stay
+    in their shards but for the slots that even out the bytes. The default is a new folder of this
+    run. NULL texts count no
     bytes, repeated rows stay together, and an empty table gives an empty result. The added
     column is named ``shard``, or ``shard_`` if the input has a column of that name.
     """
@@ -121,17 +142,17 @@ def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, key: str =
     slot, size, shard = (unused_name(docs, n) for n in ("virtual_slot", "record_size", "shard"))
     placed = docs.withColumn(slot, slot_of(F.col(key), F.col(text), slots))
     totals = slot_totals(placed.select(slot, record_bytes(F.col(text)).alias(size)), slot, size)
-    slot_map = pack_slots(totals, shards, slots)
-    write_map(spark, map_folder or run_folder(spark, "slot_map"), 1, slot_map)
+    slot_map = next_map(spark, totals, shards, slots, map_folder)
     return placed.join(_map_frame(spark, slot_map, slot, shard), slot).select(*docs.columns, shard)
 
 
-def shard_positions(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def shard_positions(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
     """Where each document lies: its shard and its place among the shard's documents.
 
     Places are counted in two steps, rows within a virtual slot and slots within a shard, so no
     task sorts a whole shard. Returns doc_id, size, text_crc32, virtual_slot, shard and the
-    gapless position. A NULL text has the checksum of no bytes.
+    gapless position. A NULL text has the checksum of no bytes. ``map_folder`` is as for
+    ``shard_documents``.
     """
     spark = docs.sparkSession
     sized = keep(docs.select(
@@ -140,8 +161,7 @@ def shard_positions(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFra
         slot_of(F.col("doc_id"), F.col("text"), slots).alias("virtual_slot")), "record_sizes")
     held = {r[0]: (r[1], r[2]) for r in sized.groupBy("virtual_slot")
             .agg(F.sum("size"), F.count(F.lit(1))).collect()}
-    slot_map = pack_slots({s: b for s, (b, _) in held.items()}, shards, slots)
-    write_map(spark, run_folder(spark, "slot_map"), 1, slot_map)
+    slot_map = next_map(spark, {s: b for s, (b, _) in held.items()}, shards, slots, map_folder)
     before, starts = defaultdict(int), []
     for slot, shard in sorted(slot_map.items()):
         starts.append((slot, shard, before[shard]))

@@ -194,12 +194,10 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, ranks: str)
     changes = edits.where(F.col("doc_id").isNotNull()).groupBy(id_key().alias("id_key")).agg(F.collect_list(F.struct(
         F.coalesce("start", F.lit(0)).cast("int").alias("start"), F.coalesce("removed", F.lit(0)).cast("int").alias("removed"),
         F.coalesce("inserted", F.lit("")).alias("inserted"))).alias("edits"))
-    # All joins are on the id, so texts and trees are shuffled once. The text's key is compared
-    # bit by bit to keep it out of the join key.
-    known = trees.select(id_key().alias("id_key"), F.col("text_key").alias("tree_key"), "tree") \
-        .join(changes, "id_key", "left").dropDuplicates(["id_key", "tree_key"])
-    joined = docs.select("doc_id", "text", id_key().alias("own_key"), text_key().alias("text_key")).join(
-        known, (F.col("own_key") == F.col("id_key")) & (F.col("text_key").bitwiseXOR(F.col("tree_key")) == 0))
+    # A text meets its own tree only, however many rows share its id; texts are shuffled once.
+    known = trees.select(id_key().alias("id_key"), "text_key", "tree").join(changes, "id_key", "left") \
+        .dropDuplicates(["id_key", "text_key"])
+    joined = docs.select("doc_id", "text", id_key().alias("id_key"), text_key().alias("text_key")).join(known, ["id_key", "text_key"])
     return joined.select("doc_id", update("text", "tree", "edits").alias("new")).select("doc_id", "new.*")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from marketdeck.llm import (components, decontamination, licenses, lm_scoring, mixing, ngram_join,
                             quality_classifier, quality_rules, secrets, sharding)
+from marketdeck.session import run_folder
 
 ODD = [(None, None, None), (1, "", "a"), (1, "", "a"), (2, " \n\t ", None), (3, "one", "b"),
        (4, "x" * 40_000, "b"), (5, "é ß 漢字 😀 " * 30, "c"), (5, "other text under the same id", "c")]
@@ -205,3 +206,55 @@ def test_copies_of_known_text_score_above_unknown_text(spark):
     scored = {r.doc_id: r.score for r in lm_scoring.score_documents(
         table(spark, rows).selectExpr("doc_id", "text", "doc_id < 20 AS trained")).collect()}
     assert scored[20] > scored[21] + 50
+
+
+def test_short_benchmark_items_are_found_in_whole_words(spark):
+    items = [(1, "Pi?"), (2, "Who wrote it?"), (3, "the capital of France"), (4, "...")]
+    rows = [(1, "İİ who WROTE it, then", "a"), (2, "pick a pile; is it pi", "a"), (3, "who wrote items", "a"),
+            (4, "name the capitol of France now", "a"), (5, "breathe capital of Frances", "a"), (6, None, "a")]
+    found = decontamination.find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in found) == [(1, 2, 3, 15, 0), (2, 1, 19, 21, 0), (4, 3, 5, 26, 1)]
+
+
+def test_a_digit_anywhere_makes_a_mixed_run(spark):
+    # The key is made up for the test.
+    key = "aB" * 60 + "7"
+    spans = secrets.scan_secrets(table(spark, [(1, f"see {key} there", "s")])).first().spans
+    assert [(s.kind, s.start, s.end, s.live) for s in spans] == [("mixed", 4, 4 + len(key), True)]
+
+
+def test_examples_copied_through_one_owners_repositories(spark):
+    # The credentials are made up for the test.
+    rows = [(i, "token = example123", "one owner", f"r{i}") for i in range(5)] + [(5, "token = f00dfeed42", "one owner", "r1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, repo string")
+    live = {r.doc_id: r.spans[0].live for r in secrets.scan_secrets(docs, repository="repo").collect()}
+    assert live == {0: False, 1: False, 2: False, 3: False, 4: False, 5: True}
+
+
+def test_rules_go_on_after_an_imprecise_one(spark):
+    # The lowest values are bad, and so is every second row of one value in the middle.
+    rows = [(i, int(i % 40 < 2 or (i % 40 == 20 and i % 80 < 40)), i % 40 / 40) for i in range(4000)]
+    rest = ", ".join(f"0.0D AS {f}" for f in list(quality_rules.FEATURES)[1:])
+    labelled = spark.createDataFrame(rows, "doc_id long, bad int, value double") \
+        .selectExpr("doc_id", "bad", f"value AS {list(quality_rules.FEATURES)[0]}", *rest.split(", "))
+    rules = quality_rules.learn_rules(labelled, thresholds=40)
+    covered = labelled.where(" OR ".join(f"({r.sql})" for r in rules))
+    assert covered.where("bad = 1").count() >= 200 and covered.where("bad = 0").count() == 0
+
+
+def test_second_run_edits_the_slot_map(spark):
+    rows = [(i, "w" * (i % 50), "s") for i in range(3000)]
+    folder = run_folder(spark, "slot_map_test")
+    place = lambda n, shards: {r.doc_id: r.shard for r in sharding.shard_documents(
+        table(spark, rows[:n]), shards, slots=256, map_folder=folder).collect()}
+    first, second = place(2500, 4), place(3000, 5)
+    moved = {second[i] for i in first if first[i] != second[i]}
+    stayed = sum(first[i] == second[i] for i in first) / len(first)
+    assert 4 in moved and stayed > 0.75 and set(second.values()) == set(range(5))
+    assert spark.read.parquet(folder).select("version").distinct().count() == 2
+
+
+def test_near_duplicates_of_documents_with_clashing_columns(spark):
+    docs = table(spark, [(1, "a b c d e f", "s"), (2, "a b c d e f", "s"), (None, "x", "s")]) \
+        .selectExpr("*", "1 AS stays", "2 AS least", "3 AS text_hash", "4 AS turn")
+    assert sorted(r.text for r in ngram_join.keep_one_of_each(docs).collect()) == ["a b c d e f", "x"]
