@@ -86,17 +86,16 @@ def return_risk_model(purchases: DataFrame, sellers: DataFrame, listings: DataFr
     """Probability that each purchase dated on or after ``score_from`` is returned.
 
     Trained on earlier purchases. Features: the purchase's category, device,
-    country, quantity and prices; its seller's tier, rating, country and
-    category; its listing's price and stock; and the smoothed return rates
-    of its seller and listing learned from training purchases.
+    country, quantity and prices; its seller's tier, country and category; its
+    listing's price when listed; and the smoothed return rates of its seller and
+    listing learned from training purchases. Ratings and stock are left out, as the
+    tables hold their current values only.
     """
     day = F.lit(score_from).cast("date")
     s = sellers.select("seller_id", _label_text("country").alias("seller_country"),
                        _label_text("category").alias("seller_category"),
-                       F.coalesce(F.col("is_premium").cast("double"), F.lit(0.0)).alias("premium"),
-                       F.col("avg_rating").cast("double").alias("_rating"))
-    lst = listings.select("listing_id", F.col("price_eur").cast("double").alias("_list_price"),
-                          F.col("stock_qty").cast("double").alias("_stock"))
+                       F.coalesce(F.col("is_premium").cast("double"), F.lit(0.0)).alias("premium"))
+    lst = listings.select("listing_id", F.col("price_eur").cast("double").alias("_list_price"))
     p = computed_once(
         purchases.where(F.col("txn_date").isNotNull())
          .select("transaction_id", "seller_id", "listing_id", "txn_date",
@@ -116,18 +115,14 @@ def return_risk_model(purchases: DataFrame, sellers: DataFrame, listings: DataFr
         F.coalesce("seller_country", F.lit("unknown")).alias("seller_country"),
         F.coalesce("seller_category", F.lit("unknown")).alias("seller_category"),
         F.coalesce("premium", F.lit(0.0)).alias("premium"),
-        F.coalesce("_rating", F.lit(0.0)).alias("rating"),
-        F.col("_rating").isNull().cast("double").alias("rating_missing"),
         F.log1p("_qty").alias("log_qty"),
         F.log1p("_unit").alias("log_unit_price"),
         F.log1p(F.coalesce("_list_price", "_unit")).alias("log_list_price"),
-        F.log1p(F.coalesce("_stock", F.lit(0.0))).alias("log_stock"),
         "seller_rate", "listing_rate")
     return _fit_and_score(
         rows, train,
         ["category_key", "device_key", "country_key", "seller_country", "seller_category"],
-        ["premium", "rating", "rating_missing", "log_qty", "log_unit_price", "log_list_price",
-         "log_stock", "seller_rate", "listing_rate"],
+        ["premium", "log_qty", "log_unit_price", "log_list_price", "seller_rate", "listing_rate"],
         "label", "transaction_id", "return_probability")
 
 
