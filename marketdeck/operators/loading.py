@@ -86,9 +86,17 @@ def tag_purchases(raw: DataFrame) -> DataFrame:
 
 
 def valid_purchases(raw: DataFrame) -> DataFrame:
-    """The loaded purchases. Rows without a key are never loaded, so they are not looked at."""
-    latest = latest_purchase_versions(raw.select(*PURCHASES.columns))
-    return latest.where(load_reason(PURCHASES, False).isNull()).select(*PURCHASES.columns)
+    """The loaded purchases. Rows without a key are never loaded, so they are not looked at.
+
+    Each row is checked before copies meet, and each column is taken from the latest copy by an
+    aggregate of its own. So Spark leaves out the columns that a report doesn't use, and shuffles
+    only the others and the result of the check.
+    """
+    checked = raw.where(F.col("transaction_id").isNotNull()) \
+        .withColumn("_valid", load_reason(PURCHASES, False).isNull())
+    others = [c for c in PURCHASES.columns if c != "transaction_id"]
+    latest = checked.groupBy("transaction_id").agg(*[F.max_by(c, "ingested_at").alias(c) for c in (*others, "_valid")])
+    return latest.where("_valid").select(*PURCHASES.columns)
 
 
 @dataclass
