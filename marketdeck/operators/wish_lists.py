@@ -49,3 +49,61 @@ SELECT CAST(day AS INTEGER) AS day, waiting, bought,
        product(1 - CAST(bought AS DOUBLE) / waiting) OVER (ORDER BY day) AS unbought_share
 FROM days
 """
+
+
+def saved_listing_price_drops(saves: DataFrame, listings: DataFrame, current: DataFrame, updates: DataFrame,
+                              purchases: DataFrame) -> DataFrame:
+    """Users to tell that a listing they saved is on sale for less than on the day they saved it.
+
+    A user's latest save of a listing counts. Left out are listings that are inactive or out of stock,
+    and those the user has bought since. ``current`` has the listings as they are now, ``listings`` as they
+    were loaded: their price holds until the first update of it. Saves and price updates meet within
+    one day of a listing, and the closing price of each day is carried to the next, so a listing
+    with many saves and updates is no single task.
+    """
+    latest = saves.groupBy("user_id", "listing_id").agg(F.max(F.struct("saved_at", "save_id")).alias("save"))
+    on_sale = current.where("is_active = 1 AND stock_qty > 0").select("listing_id", F.col("price_eur").alias("current_price_eur"))
+    wished = latest.select("user_id", "listing_id", "save.saved_at").join(on_sale, "listing_id")
+    rows = wished.withColumns({"at": F.col("saved_at"), "day": F.to_date("saved_at")}).unionByName(
+        updates.where("price_eur IS NOT NULL").select("listing_id", "update_id", "price_eur", F.col("updated_at").alias("at"),
+                                                      F.to_date("updated_at").alias("day")), allowMissingColumns=True)
+    closing = F.max_by("price_eur", F.when(F.col("price_eur").isNotNull(), F.struct("at", "update_id"))).alias("closing")
+    earlier = Window.partitionBy("listing_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = rows.groupBy("listing_id", "day").agg(closing) \
+        .select("listing_id", "day", F.last("closing", ignorenulls=True).over(earlier).alias("opening"))
+    # An update at the very time of a save comes before it.
+    so_far = Window.partitionBy("listing_id", "day").orderBy("at", F.col("update_id").asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    priced = rows.withColumn("last_price", F.last("price_eur", ignorenulls=True).over(so_far)).where("user_id IS NOT NULL") \
+        .join(opening, ["listing_id", "day"]).join(listings.select("listing_id", F.col("price_eur").alias("own_price")), "listing_id")
+    drops = priced.withColumn("saved_price_eur", F.coalesce("last_price", "opening", "own_price")).where("current_price_eur < saved_price_eur")
+    bought = purchases.groupBy("user_id", "listing_id").agg(F.max("txn_date").alias("bought_on"))
+    return drops.join(bought, ["user_id", "listing_id"], "left").where("bought_on IS NULL OR bought_on < day").select(
+        "user_id", "listing_id", "saved_at", "saved_price_eur", "current_price_eur",
+        (F.col("saved_price_eur") - F.col("current_price_eur")).cast("decimal(11,2)").alias("drop_eur"))
+
+
+SAVED_LISTING_PRICE_DROPS_SQL = """
+saves AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, listing_id ORDER BY saved_at DESC, save_id DESC) AS place
+                 FROM saved_listings) WHERE place = 1
+),
+setters AS (
+  SELECT l.listing_id, arg_max(u.price_eur, (u.updated_at, u.update_id)) FILTER (WHERE u.price_eur IS NOT NULL) AS price,
+         arg_max(u.stock_qty, (u.updated_at, u.update_id)) FILTER (WHERE u.stock_qty IS NOT NULL) AS stock,
+         arg_max(u.is_active, (u.updated_at, u.update_id)) FILTER (WHERE u.is_active IS NOT NULL) AS active
+  FROM l_listings l LEFT JOIN listing_updates u USING (listing_id) GROUP BY 1
+),
+priced AS (
+  SELECT s.user_id, s.listing_id, s.saved_at, coalesce(c.price, l.price_eur) AS now_eur,
+         coalesce((SELECT arg_max(u.price_eur, (u.updated_at, u.update_id)) FROM listing_updates u
+                   WHERE u.listing_id = s.listing_id AND u.price_eur IS NOT NULL AND u.updated_at <= s.saved_at), l.price_eur) AS then_eur
+  FROM saves s JOIN l_listings l USING (listing_id) JOIN setters c USING (listing_id)
+  WHERE coalesce(c.active, l.is_active) = 1 AND coalesce(c.stock, l.stock_qty) > 0
+)
+SELECT user_id, listing_id, saved_at, then_eur AS saved_price_eur, now_eur AS current_price_eur,
+       CAST(then_eur - now_eur AS DECIMAL(11,2)) AS drop_eur
+FROM priced q
+WHERE now_eur < then_eur AND NOT EXISTS (
+  SELECT 1 FROM l_purchases p WHERE p.user_id = q.user_id AND p.listing_id = q.listing_id AND p.txn_date >= CAST(q.saved_at AS DATE))
+"""

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketdeck.operators import (attribution, baskets, buyers, catalog, engagement, insights,
-                                  listing_days, listing_feed, loading, models, quality, returns,
-                                  scorecard, sellers, sketches, trends, validation, wish_lists)
+                                  listing_days, listing_feed, loading, models, profiles, quality,
+                                  returns, scorecard, sellers, sketches, trends, validation, wish_lists)
 from marketdeck.operators.loading import Loaded, loaded_from_raw
 from marketdeck.plans.month_close import close_months
 from marketdeck.session import configure, run_folder
@@ -448,6 +448,17 @@ def saved_listing_purchase_curve(spark: SparkSession, root: str) -> DataFrame:
     return wish_lists.saved_listing_purchase_curve(read_raw(spark, root, "saved_listings"), loaded(spark, root).purchases)
 
 
+def saved_listing_price_drops(spark: SparkSession, root: str) -> DataFrame:
+    t, updates = loaded(spark, root), read_raw(spark, root, "listing_updates")
+    return wish_lists.saved_listing_price_drops(read_raw(spark, root, "saved_listings"), t.listings,
+                                                listing_feed.listing_upsert(t.listings, updates), updates, t.purchases)
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    t = loaded(spark, root)
+    return profiles.user_profiles(t.purchases, t.sessions, read_raw(spark, root, "saved_listings"))
+
+
 def monthly_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Closed and current monthly figures; each call closes all months in a folder of its own."""
     raw = _raw(spark, root, ["purchases"])["purchases"]

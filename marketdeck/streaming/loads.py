@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketdeck.operators.engagement import device_conversion
 from marketdeck.operators.listing_feed import (STATE_COLUMNS, apply_state, reduce_state,
                                                updates_as_state)
 from marketdeck.operators.loading import latest_purchase_versions
@@ -122,16 +121,6 @@ def incremental_session_load(spark: SparkSession, landing: str, out: str) -> Dat
     return loaded_sessions(spark, table)
 
 
-def stream_session_conversion(spark: SparkSession, session_landing: str, purchase_landing: str,
-                              out: str) -> DataFrame:
-    """Conversion per session device as both feeds arrive: each feed is merged into its
-    loaded table by its own checkpointed stream, in any order, and the result is the
-    join of the two tables by session_id."""
-    sessions = incremental_session_load(spark, session_landing, f"{out}/sessions")
-    purchases = incremental_purchase_load(spark, purchase_landing, f"{out}/purchases")
-    return device_conversion(sessions, purchases)
-
-
 _ORDER = T.StructType([T.StructField("t", T.TimestampType()), T.StructField("u", T.LongType())])
 _STATE_SCHEMA = T.StructType([
     T.StructField("listing_id", T.StringType()),

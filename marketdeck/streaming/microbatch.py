@@ -42,6 +42,38 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     return df.drop(BATCH)
 
 
+def read_result(spark: SparkSession, root: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+    """The result table under ``root`` as it was after ``batch_id``, or after the last batch; empty before the first."""
+    if batch_id is None and path_exists(spark, root):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [f.getPath().getName() for f in files]
+        batch_id = max((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH}=")), default=None)
+    if batch_id is None or batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{BATCH}={batch_id}")
+
+
+def add_to_result(changes: DataFrame, root: str, batch_id: int, keys: list[str], schema: T.StructType) -> None:
+    """Add the sums of one batch to the result table under ``root``.
+
+    Every batch writes the table anew from the one before it, so readers find finished totals, and a
+    repeated batch adds its rows once only. The table should be small beside the feed.
+    """
+    both = read_result(changes.sparkSession, root, schema, batch_id - 1).unionByName(changes)
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in keys]
+    write_batch(both.groupBy(*keys).agg(*sums), root, batch_id)
+
+
+def replace_in_result(rows: DataFrame, root: str, batch_id: int, keys: list[str], schema: T.StructType) -> None:
+    """Put the rows of one batch in the place of those with equal keys, NULLs included, in the result table."""
+    before = read_result(rows.sparkSession, root, schema, batch_id - 1)
+    values = [f.name for f in schema if f.name not in keys]
+    both = before.withColumn("_at", F.lit(0)).unionByName(rows.withColumn("_at", F.lit(1)))
+    latest = both.groupBy(*keys).agg(F.max(F.struct("_at", *values)).alias("_latest"))
+    write_batch(latest.select(*keys, *[f"_latest.{v}" for v in values]).select(schema.names), root, batch_id)
+
+
 def run_stream(spark: SparkSession, source: DataFrame, handler: Callable[[DataFrame, int], None],
                checkpoint: str, mode: str = "append") -> None:
     """Run ``handler`` on every available micro-batch of ``source`` until it is drained.

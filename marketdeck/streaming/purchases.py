@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from marketdeck.functions.measures import money_sum
 from marketdeck.schemas import PURCHASES
-from marketdeck.streaming.microbatch import file_stream, read_batches, run_stream, write_batch
+from marketdeck.streaming.microbatch import (add_to_result, file_stream, read_batches, read_result, run_stream,
+                                             write_batch)
 
 FORWARD_COLUMNS = ["transaction_id", "seller_id", "listing_id", "user_id", "txn_date", "gmv_eur",
                    "is_returned", "ingested_at"]
@@ -148,7 +149,7 @@ DAILY_SCHEMA = T.StructType([
 def stream_category_daily_gmv(spark: SparkSession, landing: str, out: str,
                               grace_days: int = 7) -> DataFrame:
     """Daily orders and GMV per category as purchases arrive; each transaction counts
-    once at its first arrival, and late rows go to a side output."""
+    once at its first arrival, and late rows go to a side output. Each batch updates the result table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = _carried(spark, f"{out}/control", batch_id)
         marked = mark_late(batch, carried, grace_days).persist()
@@ -159,15 +160,13 @@ def stream_category_daily_gmv(spark: SparkSession, landing: str, out: str,
                               & F.col("category").isNotNull() & F.col("gmv_eur").isNotNull())
         inc = counted.groupBy("category", "txn_date").agg(
             F.count(F.lit(1)).alias("orders"), money_sum("gmv_eur").alias("gmv_eur"))
-        write_batch(inc, f"{out}/increments", batch_id)
+        add_to_result(inc, f"{out}/daily", batch_id, ["category", "txn_date"], DAILY_SCHEMA)
         write_batch(_control_row(batch), f"{out}/control", batch_id)
         first.unpersist()
         marked.unpersist()
 
     run_stream(spark, file_stream(spark, landing, PURCHASES.schema), handle, f"{out}/_checkpoint")
-    inc = read_batches(spark, f"{out}/increments", DAILY_SCHEMA)
-    return inc.groupBy("category", "txn_date").agg(
-        F.sum("orders").cast("long").alias("orders"), money_sum("gmv_eur").alias("gmv_eur"))
+    return read_result(spark, f"{out}/daily", DAILY_SCHEMA)
 
 
 def late_purchases(purchases: DataFrame, grace_days: int = 7) -> DataFrame:

@@ -2,18 +2,18 @@
 
 Repeated sessions are identical copies, so Structured Streaming's own keyed
 deduplication (state store) is exact here whichever copy it keeps; the daily
-aggregate runs in update mode, and every batch writes the groups it changed.
-The table is the latest written row of each (device, session_date).
+aggregate runs in update mode, and every batch puts the groups it changed into the
+result table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketdeck.schemas import SESSIONS
-from marketdeck.streaming.microbatch import file_stream, write_batch
+from marketdeck.streaming.microbatch import file_stream, read_result, replace_in_result, run_stream
 
 DEVICE_DAY_SCHEMA = T.StructType([
     T.StructField("device", T.StringType()), T.StructField("session_date", T.DateType()),
@@ -32,19 +32,9 @@ def stream_device_sessions(spark: SparkSession, landing: str, out: str) -> DataF
     """Upsert daily per-device session, bounce and page-view counts as sessions arrive."""
     src = file_stream(spark, landing, SESSIONS.schema).dropDuplicates(["session_id"])
     agg = device_day_figures(src)
-    sink = f"{out}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*[f.name for f in DEVICE_DAY_SCHEMA.fields]), sink, batch_id)
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    schema = T.StructType(DEVICE_DAY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(schema).option("basePath", sink).parquet(sink)
-    latest = Window.partitionBy("device", "session_date").orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
-                .select(*[f.name for f in DEVICE_DAY_SCHEMA.fields]))
+        replace_in_result(batch, f"{out}/days", batch_id, ["device", "session_date"], DEVICE_DAY_SCHEMA)
 
+    run_stream(spark, agg, handle, f"{out}/_checkpoint", mode="update")
+    return read_result(spark, f"{out}/days", DEVICE_DAY_SCHEMA)

@@ -14,6 +14,7 @@ from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
 from marketdeck.session import run_folder
 from marketdeck.sources.csv import read_csv, write_csv
 from marketdeck.streaming import loads
+from marketdeck.streaming.conversion import stream_session_conversion
 from marketdeck.streaming.purchases import stream_late_purchases, stream_purchase_dedup
 
 from conftest import data_dir
@@ -146,6 +147,31 @@ def test_sessions_of_late_and_repeated_deliveries(spark):
         assert loads.incremental_session_load(spark, f"{folder}/in", f"{folder}/out").count() == want
 
 
+def test_conversion_follows_corrected_purchases(spark):
+    """Made-up purchases that change their session, break a rule, and arrive before their session or twice."""
+    folder = run_folder(spark, "conversion_test")
+
+    def visit(key, device):
+        return (key, "U1", None, None, dt.date(2024, 3, 1), device, "DE", 1, 5, 0, T0)
+
+    def bought(key, session, hours, gmv="5.00", device="iOS"):
+        row = purchase(key, T0 + dt.timedelta(hours=hours), gmv=gmv, device=device)
+        return (row[0], session, *row[2:])
+
+    steps = [([bought("1", "A", 1), bought("2", "A", 1), bought("3", None, 1)], [], {}),
+             ([], [visit("A", "iOS"), visit("A", "iOS"), visit("B", "Web"), visit("C", None)],
+              {"iOS": (1, 1, 100.0, "10.00"), "Web": (1, 0, 0.0, "None")}),
+             ([bought("1", "B", 3, "7.00"), bought("1", "A", 1), bought("4", "C", 3)], [visit("A", "iOS"), visit("D", "Web")],
+              {"iOS": (1, 1, 100.0, "5.00"), "Web": (2, 1, 50.0, "7.00")}),
+             ([bought("2", "A", 4, device=None), bought("1", "B", 0, "9.00")], [],
+              {"iOS": (1, 0, 0.0, "None"), "Web": (2, 1, 50.0, "7.00")})]
+    for purchases, sessions, want in steps:
+        land(spark, purchases, f"{folder}/p")
+        land(spark, sessions, f"{folder}/s", SESSIONS.schema)
+        got = stream_session_conversion(spark, f"{folder}/s", f"{folder}/p", f"{folder}/out").collect()
+        assert {r[0]: (*r[1:4], str(r[4])) for r in got} == want
+
+
 def test_no_sessions_have_arrived(spark):
     folder = run_folder(spark, "session_test")
     land(spark, [], f"{folder}/in", SESSIONS.schema)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketdeck.operators import (attribution, baskets, insights, listing_days, listing_feed, loading, quality,
+from marketdeck.operators import (attribution, baskets, insights, listing_days, listing_feed, loading, profiles, quality,
                                   validation, wish_lists)
 from marketdeck.operators.loading import over_loaded_tables
 from marketdeck.plans import month_close, reports
@@ -45,6 +45,8 @@ CASES = {
     "out_of_stock_visits": listing_days.OUT_OF_STOCK_VISITS_SQL,
     "co_purchased_listing_pairs": baskets.CO_PURCHASED_LISTING_PAIRS_SQL,
     "monthly_close_restatement": month_close.MONTHLY_CLOSE_RESTATEMENT_SQL,
+    "saved_listing_price_drops": wish_lists.SAVED_LISTING_PRICE_DROPS_SQL,
+    "user_profiles": profiles.USER_PROFILES_SQL,
     "saved_listing_purchase_curve": wish_lists.SAVED_LISTING_PURCHASE_CURVE_SQL,
 }
 
