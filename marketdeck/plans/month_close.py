@@ -23,17 +23,20 @@ CLOSED = T.StructType([
     T.StructField("closed_returns", T.LongType()), T.StructField("closed_gmv_eur", MONEY_SUM)])
 
 
-def month_figures(raw: DataFrame) -> DataFrame:
-    """Per month of purchase, the figures at its close and now, from all raw rows.
+def monthly_versions(raw: DataFrame) -> DataFrame:
+    """The last copy of each purchase to arrive in each month, with ``arrived``, the first day of that month.
 
-    The state of a purchase can only matter at the ends of months, so its copies are first reduced
-    to the last one to arrive in each month. That leaves few rows per purchase, however often it was
-    sent.
+    The state of a purchase can only matter at the ends of months. That leaves few rows per purchase,
+    however often it was sent.
     """
     others = [c for c in PURCHASES.columns if c not in ("transaction_id", "ingested_at")]
-    arrived = F.trunc("ingested_at", "MM").alias("arrived")
-    versions = raw.where("transaction_id IS NOT NULL").groupBy("transaction_id", arrived) \
-        .agg(F.max(F.struct("ingested_at", *others)).alias("last")).select("transaction_id", "arrived", "last.*") \
+    return raw.where("transaction_id IS NOT NULL").groupBy("transaction_id", F.trunc("ingested_at", "MM").alias("arrived")) \
+        .agg(F.max(F.struct("ingested_at", *others)).alias("last")).select("transaction_id", "arrived", "last.*")
+
+
+def month_figures(raw: DataFrame) -> DataFrame:
+    """Per month of purchase, the figures at its close and now, from all raw rows."""
+    versions = monthly_versions(raw) \
         .withColumn("replaced", F.lead("arrived").over(Window.partitionBy("transaction_id").orderBy("arrived")))
     sold = F.trunc("txn_date", "MM")
     valid = versions.where(load_reason(PURCHASES, False).isNull()) \

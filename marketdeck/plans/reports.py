@@ -15,6 +15,7 @@ from marketdeck.operators import (attribution, baskets, buyers, catalog, engagem
                                   returns, scorecard, sellers, sketches, trends, validation, wish_lists)
 from marketdeck.operators.loading import Loaded, loaded_from_raw
 from marketdeck.plans.month_close import close_months
+from marketdeck.plans.payouts import pay_sellers
 from marketdeck.session import configure, run_folder
 from marketdeck.sources.raw import read_all_raw, read_raw
 from marketdeck.streaming.loads import merge_listing_batch
@@ -465,6 +466,12 @@ def monthly_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return close_months(raw, run_folder(spark, "monthly_close"))
 
 
+def seller_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """The payout ledger of all sellers; each call pays all months into a folder of its own."""
+    raw = _raw(spark, root, ["purchases"])["purchases"]
+    return pay_sellers(raw, run_folder(spark, "seller_payouts"))
+
+
 def seller_churn_model(spark: SparkSession, root: str) -> DataFrame:
     t = loaded(spark, root)
     return models.seller_churn_model(t.purchases, t.sellers)

@@ -42,13 +42,20 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     return df.drop(BATCH)
 
 
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """The batches under ``root`` that were written to their end."""
+    if not path_exists(spark, root):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in files]
+    return [int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH}=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
+
+
 def read_result(spark: SparkSession, root: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
     """The result table under ``root`` as it was after ``batch_id``, or after the last batch; empty before the first."""
-    if batch_id is None and path_exists(spark, root):
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-        names = [f.getPath().getName() for f in files]
-        batch_id = max((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH}=")), default=None)
+    if batch_id is None:
+        batch_id = max(finished_batches(spark, root), default=None)
     if batch_id is None or batch_id < 0:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{BATCH}={batch_id}")

@@ -1,9 +1,10 @@
-"""The monthly close over several runs, on made-up purchases."""
+"""The monthly close and the payout ledger over several runs, on made-up purchases."""
 
 import datetime as dt
 from decimal import Decimal
 
 from marketdeck.plans.month_close import close_months
+from marketdeck.plans.payouts import pay_sellers
 from marketdeck.schemas import PURCHASES
 
 
@@ -32,3 +33,21 @@ def test_closed_months_stay_as_they_were(spark, scratch):
 
 def test_nothing_to_close(spark, scratch):
     assert close_months(spark.createDataFrame([], PURCHASES.schema), f"{scratch}/no_months").count() == 0
+
+
+def test_paid_months_stay_as_they_were(spark, scratch):
+    first = [purchase("T1", "2024-01-05", "10.00", "2024-01-06"), purchase("T2", "2024-01-31", "5.00", "2024-01-31T23:59:59"),
+             purchase("T2", "2024-01-31", "4.00", "2024-02-01"), purchase("T3", "2024-03-01", "1.00", "2024-03-01")]
+    later = [purchase("T1", "2024-01-05", "10.00", "2024-04-02", 1),
+             purchase("T4", "2024-01-09", "8.00", "2024-01-10")]    # appears after January was paid
+
+    def run(rows, today):
+        table = spark.createDataFrame(rows + rows[:1], PURCHASES.schema)
+        found = pay_sellers(table, f"{scratch}/ledger", dt.date.fromisoformat(today)).collect()
+        return {r.month: tuple(map(str, r[2:])) for r in found}
+
+    paid = {"2024-01": ("2", "15.00", "0", "0.00", "15.00", "15.00"), "2024-02": ("0", "0.00", "1", "-1.00", "-1.00", "14.00")}
+    assert run(first, "2024-03-15") == paid
+    paid |= {"2024-03": ("1", "1.00", "0", "0.00", "1.00", "15.00"), "2024-04": ("0", "0.00", "1", "-10.00", "-10.00", "5.00")}
+    assert run(first + later, "2024-05-01") == paid
+    assert run(first + later, "2024-05-20") == paid

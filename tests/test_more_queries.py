@@ -5,7 +5,7 @@ import pytest
 from marketdeck.operators import (attribution, baskets, insights, listing_days, listing_feed, loading, profiles, quality,
                                   validation, wish_lists)
 from marketdeck.operators.loading import over_loaded_tables
-from marketdeck.plans import month_close, reports
+from marketdeck.plans import month_close, payouts, reports
 
 from conftest import canon, data_dir, duck
 
@@ -46,6 +46,7 @@ CASES = {
     "co_purchased_listing_pairs": baskets.CO_PURCHASED_LISTING_PAIRS_SQL,
     "monthly_close_restatement": month_close.MONTHLY_CLOSE_RESTATEMENT_SQL,
     "saved_listing_price_drops": wish_lists.SAVED_LISTING_PRICE_DROPS_SQL,
+    "seller_payouts": payouts.SELLER_PAYOUTS_SQL,
     "user_profiles": profiles.USER_PROFILES_SQL,
     "saved_listing_purchase_curve": wish_lists.SAVED_LISTING_PURCHASE_CURVE_SQL,
 }
