@@ -374,17 +374,21 @@ def listing_recommendations(purchases: DataFrame, sessions: DataFrame, listings:
             .withColumn("place", F.row_number().over(place)).where(F.col("place") <= n).join(kinds, "kind")
             .select("kind", "listing_id", (F.col("popular") / F.col("kind_w")).alias("share"),
                     (F.col("kind_w") / F.lit(total)).alias("usual")))
-    tastes = interest.groupBy("user_id", "kind").agg(F.sum("w").alias("w"))
-    every = tastes.groupBy("user_id").agg(F.sum("w").alias("user_w"), F.collect_set("kind").alias("known"))
-    # Categories that a buyer hasn't touched count by what is usual.
-    named = kinds.agg(F.collect_list("kind").alias("kinds"))
-    others = every.join(F.broadcast(named)).select(
-        "user_id", "user_w", F.explode(F.array_except("kinds", "known")).alias("kind"), F.lit(0.0).alias("w"))
-    tastes = tastes.join(every.drop("known"), "user_id").select("user_id", "user_w", "kind", "w").unionByName(others)
-    taste = (F.col("w") + F.lit(TYPICAL_WEIGHT) * F.col("usual")) / (F.col("user_w") + F.lit(TYPICAL_WEIGHT))
-    rank = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "listing_id")
-    top = (tastes.join(best, "kind").withColumn("score", taste * F.col("share"))
-           .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= n))
+    # A few listings per category, so they travel to the buyers: a join by category would gather all buyers in a few tasks.
+    shortlist = best.agg(F.collect_list(F.struct("kind", "listing_id", "share", "usual")).alias("best"))
+    taste_of = F.when(F.col("kind").isNotNull(), F.struct("kind", "w"))
+    buyers = interest.groupBy("user_id", "kind").agg(F.sum("w").alias("w")).groupBy("user_id").agg(
+        F.sum("w").alias("user_w"), F.map_from_entries(F.collect_list(taste_of)).alias("tastes"))
+
+    def scored(listing: Column) -> Column:
+        # Categories that a buyer hasn't touched count by what is usual.
+        own = F.coalesce(F.try_element_at("tastes", listing["kind"]), F.lit(0.0))
+        taste = (own + F.lit(TYPICAL_WEIGHT) * listing["usual"]) / (F.col("user_w") + F.lit(TYPICAL_WEIGHT))
+        return F.struct((-taste * listing["share"]).alias("order"), listing["listing_id"].alias("listing_id"))
+
+    ranked = F.slice(F.array_sort(F.transform("best", scored)), 1, n)
+    top = buyers.join(F.broadcast(shortlist)).select("user_id", F.posexplode(ranked).alias("place", "listing")).select(
+        "user_id", (F.col("place") + 1).alias("rank"), "listing.listing_id", (-F.col("listing.order")).alias("score"))
     bought = purchases.select("user_id", "listing_id").distinct().withColumn("bought_before", F.lit(True))
     return top.join(bought, ["user_id", "listing_id"], "left").select(
         "user_id", "rank", "listing_id", F.col("score"), F.coalesce("bought_before", F.lit(False)).alias("bought_before"))

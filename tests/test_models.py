@@ -2,6 +2,7 @@
 brute-force recomputation and small inputs built here."""
 
 import datetime
+import re
 
 import numpy as np
 import pandas as pd
@@ -152,6 +153,22 @@ def test_listing_recommendations_shape_and_held_out_hits(spark):
     assert hits >= 0.95 * later.listing_id.isin(sold.listing_id[:10]).sum()
 
 
+def test_recommendations_do_not_gather_buyers_by_category(spark, capsys):
+    # There are few categories, so a shuffle by category would put all buyers into a few tasks.
+    bought = spark.createDataFrame([("U1", "A1"), ("U1", "A2"), ("U2", "A1"), ("U3", "B1")], "user_id string, listing_id string")
+    seen = spark.createDataFrame([("U3", "B2"), ("U3", None)], bought.schema)
+    listings = spark.createDataFrame([("A1", "A", 1), ("A2", "A", 1), ("B1", "B", 1), ("B2", "B", 1), ("B3", "B", 0)],
+                                     "listing_id string, category string, is_active int")
+    got = models.listing_recommendations(bought, seen, listings, n=3)
+    lists = {u: [(r.listing_id, r.bought_before) for r in sorted(got.where(f"user_id = '{u}'").collect(), key=lambda r: r["rank"])]
+             for u in ("U1", "U3")}
+    assert lists == {"U1": [("A1", True), ("A2", True), ("B1", False)], "U3": [("A1", False), ("B1", True), ("A2", False)]}
+    got.explain("formatted")
+    shuffles = re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)#\d+L?, \d+\)", capsys.readouterr().out)
+    assert "user_id" in {key for _, key in shuffles}
+    assert not [columns for columns, key in shuffles if key == "kind" and "user_id" in columns]
+
+
 def test_forecast_and_recommendations_run_on_odd_rows(spark):
     root = data_dir("odd")
     f = reports.category_gmv_forecast(spark, root).toPandas()
