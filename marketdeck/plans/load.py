@@ -3,6 +3,9 @@ store them in the catalog, and the nightly run that writes every report."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from marketdeck.schemas import LOADED_TABLE_NAMES, RAW_TABLES
 from marketdeck.session import configure
 from marketdeck.sources.raw import read_all_raw
 
+REPORTS_AT_ONCE = 4
+
 
 def loaded_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/loaded/{name}"
@@ -99,8 +104,13 @@ def nightly_report_run(spark: SparkSession, raw_root: str, out: str) -> DataFram
     once("quality", lambda: data_quality_report(read_all_raw(spark, raw_root)).write.mode("overwrite")
          .parquet(f"{out}/data_quality_report"))
     tables = read_loaded(spark, out)
-    for name, build in REPORTS.items():
-        once(name, lambda: build(tables).write.mode("overwrite").parquet(f"{out}/reports/{name}"))
+
+    def write_report(name: str) -> None:
+        once(name, lambda: REPORTS[name](tables).write.mode("overwrite").parquet(f"{out}/reports/{name}"))
+
+    # Reports don't depend on each other: while one waits for its last tasks, others use the free cores.
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(write_report), REPORTS))
     fs.touch(f"{out}/_runs/{run}/finished")
     parts = [spark.read.parquet(f"{out}/reports/{n}").agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(n).alias("report_name"), "rows_written") for n in REPORTS]
