@@ -3,7 +3,9 @@ store them in the catalog, and the nightly run that writes every report."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,17 @@ from pyspark.sql import functions as F
 from marketdeck.operators.loading import (Loaded, load_counts, only_loaded, only_rejected,
                                           tag_listings, tag_purchases, tag_sellers, tag_sessions)
 from marketdeck.operators.quality import data_quality_report
-from marketdeck.schemas import LOADED_TABLE_NAMES, RAW_TABLES
+from marketdeck.schemas import LOADED_TABLE_NAMES, RAW_TABLES, SESSIONS
 from marketdeck.session import configure
 from marketdeck.sources.raw import read_all_raw
 
-REPORTS_AT_ONCE = 4
+STEPS_AT_ONCE = 4
+
+
+def _side_by_side(spark: SparkSession, steps: list[Callable[[], None]]) -> None:
+    """Run steps that don't depend on each other: while one waits for its last tasks, others use the free cores."""
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))
 
 
 def loaded_path(out: str, name: str) -> str:
@@ -44,18 +52,40 @@ def _write_tagged(spark: SparkSession, name: str, tagged: DataFrame, out: str) -
         tagged.unpersist()
 
 
+def _write_sessions(spark: SparkSession, raw: DataFrame, out: str) -> None:
+    """Loaded and rejected sessions, each from a pass of its own over the raw rows.
+
+    Copies of a session are equal, so rows are checked before copies meet: the pass for the quarantine
+    groups rejected rows only, and the tagged table needs no storage in between.
+    """
+    name = SESSIONS.name
+    tagged = tag_sessions(raw)
+    only_loaded(tagged).write.mode("overwrite").parquet(loaded_path(out, name))
+    only_rejected(tagged).write.mode("overwrite").parquet(quarantine_path(out, name))
+    read = raw.count()
+    loaded, rejected = (spark.read.schema(SESSIONS.schema).parquet(path(out, name)).count()
+                        for path in (loaded_path, quarantine_path))
+    counts = {"rows_read": read, "rows_loaded": loaded, "rows_rejected": rejected, "rows_superseded": read - loaded - rejected}
+    spark.range(1).select(F.lit(name).alias("table_name"), *[F.lit(n).cast("long").alias(c) for c, n in counts.items()]) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out}/load_counts/{name}")
+
+
 def load_raw_tables(spark: SparkSession, raw_root: str, out: str) -> DataFrame:
     """Validate the four raw tables into ``out``: loaded tables, a quarantine with each
     rejected row's reason, and per-table counts (returned). A rerun overwrites,
     so loaded tables are replaced, never doubled."""
     configure(spark)
     raw = read_all_raw(spark, raw_root)
-    _write_tagged(spark, "sellers", tag_sellers(raw["sellers"]), out)
-    # Listings are checked against the sellers just loaded, read back from storage.
-    sellers = spark.read.parquet(loaded_path(out, "sellers"))
-    _write_tagged(spark, "product_listings", tag_listings(raw["product_listings"], sellers), out)
-    _write_tagged(spark, "app_sessions", tag_sessions(raw["app_sessions"]), out)
-    _write_tagged(spark, "purchases", tag_purchases(raw["purchases"]), out)
+
+    def sellers_and_listings() -> None:
+        _write_tagged(spark, "sellers", tag_sellers(raw["sellers"]), out)
+        # Listings are checked against the sellers just loaded, read back from storage.
+        sellers = spark.read.parquet(loaded_path(out, "sellers"))
+        _write_tagged(spark, "product_listings", tag_listings(raw["product_listings"], sellers), out)
+
+    _side_by_side(spark, [lambda: _write_sessions(spark, raw["app_sessions"], out),
+                          lambda: _write_tagged(spark, "purchases", tag_purchases(raw["purchases"]), out),
+                          sellers_and_listings])
     return spark.read.parquet(*[f"{out}/load_counts/{n}" for n in LOADED_TABLE_NAMES]) \
         .select("table_name", "rows_read", "rows_loaded", "rows_rejected", "rows_superseded")
 
@@ -101,16 +131,16 @@ def nightly_report_run(spark: SparkSession, raw_root: str, out: str) -> DataFram
             fs.touch(f"{out}/_runs/{run}/{step}")
 
     once("loaded", lambda: load_raw_tables(spark, raw_root, out))
-    once("quality", lambda: data_quality_report(read_all_raw(spark, raw_root)).write.mode("overwrite")
-         .parquet(f"{out}/data_quality_report"))
     tables = read_loaded(spark, out)
 
+    def check_quality() -> None:
+        once("quality", lambda: data_quality_report(read_all_raw(spark, raw_root)).write.mode("overwrite")
+             .parquet(f"{out}/data_quality_report"))
+
     def write_report(name: str) -> None:
         once(name, lambda: REPORTS[name](tables).write.mode("overwrite").parquet(f"{out}/reports/{name}"))
 
-    # Reports don't depend on each other: while one waits for its last tasks, others use the free cores.
-    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
-        list(pool.map(inheritable_thread_target(spark)(write_report), REPORTS))
+    _side_by_side(spark, [check_quality, *[partial(write_report, name) for name in REPORTS]])
     fs.touch(f"{out}/_runs/{run}/finished")
     parts = [spark.read.parquet(f"{out}/reports/{n}").agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(n).alias("report_name"), "rows_written") for n in REPORTS]

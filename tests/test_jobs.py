@@ -1,16 +1,17 @@
 """Jobs that write, stream or rank, on small made-up rows with results worked out by hand."""
 
 import datetime as dt
+import threading
 import uuid
 from decimal import Decimal
 
 import pytest
 
 from marketdeck.operators import returns, sellers
-from marketdeck.plans import reports
+from marketdeck.plans import load, reports
 from marketdeck.plans.load import nightly_report_run, store_tables
 from marketdeck.plans.reports import REPORTS
-from marketdeck.schemas import LISTING_UPDATES, PURCHASES, SESSIONS
+from marketdeck.schemas import LISTING_UPDATES, PURCHASES, RAW_TABLES, SESSIONS
 from marketdeck.session import run_folder
 from marketdeck.sources.csv import read_csv, write_csv
 from marketdeck.streaming import loads
@@ -126,6 +127,27 @@ def test_nightly_run_writes_its_reports_and_replaces_them(spark):
     assert total() > before
 
 
+def test_tables_load_side_by_side(spark, monkeypatch):
+    """Each of the three loads waits until all have begun."""
+    begun = threading.Barrier(3, timeout=60)
+    for tag in ("tag_sellers", "tag_sessions", "tag_purchases"):
+        monkeypatch.setattr(load, tag, lambda raw, tag=getattr(load, tag): (begun.wait(), tag(raw))[1])
+    assert load.load_raw_tables(spark, data_dir("sf0.001"), run_folder(spark, "load_test")).count() == 4
+
+
+def test_loaded_sessions_are_counted(spark):
+    """Made-up sessions that come twice or lack a device."""
+    root = run_folder(spark, "load_test")
+    visit = lambda key, device: (key, "U1", None, None, dt.date(2024, 1, 1), device, "DE", 1, 5, 0, T0)
+    land(spark, [visit("1", "iOS"), visit("1", "iOS"), visit("2", None), visit("2", None), visit("3", "iOS"), visit(None, "iOS")],
+         f"{root}/app_sessions.parquet", SESSIONS.schema)
+    for name in ("sellers", "product_listings", "purchases"):
+        land(spark, [], f"{root}/{name}.parquet", RAW_TABLES[name].schema)
+    counts = {r[0]: tuple(r[1:]) for r in load.load_raw_tables(spark, root, f"{root}/out").collect()}
+    assert counts == {"app_sessions": (6, 2, 2, 2), "sellers": (0,) * 4, "product_listings": (0,) * 4, "purchases": (0,) * 4}
+    assert spark.read.parquet(f"{root}/out/quarantine/app_sessions").count() == 2
+
+
 def test_purchases_are_forwarded_once_over_restarts(spark):
     folder = run_folder(spark, "forward_test")
     at = lambda hours: T0 + dt.timedelta(hours=hours)
