user_profiles: shuffle purchases and sessions once

Symptom: user_profiles wrote about seven times its input to shuffle files and was stopped for disk use at ten times sf0.1.
Evidence: totals, main country and top category each ran the tables' loading steps again: purchases were scanned and shuffled three times, sessions twice, and the three results were then joined.
Fix: The small per-user rows are dealt out by user once, and two window sums and one group give every column there. The joins are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1307 -> 712 s, shuffle 7.99 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.09 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5520 -> 3212 s, shuffle 49.57 -> 24.64 GB, spill 0.00 -> 0.00 GB, read 14.75 -> 6.52 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1197 -> 735 s, shuffle 7.78 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.07 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketdeck.functions.measures import MONEY_SUM, money_sum
@@ -22,20 +22,20 @@ def user_profiles(purchases: DataFrame, sessions: DataFrame, saves: DataFrame) -
     visited = sessions.groupBy("user_id", "country").agg(*days("session_date"), F.count(F.lit(1)).alias("sessions"))
     saved = saves.groupBy("user_id", "listing_id").agg(*days(F.to_date("saved_at"))).groupBy("user_id").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.count(F.lit(1)).alias("saved_listings"))
-    rows = bought.unionByName(visited, allowMissingColumns=True).unionByName(saved, allowMissingColumns=True)
-
-    counts = ["sessions", "orders", "returned_orders", "saved_listings"]
-    totals = rows.groupBy("user_id").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-        F.coalesce(money_sum("gmv_eur"), F.lit(0).cast(MONEY_SUM)).alias("gmv_eur"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
-    seen = F.sum(F.coalesce("orders", F.lit(0)) + F.coalesce("sessions", F.lit(0)))
-    countries = rows.where("country IS NOT NULL").groupBy("user_id", "country").agg(seen.alias("n")) \
-        .groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "country"))["country"].alias("country"))
-    categories = bought.groupBy("user_id", "category").agg(F.sum("orders").alias("n"), money_sum("gmv_eur").alias("gmv")) \
-        .groupBy("user_id").agg(F.min(F.struct(-F.col("n"), -F.col("gmv"), "category"))["category"].alias("top_category"))
-    return totals.join(countries, "user_id", "left").join(categories, "user_id", "left").select(
-        "user_id", "country", "first_seen", "last_seen", "sessions", "orders", "gmv_eur", "returned_orders", "top_category", "saved_listings")
+    rows = bought.unionByName(visited, allowMissingColumns=True).unionByName(saved, allowMissingColumns=True).repartition("user_id")
+
+    # All rows of a user are in one partition now, so neither these sums nor the groups below move them again.
+    in_country, in_category = Window.partitionBy("user_id", "country"), Window.partitionBy("user_id", "category")
+    seen = F.sum(F.coalesce("orders", F.lit(0)) + F.coalesce("sessions", F.lit(0))).over(in_country)
+    country = F.struct(-seen, "country")
+    category = F.struct(-F.sum("orders").over(in_category), -F.sum("gmv_eur").over(in_category), "category")
+    places = rows.select("*", F.when(F.expr("user_id IS NOT NULL AND country IS NOT NULL"), country).alias("main_country"),
+                         F.when(F.expr("user_id IS NOT NULL AND orders IS NOT NULL"), category).alias("main_category"))
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return places.groupBy("user_id").agg(
+        F.min("main_country")["country"].alias("country"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        count("sessions"), count("orders"), F.coalesce(money_sum("gmv_eur"), F.lit(0).cast(MONEY_SUM)).alias("gmv_eur"),
+        count("returned_orders"), F.min("main_category")["category"].alias("top_category"), count("saved_listings"))
 
 
 USER_PROFILES_SQL = """

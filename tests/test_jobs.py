@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketdeck.operators import returns, sellers
+from marketdeck.operators import profiles, returns, sellers
 from marketdeck.plans import load, reports
 from marketdeck.plans.load import nightly_report_run, store_tables
 from marketdeck.plans.reports import REPORTS
@@ -194,6 +194,28 @@ def test_conversion_follows_corrected_purchases(spark):
         assert {r[0]: (*r[1:4], str(r[4])) for r in got} == want
 
 
+def test_profiles_keep_odd_rows_and_move_each_table_once(spark):
+    """Made-up purchases, visits and saves that lack a user, country or category."""
+    def bought(user, country, category, gmv):
+        return (*purchase("1", T0, gmv=gmv)[:4], user, T0.date(), country, "iOS", 1, Decimal(gmv), Decimal(gmv), 1, category, T0)
+
+    purchases = [bought("A", "PL", "Toys", "2.00"), bought("A", "PL", None, "3.00"), bought("A", "DE", None, "1.00"),
+                 bought("B", None, "Toys", "1.00"), bought("B", None, "Beauty", "1.00"), bought(None, "DE", "Toys", "4.00")]
+    visits = [("v", user, None, None, dt.date(2024, 1, day), "iOS", country, 1, 5, 0, T0)
+              for user, day, country in (("A", 1, "DE"), ("A", 2, "DE"), ("C", 3, ""), ("C", 4, "DE"))]
+    saves = [(1, "A", "L1", T0), (1, "A", "L1", T0), (2, None, "L1", T0), (3, "D", "L1", T0), (4, "D", "L2", T0)]
+    frames = [spark.createDataFrame(rows, spec.schema).repartition(2, spec.key) for rows, spec in
+              ((purchases, PURCHASES), (visits, SESSIONS), (saves, RAW_TABLES["saved_listings"]))]
+    got = profiles.user_profiles(*frames)
+    fields = ("country", "sessions", "orders", "gmv_eur", "returned_orders", "top_category", "saved_listings")
+    assert {r.user_id: tuple(str(r[f]) for f in fields) for r in got.collect()} == {
+        "A": ("DE", "2", "3", "6.00", "3", "None", "1"), "B": ("None", "0", "2", "2.00", "2", "Beauty", "0"),
+        "C": ("", "2", "0", "0.00", "0", "None", "0"), "D": ("None", "0", "0", "0.00", "0", "None", "2"),
+        None: ("None", "0", "1", "4.00", "1", "None", "1")}
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan ExistingRDD") == len(frames)
+
+
 def test_no_sessions_have_arrived(spark):
     folder = run_folder(spark, "session_test")
     land(spark, [], f"{folder}/in", SESSIONS.schema)
