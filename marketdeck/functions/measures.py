@@ -9,9 +9,10 @@ six places before any later rounding, and an integer ``avg`` is a double.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,11 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(col(c)).cast(MONEY_SUM)
 
 
+def added_up(totals: DataFrame, names: Iterable[str]) -> list[Column]:
+    """Sums of columns that are sums already, each with its own type."""
+    return [F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in names]
+
+
 def rounded_div(num: str | Column, den: str | Column, places: int = 2,
                 num_type: T.DecimalType = MONEY_SUM,
                 den_type: T.DecimalType = COUNT_DEC) -> Column:

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketdeck.functions import sqltext as q
-from marketdeck.functions.measures import flag_sum, money_sum, pct, r2_mean, rounded_div
+from marketdeck.functions.measures import added_up, flag_sum, money_sum, pct, r2_mean, rounded_div
 
 
 def session_measures(sessions: DataFrame, *keys) -> DataFrame:
-    """Session count, page-view, duration and bounce sums per group."""
+    """Session count, page-view, duration and bounce sums per group.
+
+    Instead of sessions it also takes its own sums per finer group, and adds them up.
+    """
+    if "total_sessions" in sessions.columns:
+        return sessions.groupBy(*keys).agg(*added_up(sessions, ("total_sessions", "_pv", "_dur", "bounced_sessions")))
     return sessions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.sum("page_views").cast("long").alias("_pv"),

@@ -65,7 +65,7 @@ def data_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     p = raw["purchases"]
     counts = [raw[n].agg(F.count(F.lit(1)).alias("value"))
               .select(F.lit("row_count").alias("check_name"), F.lit(n).alias("table_name"), "value")
-              for n in RAW_NAMES]
+              for n in RAW_NAMES if n != "purchases"]
     dups = dq_duplicate_keys(p).agg(F.count(F.lit(1)).alias("value")) \
         .select(F.lit("duplicate_keys").alias("check_name"), F.lit("purchases").alias("table_name"),
                 "value")
@@ -76,9 +76,10 @@ def data_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     checks = {"null_transaction_id": "transaction_id", "null_seller_id": "seller_id",
               "null_listing_id": "listing_id", "null_gmv": "gmv_eur", "null_date": "txn_date"}
     per_row = p.agg(
+        F.count(F.lit(1)).alias("row_count"),
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(k) for k, c in checks.items()],
         F.count(F.when(gmv_mismatch_condition(), 1)).alias("gmv_mismatch"))
-    names = list(checks) + ["gmv_mismatch"]
+    names = ["row_count", *checks, "gmv_mismatch"]
     stacked = per_row.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("check_name"), F.col(k).alias("value")) for k in names])).alias("s"))
     purchase_checks = stacked.select(F.col("s.check_name").alias("check_name"),

@@ -22,9 +22,7 @@ def category_returns(purchases: DataFrame) -> DataFrame:
 
 def monthly_returns(purchases: DataFrame) -> DataFrame:
     """Per purchase month (there is no return date): orders, returns, return rate."""
-    g = purchases.groupBy(month("txn_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum(F.col("is_returned").cast("long")).alias("returns"))
+    g = purchase_totals(purchases, month("txn_date").alias("month")).withColumnRenamed("total_returns", "returns")
     return g.select("month", "total_orders", "returns",
                     pct("returns", "total_orders").alias("return_rate_pct")).orderBy("month")
 

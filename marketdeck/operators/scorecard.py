@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketdeck.functions import sqltext as q
 from marketdeck.functions.measures import flag_sum, money_sum, pct, r2_mean
 from marketdeck.functions.ranking import tie_ranks
+from marketdeck.operators.engagement import session_measures
 from marketdeck.session import computed_once
 
 COLUMNS = [
@@ -26,8 +27,9 @@ COLUMNS = [
 ]
 
 
-def _sides(sellers: DataFrame, listings: DataFrame, sessions: DataFrame,
-           purchases: DataFrame) -> DataFrame:
+def seller_sides(sellers: DataFrame, listings: DataFrame, sessions: DataFrame,
+                 purchases: DataFrame) -> DataFrame:
+    """Each seller with the sums of its active listings, purchases and sessions: where both scorecards start."""
     lst = listings.where(F.col("is_active") == 1).groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("_l"),
         money_sum("price_eur").alias("_price_sum"),
@@ -40,12 +42,8 @@ def _sides(sellers: DataFrame, listings: DataFrame, sessions: DataFrame,
         flag_sum("is_returned").alias("_ret"),
         F.count_distinct("session_id").alias("_conv"),
     )
-    ses = sessions.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("_x"),
-        F.sum(F.col("page_views").cast("long")).alias("_pv"),
-        F.sum(F.col("session_dur_sec").cast("long")).alias("_dur"),
-        flag_sum("bounced").alias("_bounced"),
-    )
+    ses = session_measures(sessions.where(F.col("seller_id").isNotNull()), "seller_id") \
+        .withColumnsRenamed({"total_sessions": "_x", "bounced_sessions": "_bounced"})
     prof = sellers.select("seller_id", "seller_name", "country",
                           F.col("category").alias("seller_category"), "is_premium", "avg_rating",
                           F.col("total_products").alias("catalog_size"))
@@ -85,7 +83,7 @@ def seller_scorecard(sellers: DataFrame, listings: DataFrame, sessions: DataFram
                      purchases: DataFrame) -> DataFrame:
     """One row per loaded seller with true totals; a side without rows gives counts 0
     and NULL sums, means and rates. Sellers without purchases share the last rank."""
-    j = _sides(sellers, listings, sessions, purchases)
+    j = seller_sides(sellers, listings, sessions, purchases)
     return _finish(j, F.col("_stock"), F.col("_units"), F.col("_gmv"))
 
 
@@ -94,7 +92,7 @@ def seller_scorecard_fanout(sellers: DataFrame, listings: DataFrame, sessions: D
     """The scorecard with literal join fan-out: stock x t x x, units and GMV x l x x,
     rank by the inflated GMV, where l, t, x are the seller's active listings,
     purchases and sessions, each at least 1."""
-    j = _sides(sellers, listings, sessions, purchases)
+    j = seller_sides(sellers, listings, sessions, purchases)
     l1 = F.greatest("_l", F.lit(1))
     t1 = F.greatest("_t", F.lit(1))
     x1 = F.greatest("_x", F.lit(1))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketdeck.functions import sqltext as q
-from marketdeck.functions.measures import (MONEY_SUM, flag_sum, iso_year_week, money_pct,
-                                           money_sum, month, pct, r2_mean, rounded_div)
+from marketdeck.functions.measures import (MONEY_SUM, iso_year_week, money_pct, month, pct, r2_mean,
+                                           rounded_div)
+from marketdeck.operators.sellers import purchase_totals
 
 
 def category_gmv_share(purchases: DataFrame) -> DataFrame:
     """Per purchase category: GMV and its percent share of all GMV."""
-    g = purchases.groupBy("category").agg(money_sum("gmv_eur").alias("category_gmv_eur"))
+    g = purchase_totals(purchases, "category").withColumnRenamed("total_gmv_eur", "category_gmv_eur")
     # One row per category: the grand total over this small aggregate is cheap.
     total = F.sum("category_gmv_eur").over(Window.partitionBy()).cast("decimal(22,2)")
     return (g.select("category", "category_gmv_eur",
@@ -22,12 +23,7 @@ def category_gmv_share(purchases: DataFrame) -> DataFrame:
 
 
 def _monthly(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy(month("txn_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("quantity").cast("long").alias("units_sold"),
-        money_sum("gmv_eur").alias("gmv_eur"),
-        flag_sum("is_returned").alias("total_returns"),
-    )
+    return purchase_totals(purchases, month("txn_date").alias("month")).withColumnRenamed("total_gmv_eur", "gmv_eur")
 
 
 def monthly_revenue(purchases: DataFrame) -> DataFrame:
@@ -41,7 +37,7 @@ def monthly_revenue(purchases: DataFrame) -> DataFrame:
 
 def monthly_growth(purchases: DataFrame) -> DataFrame:
     """Month-over-month GMV change against the previous month that has purchases."""
-    m = purchases.groupBy(month("txn_date").alias("month")).agg(money_sum("gmv_eur").alias("gmv_eur"))
+    m = _monthly(purchases).select("month", "gmv_eur")
     # One row per calendar month: bounded by the calendar, not the data volume.
     prev = F.lag("gmv_eur").over(Window.orderBy("month"))
     m = m.withColumn("prev_month_gmv", prev)
@@ -52,18 +48,15 @@ def monthly_growth(purchases: DataFrame) -> DataFrame:
 
 def weekly_revenue(purchases: DataFrame) -> DataFrame:
     """Per ISO week: the earliest purchase date in it, orders and GMV."""
-    return (purchases.groupBy(iso_year_week("txn_date").alias("year_week")).agg(
-                F.min("txn_date").alias("week_start"),
-                F.count(F.lit(1)).alias("total_orders"),
-                money_sum("gmv_eur").alias("weekly_gmv_eur"))
+    return (purchase_totals(purchases, iso_year_week("txn_date").alias("year_week"), others=[F.min("txn_date").alias("week_start")])
+            .select("year_week", "week_start", "total_orders", F.col("total_gmv_eur").alias("weekly_gmv_eur"))
             .orderBy("year_week"))
 
 
 def category_monthly_revenue(purchases: DataFrame) -> DataFrame:
     """GMV and orders per purchase month and category."""
-    return (purchases.groupBy(month("txn_date").alias("month"), "category").agg(
-                money_sum("gmv_eur").alias("gmv_eur"),
-                F.count(F.lit(1)).alias("orders"))
+    return (purchase_totals(purchases, month("txn_date").alias("month"), "category")
+            .select("month", "category", F.col("total_gmv_eur").alias("gmv_eur"), F.col("total_orders").alias("orders"))
             .orderBy("month", "category"))
 
 

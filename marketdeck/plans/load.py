@@ -5,26 +5,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketdeck.operators.engagement import session_measures
 from marketdeck.operators.loading import (Loaded, load_counts, only_loaded, only_rejected,
                                           tag_listings, tag_purchases, tag_sellers, tag_sessions)
 from marketdeck.operators.quality import data_quality_report
+from marketdeck.operators.scorecard import seller_sides
+from marketdeck.operators.sellers import purchase_totals
 from marketdeck.schemas import LOADED_TABLE_NAMES, RAW_TABLES, SESSIONS
-from marketdeck.session import configure
+from marketdeck.session import computed_once, configure
 from marketdeck.sources.raw import read_all_raw
 
 STEPS_AT_ONCE = 4
 
 
-def _side_by_side(spark: SparkSession, steps: list[Callable[[], None]]) -> None:
+def _side_by_side(spark: SparkSession, steps: list[Callable]) -> list:
     """Run steps that don't depend on each other: while one waits for its last tasks, others use the free cores."""
     with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
-        list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))
+        return list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))
 
 
 def loaded_path(out: str, name: str) -> str:
@@ -110,6 +114,25 @@ def store_tables(spark: SparkSession, loaded: Loaded, database: str,
     return out
 
 
+# Reports that add up purchases or sessions by no other columns than these.
+BY_DAY_AND_CATEGORY = ("category_gmv_share", "monthly_revenue", "monthly_growth", "weekly_revenue",
+                       "category_monthly_revenue", "category_returns", "monthly_returns")
+BY_SELLER_AND_MONTH = ("top_sellers", "seller_tier_comparison", "seller_country_kpis", "low_performing_sellers",
+                       "seller_return_impact", "seller_country_rank", "seller_cumulative_gmv", "seller_percentile_tiers")
+BY_DEVICE_AND_COUNTRY = ("device_engagement", "country_bounce")
+
+
+def with_totals(tables: Loaded) -> dict[str, Loaded]:
+    """The tables for each report above: totals, added up once for all of them, in the place of purchases or sessions."""
+    monthly = tables.purchases.withColumn("txn_date", F.trunc("txn_date", "month"))
+    totals = [lambda: {"purchases": computed_once(purchase_totals(tables.purchases, "txn_date", "category"))},
+              lambda: {"purchases": computed_once(purchase_totals(monthly, "seller_id", "txn_date"))},
+              lambda: {"sessions": computed_once(session_measures(tables.sessions, "device", "country"))}]
+    made = _side_by_side(tables.purchases.sparkSession, totals)
+    reports = (BY_DAY_AND_CATEGORY, BY_SELLER_AND_MONTH, BY_DEVICE_AND_COUNTRY)
+    return {name: replace(tables, **summed) for names, summed in zip(reports, made, strict=True) for name in names}
+
+
 def nightly_report_run(spark: SparkSession, raw_root: str, out: str) -> DataFrame:
     """Load, check, and write every report to ``out/reports/<name>``.
 
@@ -132,15 +155,21 @@ def nightly_report_run(spark: SparkSession, raw_root: str, out: str) -> DataFram
 
     once("loaded", lambda: load_raw_tables(spark, raw_root, out))
     tables = read_loaded(spark, out)
+    summed = with_totals(tables)
+    # Both scorecards ask for this plan, a row per seller. Spark keeps the rows for the second.
+    sides = seller_sides(tables.sellers, tables.listings, tables.sessions, tables.purchases).persist()
 
     def check_quality() -> None:
         once("quality", lambda: data_quality_report(read_all_raw(spark, raw_root)).write.mode("overwrite")
              .parquet(f"{out}/data_quality_report"))
 
     def write_report(name: str) -> None:
-        once(name, lambda: REPORTS[name](tables).write.mode("overwrite").parquet(f"{out}/reports/{name}"))
+        once(name, lambda: REPORTS[name](summed.get(name, tables)).write.mode("overwrite").parquet(f"{out}/reports/{name}"))
 
-    _side_by_side(spark, [check_quality, *[partial(write_report, name) for name in REPORTS]])
+    try:
+        _side_by_side(spark, [check_quality, *[partial(write_report, name) for name in REPORTS]])
+    finally:
+        sides.unpersist()
     fs.touch(f"{out}/_runs/{run}/finished")
     parts = [spark.read.parquet(f"{out}/reports/{n}").agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(n).alias("report_name"), "rows_written") for n in REPORTS]

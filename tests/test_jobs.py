@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketdeck.operators import profiles, returns, sellers
+from marketdeck.operators import profiles, returns, scorecard, sellers
 from marketdeck.plans import load, reports
 from marketdeck.plans.load import nightly_report_run, store_tables
 from marketdeck.plans.reports import REPORTS
@@ -127,6 +127,29 @@ def test_nightly_run_writes_its_reports_and_replaces_them(spark):
     assert total() > before
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_from_totals_equal_those_from_rows(spark, folder):
+    out = run_folder(spark, "totals_test")
+    load.load_raw_tables(spark, data_dir(folder), out)
+    rows = load.read_loaded(spark, out)
+    for name, totals in load.with_totals(rows).items():
+        got, want = REPORTS[name](totals), REPORTS[name](rows)
+        assert "loaded/purchases" not in got._jdf.queryExecution().toString(), name
+        assert "loaded/app_sessions" not in got._jdf.queryExecution().toString(), name
+        assert got.dtypes == want.dtypes and got.collect() == want.collect(), name
+
+
+def test_both_scorecards_start_from_the_same_stored_rows(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(scorecard, "computed_once", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), df)[1])
+    tables = reports.loaded(spark, data_dir("sf0.001"))
+    sides = scorecard.seller_sides(tables.sellers, tables.listings, tables.sessions, tables.purchases).persist()
+    for name in ("seller_scorecard", "seller_scorecard_fanout"):
+        REPORTS[name](tables)
+    sides.unpersist()
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_tables_load_side_by_side(spark, monkeypatch):
     """Each of the three loads waits until all have begun."""
     begun = threading.Barrier(3, timeout=60)
